@@ -24,41 +24,41 @@ def counts_as_long(names: list[str]) -> list[Column]:
     return [F.col(n).cast("long").alias(n) for n in names]
 
 
-def shooting_rates(df):
-    """Adds made/attempted percentages, field goals, effective FG% and true shooting.
+def shooting_rate_columns() -> dict[str, Column]:
+    """Made/attempted percentages, field goals, effective FG% and true shooting.
 
     Expects free_throws_*, two_pointers_*, three_pointers_* and points.
     """
     fgm = F.col("two_pointers_made") + F.col("three_pointers_made")
     fga = F.col("two_pointers_attempted") + F.col("three_pointers_attempted")
-    return (
-        df.withColumn("free_throws_pct", ratio("free_throws_made", "free_throws_attempted"))
-        .withColumn("two_pointers_pct", ratio("two_pointers_made", "two_pointers_attempted"))
-        .withColumn("three_pointers_pct", ratio("three_pointers_made", "three_pointers_attempted"))
-        .withColumn("field_goals_made", fgm)
-        .withColumn("field_goals_attempted", fga)
-        .withColumn("field_goals_pct", ratio("field_goals_made", "field_goals_attempted"))
-        .withColumn(
-            "effective_field_goals_pct",
-            ratio(F.col("two_pointers_made") + F.lit(1.5) * F.col("three_pointers_made"),
-                  F.col("field_goals_attempted")),
-        )
-        .withColumn(
-            "true_shooting_pct",
-            ratio(F.col("points"),
-                  F.lit(2.0) * (F.col("field_goals_attempted") + F.lit(0.44) * F.col("free_throws_attempted"))),
-        )
-    )
+    return {
+        "free_throws_pct": ratio("free_throws_made", "free_throws_attempted"),
+        "two_pointers_pct": ratio("two_pointers_made", "two_pointers_attempted"),
+        "three_pointers_pct": ratio("three_pointers_made", "three_pointers_attempted"),
+        "field_goals_made": fgm,
+        "field_goals_attempted": fga,
+        "field_goals_pct": ratio(fgm, fga),
+        "effective_field_goals_pct": ratio(
+            F.col("two_pointers_made") + F.lit(1.5) * F.col("three_pointers_made"), fga),
+        "true_shooting_pct": ratio(
+            F.col("points"), F.lit(2.0) * (fga + F.lit(0.44) * F.col("free_throws_attempted"))),
+    }
+
+
+def shooting_rates(df):
+    return df.withColumns(shooting_rate_columns())
+
+
+def rating_columns(points="points", opponent_points="opponent_points",
+                   offensive="offensive_possessions", defensive="defensive_possessions") -> dict[str, Column]:
+    """Offensive, defensive and net points per 100 possessions."""
+    o, d = per_100(points, offensive), per_100(opponent_points, defensive)
+    return {"offensive_rating": o, "defensive_rating": d, "net_rating": o - d}
 
 
 def efficiency_ratings(df, points="points", opponent_points="opponent_points",
                        offensive="offensive_possessions", defensive="defensive_possessions"):
-    """Offensive, defensive and net points per 100 possessions."""
-    return (
-        df.withColumn("offensive_rating", per_100(points, offensive))
-        .withColumn("defensive_rating", per_100(opponent_points, defensive))
-        .withColumn("net_rating", F.col("offensive_rating") - F.col("defensive_rating"))
-    )
+    return df.withColumns(rating_columns(points, opponent_points, offensive, defensive))
 
 
 # Counting columns of a box-score line, in report order.

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from courtside.functions import codes
 from courtside.functions.rates import (
-    BOX_COUNTS, RATING_BLOCK, SHOOTING_BLOCK, SHOOTING_COUNTS, efficiency_ratings, per_100, ratio,
-    shooting_rates,
+    BOX_COUNTS, RATING_BLOCK, SHOOTING_BLOCK, SHOOTING_COUNTS, efficiency_ratings, per_100, rating_columns,
+    ratio, shooting_rate_columns, shooting_rates,
 )
 
 ECP = ["edition_id", "competition_id", "competition_phase"]
@@ -58,17 +58,19 @@ def player_totals(player_games_full: DataFrame) -> DataFrame:
     the summed off-court values minus the summed on-court values.
     """
     t = _player_sums(player_games_full)
-    t = shooting_rates(t).withColumn(
-        "possessions", F.col("offensive_possessions") + F.col("defensive_possessions"))
-    t = efficiency_ratings(t, points="team_points", opponent_points="opp_points")
-    for c in ("offensive_possessions", "defensive_possessions", "team_points", "opp_points"):
-        t = t.withColumn(f"_adj_{c}", F.col(f"off_{c}") - F.col(c))
+    def adj(c):
+        return F.col(f"off_{c}") - F.col(c)
     on_o, on_d = per_100("team_points", "offensive_possessions"), per_100("opp_points", "defensive_possessions")
-    off_o = per_100("_adj_team_points", "_adj_offensive_possessions")
-    off_d = per_100("_adj_opp_points", "_adj_defensive_possessions")
-    t = (t.withColumn("onoff_offensive_rating", on_o - off_o)
-         .withColumn("onoff_defensive_rating", on_d - off_d)
-         .withColumn("onoff_net_rating", (on_o - on_d) - (off_o - off_d)))
+    off_o = ratio(adj("team_points") * F.lit(100.0), adj("offensive_possessions"))
+    off_d = ratio(adj("opp_points") * F.lit(100.0), adj("defensive_possessions"))
+    t = t.withColumns({
+        **shooting_rate_columns(),
+        "possessions": F.col("offensive_possessions") + F.col("defensive_possessions"),
+        **rating_columns(points="team_points", opponent_points="opp_points"),
+        "onoff_offensive_rating": on_o - off_o,
+        "onoff_defensive_rating": on_d - off_d,
+        "onoff_net_rating": (on_o - on_d) - (off_o - off_d),
+    })
     return t.select(*PLAYER_TOTAL_COLUMNS)
 
 
@@ -281,11 +283,13 @@ def lineup_combinations(lineup_f: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("games"),
         F.sum("stints").cast("long").alias("stints"),
         *[F.sum(c).cast("long").alias(c) for c in COMBO_SUMS])
-    season = (season.withColumn("player_count", F.col("player_count").cast("int"))
-              .withColumn("player_ids", F.col("player_ids").cast("array<bigint>"))
-              .withColumn("minutes", F.col("seconds") / F.lit(60.0))
-              .withColumn("possessions", F.col("offensive_possessions") + F.col("defensive_possessions")))
-    season = efficiency_ratings(season, points="team_points", opponent_points="opp_points")
+    season = season.withColumns({
+        "player_count": F.col("player_count").cast("int"),
+        "player_ids": F.col("player_ids").cast("array<bigint>"),
+        "minutes": F.col("seconds") / F.lit(60.0),
+        "possessions": F.col("offensive_possessions") + F.col("defensive_possessions"),
+        **rating_columns(points="team_points", opponent_points="opp_points"),
+    })
     return season.select(*COMBO_COLUMNS)
 
 

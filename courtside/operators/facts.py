@@ -68,20 +68,20 @@ def _team_side(team_col: str, context: DataFrame) -> DataFrame:
 
 def _side_scores(df: DataFrame, prefix_out: str = "score") -> DataFrame:
     home = F.col("team_id") == F.col("home_team_id")
-    out = df
+    cols = {}
     for part in ("start", "end"):
-        out = (out.withColumn(f"{prefix_out}_team_{part}",
-                              F.when(home, F.col(f"score_h_{part}")).otherwise(F.col(f"score_a_{part}")))
-               .withColumn(f"{prefix_out}_opp_{part}",
-                           F.when(home, F.col(f"score_a_{part}")).otherwise(F.col(f"score_h_{part}"))))
-    return out
+        cols[f"{prefix_out}_team_{part}"] = F.when(home, F.col(f"score_h_{part}")).otherwise(F.col(f"score_a_{part}"))
+        cols[f"{prefix_out}_opp_{part}"] = F.when(home, F.col(f"score_a_{part}")).otherwise(F.col(f"score_h_{part}"))
+    return df.withColumns(cols)
 
 
 def _holder_attributes(df: DataFrame) -> DataFrame:
     home = F.col("team_id") == F.col("home_team_id")
     away = F.col("team_id") == F.col("away_team_id")
-    return (df.withColumn("club_id", F.when(home, F.col("home_club_id")).when(away, F.col("away_club_id")))
-            .withColumn("team_full_name", F.when(home, F.col("home_full_name")).when(away, F.col("away_full_name"))))
+    return df.withColumns({
+        "club_id": F.when(home, F.col("home_club_id")).when(away, F.col("away_club_id")),
+        "team_full_name": F.when(home, F.col("home_full_name")).when(away, F.col("away_full_name")),
+    })
 
 
 def possession_facts(possessions: DataFrame, lineups: DataFrame, context: DataFrame,
@@ -113,8 +113,7 @@ def lineup_facts(stints: DataFrame, stint_poss: DataFrame, context: DataFrame) -
     )
     s = _side_scores(_holder_attributes(s))
     counts = ["offensive_possessions", "defensive_possessions", "team_points", "opp_points"]
-    for c in counts:
-        s = s.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
+    s = s.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in counts})
     return s.select(
         "match_id", "stint_id", "edition_id", "competition_id", "competition_phase", "quarter",
         "team_id", "club_id", "team_full_name", "start_time", "end_time",
@@ -215,9 +214,11 @@ def on_off_ratings(df: DataFrame, on_prefix: str = "", off_prefix: str = "off_")
     on_d = per_100(f"{on_prefix}opp_points", f"{on_prefix}defensive_possessions")
     off_o = per_100(f"{off_prefix}team_points", f"{off_prefix}offensive_possessions")
     off_d = per_100(f"{off_prefix}opp_points", f"{off_prefix}defensive_possessions")
-    return (df.withColumn("onoff_offensive_rating", on_o - off_o)
-            .withColumn("onoff_defensive_rating", on_d - off_d)
-            .withColumn("onoff_net_rating", F.col("onoff_offensive_rating") - F.col("onoff_defensive_rating")))
+    return df.withColumns({
+        "onoff_offensive_rating": on_o - off_o,
+        "onoff_defensive_rating": on_d - off_d,
+        "onoff_net_rating": (on_o - off_o) - (on_d - off_d),
+    })
 
 
 def player_on_off_full(lineup_f: DataFrame) -> DataFrame:
@@ -225,8 +226,7 @@ def player_on_off_full(lineup_f: DataFrame) -> DataFrame:
     on = player_on_court(lineup_f)
     tot = team_on_court_totals(lineup_f)
     j = on.join(tot, ["match_id", "team_id"], "left")
-    for c in ON_COURT:
-        j = j.withColumn(f"off_{c}", (F.col(f"_team_{c}") - F.col(c)).cast("long"))
+    j = j.withColumns({f"off_{c}": (F.col(f"_team_{c}") - F.col(c)).cast("long") for c in ON_COURT})
     return on_off_ratings(j)
 
 
@@ -259,19 +259,21 @@ def player_game_facts_full(game_box: DataFrame, matches: DataFrame, lineup_f: Da
         *OFF_COURT, "onoff_offensive_rating", "onoff_defensive_rating", "onoff_net_rating")
     g = game_box.join(m, "match_id", "left")
     home = F.coalesce(F.col("team_id") == F.col("home_team_id"), F.lit(False))
-    g = (
-        g.withColumn("is_home", home)
-        .withColumn("opponent_team_id", F.when(home, F.col("away_team_id")).otherwise(F.col("home_team_id")))
-        .withColumn("team_points", F.when(home, F.col("_hs")).otherwise(F.col("_as")).cast("long"))
-        .withColumn("opponent_points", F.when(home, F.col("_as")).otherwise(F.col("_hs")).cast("long"))
-        .withColumn("is_win", F.col("team_points") > F.col("opponent_points"))
-        .withColumn("player_game_role", F.col("game_role"))
-        .withColumn("double_double_categories", double_double_categories())
-        .withColumn("is_double_double", F.col("double_double_categories") >= 2)
-        .withColumn("is_triple_double", F.col("double_double_categories") >= 3)
-    )
-    for c in ["points", "plus_minus", *SHOOTING_COUNTS, *BOX_COUNTS]:
-        g = g.withColumn(c, F.col(c).cast("long"))
+    team_points = F.when(home, F.col("_hs")).otherwise(F.col("_as")).cast("long")
+    opponent_points = F.when(home, F.col("_as")).otherwise(F.col("_hs")).cast("long")
+    dd = double_double_categories()
+    g = g.withColumns({
+        "is_home": home,
+        "opponent_team_id": F.when(home, F.col("away_team_id")).otherwise(F.col("home_team_id")),
+        "team_points": team_points,
+        "opponent_points": opponent_points,
+        "is_win": team_points > opponent_points,
+        "player_game_role": F.col("game_role"),
+        "double_double_categories": dd,
+        "is_double_double": dd >= 2,
+        "is_triple_double": dd >= 3,
+        **{c: F.col(c).cast("long") for c in ["points", "plus_minus", *SHOOTING_COUNTS, *BOX_COUNTS]},
+    })
     g = shooting_rates(g).join(onoff, ["match_id", "team_id", "player_id"], "left")
     return efficiency_ratings(g, points="lineup_team_points", opponent_points="lineup_opp_points")
 

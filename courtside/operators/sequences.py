@@ -53,21 +53,22 @@ def quarter_frame(events: DataFrame) -> DataFrame:
     teams = F.array_sort(F.collect_set("team_id").over(_w_quarter()))
     jump = F.min_by("team_id", F.when((F.col("quarter") == 1) & (pt == codes.JUMP_BALL_WON), eo)).over(_w_quarter())
     ball = F.min_by("team_id", F.when(pt.isin(*codes.BALL_EVENTS), eo)).over(_w_quarter())
-    return (
-        ev.withColumn("_teams", teams)
-        .withColumn("_processed", F.size("_teams") == 2)
-        .withColumn("_lo", F.try_element_at("_teams", F.lit(1)))
-        .withColumn("_hi", F.try_element_at("_teams", F.lit(-1)))
-        .withColumn("_first", F.min_by(
-            F.struct(F.col("seconds_remaining").alias("sr"), F.col("score_home").alias("h"),
-                     F.col("score_away").alias("a")), eo).over(_w_quarter()))
-        .withColumn("_last_eo", F.max(eo).over(_w_quarter()))
-        .withColumn("_last", F.max_by(
-            F.struct(F.col("score_home").alias("h"), F.col("score_away").alias("a")), eo).over(_w_quarter()))
-        .withColumn("_opener", F.coalesce(jump, ball))
-        .withColumn("_next_pt", F.lead("play_type_id").over(_w_ordered()))
-        .withColumn("_next_team", F.lead("team_id").over(_w_ordered()))
-    )
+    ev = ev.withColumns({
+        "_teams": teams,
+        "_first": F.min_by(F.struct(F.col("seconds_remaining").alias("sr"), F.col("score_home").alias("h"),
+                                    F.col("score_away").alias("a")), eo).over(_w_quarter()),
+        "_last_eo": F.max(eo).over(_w_quarter()),
+        "_last": F.max_by(F.struct(F.col("score_home").alias("h"), F.col("score_away").alias("a")),
+                          eo).over(_w_quarter()),
+        "_opener": F.coalesce(jump, ball),
+        "_next_pt": F.lead("play_type_id").over(_w_ordered()),
+        "_next_team": F.lead("team_id").over(_w_ordered()),
+    })
+    return ev.withColumns({
+        "_processed": F.size("_teams") == 2,
+        "_lo": F.try_element_at("_teams", F.lit(1)),
+        "_hi": F.try_element_at("_teams", F.lit(-1)),
+    })
 
 
 def _ends_possession() -> Column:
@@ -127,13 +128,12 @@ def build_possessions(frame: DataFrame) -> DataFrame:
     )
     w = _w_quarter().orderBy("kind", "eo")
     first = F.lag(F.lit(1)).over(w).isNull()
-    p = (
-        b.withColumn("team_id", F.when(first, F.col("_opener")).otherwise(F.lag("next_team").over(w)))
-        .withColumn("start_time", F.when(first, F.col("_first.sr")).otherwise(F.lag("end_time").over(w)))
-        .withColumn("score_h_start", F.when(first, F.col("_first.h")).otherwise(F.lag("h_end").over(w)))
-        .withColumn("score_a_start", F.when(first, F.col("_first.a")).otherwise(F.lag("a_end").over(w)))
-        .where((F.col("kind") == 0) | (F.col("start_time") != 0))
-    )
+    p = b.withColumns({
+        "team_id": F.when(first, F.col("_opener")).otherwise(F.lag("next_team").over(w)),
+        "start_time": F.when(first, F.col("_first.sr")).otherwise(F.lag("end_time").over(w)),
+        "score_h_start": F.when(first, F.col("_first.h")).otherwise(F.lag("h_end").over(w)),
+        "score_a_start": F.when(first, F.col("_first.a")).otherwise(F.lag("a_end").over(w)),
+    }).where((F.col("kind") == 0) | (F.col("start_time") != 0))
     wm = Window.partitionBy("match_id").orderBy("quarter", "kind", "eo")
     return p.select(
         "match_id", "quarter", F.row_number().over(wm).cast("long").alias("possession_id"),
@@ -170,11 +170,8 @@ def with_blocks(frame: DataFrame) -> DataFrame:
             & F.lag("team_id").over(_w_ordered()).eqNullSafe(F.col("team_id"))
             & F.lag("seconds_remaining").over(_w_ordered()).eqNullSafe(F.col("seconds_remaining")))
     start = F.last(F.when(F.col("_new_block"), F.col("event_order")), ignorenulls=True).over(_w_running())
-    return (
-        frame.withColumn("_is_sub", is_sub)
-        .withColumn("_new_block", is_sub & ~same)
-        .withColumn("_block", F.when(is_sub, start))
-    )
+    marked = frame.withColumns({"_is_sub": is_sub, "_new_block": is_sub & ~same})
+    return marked.withColumn("_block", F.when(F.col("_is_sub"), start))
 
 
 def _ordered_players(code: int) -> Column:
@@ -252,12 +249,12 @@ def build_stints(frame: DataFrame) -> DataFrame:
     w_tq = Window.partitionBy("match_id", "team_id", "quarter").orderBy("kind", "eo")
     w_t = Window.partitionBy("match_id", "team_id").orderBy("quarter", "kind", "eo")
     first = F.lag(F.lit(1)).over(w_tq).isNull()
-    closings = (
-        closings.withColumn("j", F.row_number().over(w_t) - 1)
-        .withColumn("start_time", F.when(first, F.col("_first.sr")).otherwise(F.lag("end_time").over(w_tq)))
-        .withColumn("score_h_start", F.when(first, F.col("_first.h")).otherwise(F.lag("h_end").over(w_tq)))
-        .withColumn("score_a_start", F.when(first, F.col("_first.a")).otherwise(F.lag("a_end").over(w_tq)))
-    )
+    closings = closings.withColumns({
+        "j": F.row_number().over(w_t) - 1,
+        "start_time": F.when(first, F.col("_first.sr")).otherwise(F.lag("end_time").over(w_tq)),
+        "score_h_start": F.when(first, F.col("_first.h")).otherwise(F.lag("h_end").over(w_tq)),
+        "score_a_start": F.when(first, F.col("_first.a")).otherwise(F.lag("a_end").over(w_tq)),
+    })
 
     # Player state after each block: the last operation on the player in that block.
     block_ops = (
@@ -281,7 +278,8 @@ def build_stints(frame: DataFrame) -> DataFrame:
         .withColumn("next_e", F.lead("e").over(w_p))
         .where(F.col("is_in"))
         .join(last_j, ["match_id", "team_id"], "inner")
-        .withColumn("to_j", F.coalesce(F.col("next_e") - 1, F.col("last_j")))
+        .select("match_id", "team_id", "player_id", "e",
+                F.coalesce(F.col("next_e") - 1, F.col("last_j")).alias("to_j"))
         .where(F.col("e") <= F.col("to_j"))
     )
     lineups = (

@@ -129,42 +129,58 @@ def shot_facts(shots_staged: DataFrame, context: DataFrame, court_zones: DataFra
 
 
 SHOT_MATCH_KEY = ["match_id", "quarter", "player_id", "team_id", "seconds_remaining", "play_type_id"]
+# The profile's established join: same match, quarter, clock, player and team, any event type.
+CLOCK_MATCH_KEY = ["match_id", "quarter", "player_id", "team_id", "seconds_remaining"]
 
 
-def event_lookahead(events: DataFrame) -> DataFrame:
-    """Shot events with the play types of the next three events of the match."""
+def event_lookahead(events: DataFrame, shot_events_only: bool = True) -> DataFrame:
+    """Events with the play types of the next three events of the match."""
     w = Window.partitionBy("match_id").orderBy("event_order")
     nxt = [F.lead("play_type_id", i).over(w) for i in (1, 2, 3)]
     e = events.select(*SHOT_MATCH_KEY, "event_order", *[n.alias(f"_next{i}") for i, n in enumerate(nxt, 1)])
-    return e.where(F.col("play_type_id").isin(*codes.SHOT_EVENTS))
+    return e.where(F.col("play_type_id").isin(*codes.SHOT_EVENTS)) if shot_events_only else e
 
 
 def creation_flags(lookahead: DataFrame) -> DataFrame:
     fouls = codes.FOULS_WITH_FREE_THROWS
     return lookahead.select(
         *SHOT_MATCH_KEY, "event_order",
-        F.col("play_type_id").isin(*codes.DUNK_CODES).alias("ev_dunk"),
+        F.coalesce(F.col("play_type_id").isin(*codes.DUNK_CODES), F.lit(False)).alias("ev_dunk"),
         F.coalesce(F.col("_next1").isin(*codes.ASSISTS_ON_FIELD_GOALS), F.lit(False)).alias("ev_assisted"),
         F.coalesce(F.col("_next1").isin(*fouls) | F.col("_next2").isin(*fouls) | F.col("_next3").isin(*fouls),
                    F.lit(False)).alias("ev_and_one"),
     )
 
 
+def _flag_columns(j: DataFrame) -> DataFrame:
+    return j.select(
+        "match_id", "shot_id", "event_order",
+        F.coalesce("ev_dunk", F.lit(False)).alias("is_dunk"),
+        F.coalesce("ev_assisted", F.lit(False)).alias("is_assisted"),
+        F.coalesce("ev_and_one", F.lit(False)).alias("is_and_one"),
+    )
+
+
 def shot_creation_flags(shots_classified: DataFrame, events: DataFrame) -> DataFrame:
     """Dunk, assisted and and-one flags of each shot from the events that follow it.
 
-    A shot matches every event of the same match, quarter, player, team,
+    A shot matches every shot event of the same match, quarter, player, team,
     clock and play type, so two events at one clock both match two shots.
     """
     flags = creation_flags(event_lookahead(events))
     s = shots_classified.select("shot_id", *SHOT_MATCH_KEY)
-    j = s.join(flags, SHOT_MATCH_KEY, "left")
-    return j.select(
-        "match_id", "shot_id", "event_order",
-        F.coalesce("ev_dunk", F.lit(False)).alias("is_dunk"),
-        F.coalesce("ev_assisted", F.lit(False)).alias("is_assisted"),
-        F.coalesce("ev_and_one", F.lit(False)).alias("is_and_one"),
-    )
+    return _flag_columns(s.join(flags, SHOT_MATCH_KEY, "left"))
+
+
+def shot_creation_flags_by_clock(shots_classified: DataFrame, events: DataFrame) -> DataFrame:
+    """Creation flags as the shooting profile has always counted them.
+
+    Each shot joins every event (of any type) with the same match, quarter,
+    player, team and clock; repeated events at one clock multiply the shot.
+    """
+    flags = creation_flags(event_lookahead(events, shot_events_only=False)).drop("play_type_id")
+    s = shots_classified.select("shot_id", *CLOCK_MATCH_KEY)
+    return _flag_columns(s.join(flags, CLOCK_MATCH_KEY, "left"))
 
 
 def shot_creation_flags_by_ordinal(shots_classified: DataFrame, events: DataFrame) -> DataFrame:
@@ -180,10 +196,4 @@ def shot_creation_flags_by_ordinal(shots_classified: DataFrame, events: DataFram
     flags = flags.withColumn("_ordinal", F.row_number().over(w_e))
     w_s = Window.partitionBy(*SHOT_MATCH_KEY).orderBy(F.length("shot_id"), "shot_id")
     s = shots_classified.select("shot_id", *SHOT_MATCH_KEY).withColumn("_ordinal", F.row_number().over(w_s))
-    j = s.join(flags, [*SHOT_MATCH_KEY, "_ordinal"], "left")
-    return j.select(
-        "match_id", "shot_id", "event_order",
-        F.coalesce("ev_dunk", F.lit(False)).alias("is_dunk"),
-        F.coalesce("ev_assisted", F.lit(False)).alias("is_assisted"),
-        F.coalesce("ev_and_one", F.lit(False)).alias("is_and_one"),
-    )
+    return _flag_columns(s.join(flags, [*SHOT_MATCH_KEY, "_ordinal"], "left"))

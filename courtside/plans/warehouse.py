@@ -10,23 +10,46 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import aggregates, conform, dims, facts, quality, sequences, shots
 from courtside.sources import ingest, landing, staging
+from courtside.plans.session import checkpoint_dir
 from courtside.sources.tables import FEEDS, bounded_lookup, read_feed
 
 
 class Warehouse:
-    def __init__(self, feeds: dict[str, DataFrame]):
+    """All tables of the model over one set of raw feeds.
+
+    With materialize (the default), the inputs that many tables share - the
+    per-match event frame, possessions and stints - are checkpointed to the
+    session's checkpoint folder the first time they are needed: later plans
+    read them back instead of recomputing the chain, lineage stays short,
+    and a lost executor costs a re-read rather than a recomputation.
+    """
+
+    def __init__(self, feeds: dict[str, DataFrame], materialize: bool = True):
         missing = [f for f in FEEDS if f not in feeds]
         if missing:
             raise ValueError(f"missing feeds: {missing}")
         self.feeds = feeds
+        self.materialize = materialize
+        if materialize:
+            checkpoint_dir(next(iter(feeds.values())).sparkSession)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
-        return cls({name: read_feed(spark, root, name) for name in FEEDS})
+    def open(cls, spark: SparkSession, root: str, materialize: bool = True) -> "Warehouse":
+        return cls({name: read_feed(spark, root, name) for name in FEEDS}, materialize)
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """Checkpoints a shared input, computing it once (the write reads the cached rows)."""
+        if not self.materialize:
+            return df
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
 
     # ------------------------------------------------------------ raw and lookups
     @cached_property
@@ -160,12 +183,12 @@ class Warehouse:
 
     @cached_property
     def shot_creation_flags(self) -> DataFrame:
-        return shots.shot_creation_flags(self.classify_shots, self.resolve_events)
+        return shots.shot_creation_flags(self.classify_shots, self.sequence_frame)
 
     # ------------------------------------------------------------ sequences
     @cached_property
     def sequence_frame(self) -> DataFrame:
-        return sequences.quarter_frame(self.resolve_events)
+        return self._shared(sequences.quarter_frame(self.resolve_events))
 
     @cached_property
     def period_openers(self) -> DataFrame:
@@ -177,11 +200,11 @@ class Warehouse:
 
     @cached_property
     def possessions(self) -> DataFrame:
-        return sequences.build_possessions(self.sequence_frame)
+        return self._shared(sequences.build_possessions(self.sequence_frame))
 
     @cached_property
     def starting_lineups(self) -> DataFrame:
-        return sequences.starting_lineups(self.resolve_events)
+        return sequences.starting_lineups(self.sequence_frame)
 
     @cached_property
     def substitution_blocks(self) -> DataFrame:
@@ -189,7 +212,7 @@ class Warehouse:
 
     @cached_property
     def stints(self) -> DataFrame:
-        return sequences.build_stints(self.sequence_frame)
+        return self._shared(sequences.build_stints(self.sequence_frame))
 
     # ------------------------------------------------------------ facts
     @cached_property
@@ -292,12 +315,12 @@ class Warehouse:
 
     @cached_property
     def player_shooting_profile(self) -> DataFrame:
-        flagged = aggregates.flag_shots(self.shot_facts, self.shot_creation_flags)
-        return aggregates.player_shooting_profile(flagged)
+        flags = shots.shot_creation_flags_by_clock(self.classify_shots, self.sequence_frame)
+        return aggregates.player_shooting_profile(aggregates.flag_shots(self.shot_facts, flags))
 
     @cached_property
     def player_shooting_corrected(self) -> DataFrame:
-        flags = shots.shot_creation_flags_by_ordinal(self.classify_shots, self.resolve_events)
+        flags = shots.shot_creation_flags_by_ordinal(self.classify_shots, self.sequence_frame)
         flagged = aggregates.flag_shots(self.shot_facts, flags)
         return aggregates.player_shooting_profile(flagged, creation_excludes_free_throws=True)
 

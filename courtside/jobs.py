@@ -267,3 +267,41 @@ def get_team_totals(spark: SparkSession, root: str, team_ids: DataFrame | None =
 def get_club_games(spark: SparkSession, root: str, club_ids: DataFrame | None = None) -> DataFrame:
     wh = _wh(spark, root)
     return serving.get_club_games(wh.team_game_facts, wh.dim_matches, _ids(wh.dim_teams, "club_id", club_ids))
+
+
+# Whole-warehouse jobs.  They write under the session's checkpoint folder
+# (the shared folder the cluster names), in a new run folder each time.
+
+def _run_folder(spark: SparkSession, kind: str) -> str:
+    from courtside.plans import store
+    from courtside.plans.session import checkpoint_dir
+    return f"{checkpoint_dir(spark).rstrip('/')}/{kind}/run={store.run_id()}"
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Builds and publishes every table; one row per stored table with its row count and path."""
+    from courtside.plans.build import build_report
+    return build_report(spark, root, _run_folder(spark, "warehouse"))
+
+
+def write_partitioned_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly build's storage report: table, layer and rows held."""
+    return build_warehouse(spark, root).select("table_name", "layer", "rows")
+
+
+def incremental_match_refresh(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
+    """Loads the per-match tables in batches cut by fetched_at, reruns the last batch, and
+    reports the rows held per table and match."""
+    from courtside.plans.incremental import PER_MATCH_TABLES, loaded_rows, refresh
+    from courtside.plans.store import BatchStore
+    wh = _wh(spark, root)
+    arrivals = (wh.feeds["plays"].select("fetched_at").unionByName(wh.feeds["shots"].select("fetched_at"))
+                .select(F.unix_micros("fetched_at").alias("t")))
+    bounds = arrivals.agg(F.percentile_approx("t", [i / batches for i in range(1, batches)]).alias("q"),
+                          F.max("t").alias("hi")).first()
+    cuts = sorted(set(bounds["q"])) + [bounds["hi"]]
+    store = BatchStore(spark, _run_folder(spark, "incremental"))
+    refresh(spark, wh.feeds, store, cuts)
+    refresh(spark, wh.feeds, store, cuts)
+    schemas = {name: getattr(wh, attr).schema for name, attr, _ in PER_MATCH_TABLES}
+    return loaded_rows(spark, store, schemas)

@@ -1,8 +1,25 @@
 """Reference SQL for DuckDB, keyed by query name.
 
 Each statement is written independently of the Spark code, over the raw
-feed tables registered as views under their own names; tests compare the
-Spark result with it.  The statements live beside the code they check.
+feed tables registered as views under their own names, and lives beside the
+code it checks; this module only gathers them.  Tests compare each Spark
+query with its statement.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from courtside.sources import ingest, landing, staging
+
+ORACLE_SQL: dict[str, str] = {
+    "stage_competition": staging.STAGE_COMPETITION_SQL,
+    "stage_matchlist": staging.STAGE_MATCHLIST_SQL,
+    "stage_match_header": staging.STAGE_MATCH_HEADER_SQL,
+    "stage_boxscore": staging.STAGE_BOXSCORE_SQL,
+    "stage_play_by_play": staging.STAGE_PLAY_BY_PLAY_SQL,
+    "stage_match_shots": staging.STAGE_MATCH_SHOTS_SQL,
+    "round_keys": ingest.ROUND_KEYS_SQL,
+    "select_rounds": ingest.SELECT_ROUNDS_SQL,
+    "played_rounds": ingest.PLAYED_ROUNDS_SQL,
+    "match_keys": ingest.MATCH_KEYS_SQL,
+    "finalized_matches": ingest.FINALIZED_MATCHES_SQL,
+    "ingest_due_payloads": ingest.INGEST_DUE_PAYLOADS_SQL,
+    "land_match_payloads": landing.LAND_MATCH_PAYLOADS_SQL,
+}

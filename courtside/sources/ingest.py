@@ -12,7 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.sources.staging import latest_headers, stage_matchlist
+from courtside.sources.staging import (
+    LATEST_FIXTURES_SQL, LATEST_HEADERS_SQL, latest_headers, stage_matchlist, with_ctes,
+)
 
 FINALIZED = "FINALIZED"
 
@@ -91,3 +93,41 @@ def ingest_due_payloads(headers: DataFrame, box_lines: DataFrame, plays: DataFra
     )
     return due.join(landed, ["match_id", "payload"], "left_anti").select(
         "match_id", "edition_id", "competition_id", "payload")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ROUND_KEYS_SQL = """
+SELECT DISTINCT edition_id, round_id
+FROM (SELECT edition_id, unnest(round_ids) AS round_id FROM seasons)
+WHERE round_id IS NOT NULL"""
+
+# The nightly incremental choice: rounds of an edition some season names as current.
+SELECT_ROUNDS_SQL = f"""
+SELECT DISTINCT edition_id, round_id FROM ({ROUND_KEYS_SQL})
+WHERE edition_id IN (SELECT current_edition_id FROM seasons)"""
+
+PLAYED_ROUNDS_SQL = with_ctes("""
+SELECT edition_id, round_id, count(*) AS finished
+FROM latest_fixtures WHERE match_status = 'FINALIZED'
+GROUP BY edition_id, round_id""", LATEST_FIXTURES_SQL)
+
+MATCH_KEYS_SQL = """
+SELECT DISTINCT edition_id, match_id FROM fixtures
+WHERE edition_id IS NOT NULL AND match_id IS NOT NULL"""
+
+FINALIZED_MATCHES_SQL = with_ctes("""
+SELECT match_id, edition_id, competition_id, has_play_by_play
+FROM latest_headers WHERE match_status = 'FINALIZED'""", LATEST_HEADERS_SQL)
+
+INGEST_DUE_PAYLOADS_SQL = with_ctes("""
+SELECT d.match_id, d.edition_id, d.competition_id, d.payload
+FROM (
+  SELECT match_id, edition_id, competition_id, 'box_score' AS payload FROM finalized
+  UNION ALL SELECT match_id, edition_id, competition_id, 'plays' FROM finalized WHERE has_play_by_play
+  UNION ALL SELECT match_id, edition_id, competition_id, 'shots' FROM finalized WHERE has_play_by_play
+) d
+WHERE NOT (d.payload = 'box_score' AND d.match_id IN (SELECT match_id FROM box_lines))
+  AND NOT (d.payload = 'plays' AND d.match_id IN (SELECT match_id FROM plays))
+  AND NOT (d.payload = 'shots' AND d.match_id IN (SELECT match_id FROM shots))""",
+    LATEST_HEADERS_SQL, ("finalized", "SELECT * FROM latest_headers WHERE match_status = 'FINALIZED'"))

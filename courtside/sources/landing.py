@@ -61,3 +61,13 @@ def write_kept_payloads(feeds: dict[str, DataFrame], target: str) -> list[str]:
          .write.mode("overwrite").partitionBy("edition_id").parquet(path))
         paths.append(path)
     return paths
+
+
+# ---------------------------------------------------------------- reference SQL
+def _loads_sql(dataset: str) -> str:
+    keep = "max" if dataset in REPLACED else "min"
+    return (f"SELECT '{dataset}' AS dataset, match_id, {keep}(fetched_at) AS kept_fetched_at, "
+            f"count(DISTINCT fetched_at) AS loads FROM {dataset} WHERE match_id IS NOT NULL GROUP BY match_id")
+
+
+LAND_MATCH_PAYLOADS_SQL = "\nUNION ALL\n".join(_loads_sql(d) for d in REPLACED + WRITTEN_ONCE)

@@ -12,7 +12,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtside.functions.clock import seconds_remaining
-from courtside.sources.staging import BOX_STAT_COLUMNS
+from courtside.sources.staging import (
+    BOX_STAT_COLUMNS, FIRST_BOX_SQL, FIRST_PLAYS_SQL, LATEST_FIXTURES_SQL, LATEST_HEADERS_SQL,
+    PLAY_TIME_SECONDS_SQL, with_ctes,
+)
 
 
 def match_context(matchlist: DataFrame, headers_latest: DataFrame) -> DataFrame:
@@ -169,3 +172,97 @@ def latest_rosters(lines: DataFrame) -> DataFrame:
 
 
 BOX_SUM_COLUMNS = [c for c in BOX_STAT_COLUMNS if c not in ("points", "plus_minus")]
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw feeds stating what each conformed table holds.
+
+# Current fixture joined to current header: phase from the fixture, sides from the header.
+CONTEXT_SQL = ("context", """
+    SELECT f.match_id, f.round_type AS competition_phase, h.competition_id, h.home_team_id,
+           h.away_team_id, h.home_club_id, h.away_club_id, h.home_score, h.away_score,
+           h.home_info.full_name AS home_full_name, h.away_info.full_name AS away_full_name
+    FROM latest_fixtures f JOIN latest_headers h ON f.match_id = h.match_id""")
+CONTEXT_CTES = (LATEST_FIXTURES_SQL, LATEST_HEADERS_SQL, CONTEXT_SQL)
+
+CONFORMED_MATCHES_SQL = ("conformed_matches", """
+    SELECT f.match_id, f.edition_id, f.competition_id, f.round_type AS competition_phase, f.round_id,
+           f.round_number, f.match_status, h.start_time, f.home_team_id, f.away_team_id,
+           f.home_club_id, f.away_club_id, h.home_score, h.away_score,
+           h.home_info.head_coach AS home_head_coach, h.away_info.head_coach AS away_head_coach,
+           h.arena, h.attendance, array_to_string(h.referees, ', ') AS referees
+    FROM latest_fixtures f LEFT JOIN latest_headers h ON f.match_id = h.match_id""")
+CONFORMED_MATCHES_CTES = (LATEST_FIXTURES_SQL, LATEST_HEADERS_SQL, CONFORMED_MATCHES_SQL)
+
+CONFORM_MATCHES_SQL = with_ctes("SELECT * FROM conformed_matches", *CONFORMED_MATCHES_CTES)
+
+RESOLVED_EVENTS_SQL = ("resolved_events", """
+    SELECT concat_ws('_', p.match_id, coalesce(p.player_id, 0), p.play_type, p.event_order) AS id,
+           p.match_id, p.edition_id, c.competition_id, c.competition_phase, p.quarter, p.event_order,
+           CAST(60 * p.minute + p.second AS INTEGER) AS seconds_remaining, p.play_type AS play_type_id,
+           p.player_id,
+           CASE WHEN p.is_home THEN c.home_team_id ELSE c.away_team_id END AS team_id,
+           CASE WHEN p.is_home THEN c.home_club_id ELSE c.away_club_id END AS club_id,
+           p.is_home AS is_local, p.score_home, p.score_away, p.score_home - p.score_away AS score_margin
+    FROM first_plays p LEFT JOIN context c ON p.match_id = c.match_id""")
+RESOLVED_EVENTS_CTES = (*CONTEXT_CTES, FIRST_PLAYS_SQL, RESOLVED_EVENTS_SQL)
+
+RESOLVE_EVENTS_SQL = with_ctes("SELECT * FROM resolved_events", *RESOLVED_EVENTS_CTES)
+
+GAME_BOX_SQL = ("game_box", f"""
+    SELECT concat_ws('_', match_id, player_id) AS id, match_id, edition_id, competition_id,
+           competition_phase, team_id, club_id, player_id, game_role, is_starter, seconds, points,
+           assists, total_rebounds, rating, free_throws_made, free_throws_attempted, two_pointers_made,
+           two_pointers_attempted, three_pointers_made, three_pointers_attempted, dunks, off_rebounds,
+           def_rebounds, steals, turnovers, blocks, received_blocks, personal_fouls, fouls_drawn,
+           plus_minus
+    FROM (SELECT b.*, {PLAY_TIME_SECONDS_SQL} AS seconds, c.competition_id, c.competition_phase
+          FROM first_box b JOIN context c ON b.match_id = c.match_id WHERE b.quarter = 0)
+    QUALIFY row_number() OVER (PARTITION BY match_id, player_id
+        ORDER BY team_id ASC NULLS LAST, points DESC NULLS LAST, seconds DESC NULLS LAST,
+                 rating DESC NULLS LAST, club_id ASC NULLS LAST, game_role ASC NULLS LAST) = 1""")
+GAME_BOX_CTES = (*CONTEXT_CTES, FIRST_BOX_SQL, GAME_BOX_SQL)
+
+GAME_BOXSCORE_SQL = with_ctes("SELECT * FROM game_box", *GAME_BOX_CTES)
+
+TEAMS_SQL = ("teams", """
+    SELECT team_id, edition_id, competition_id, club_id, info.full_name AS full_name,
+           info.short_name AS short_name, info.abbreviated_name AS abbreviated_name,
+           info.primary_color AS primary_color, info.text_color AS text_color, info.logo_url AS logo_url
+    FROM (SELECT match_id, edition_id, competition_id, home_team_id AS team_id, home_club_id AS club_id,
+                 home_info AS info FROM latest_headers
+          UNION ALL
+          SELECT match_id, edition_id, competition_id, away_team_id, away_club_id, away_info
+          FROM latest_headers)
+    WHERE team_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY team_id, edition_id, competition_id ORDER BY match_id DESC) = 1""")
+TEAMS_CTES = (LATEST_HEADERS_SQL, TEAMS_SQL)
+
+LATEST_TEAMS_SQL = with_ctes("SELECT * FROM teams", *TEAMS_CTES)
+
+ROSTER_LINES_SQL = ("roster_lines", """
+    SELECT b.*, h.start_time, h.competition_id
+    FROM first_box b JOIN latest_headers h ON b.match_id = h.match_id WHERE b.quarter = 0""")
+ROSTER_SPANS_CTE = ("spans", """
+    SELECT player_id, edition_id, competition_id, team_id, club_id, min(start_time) AS first_game,
+           max(start_time) AS last_game, count(DISTINCT match_id) AS games
+    FROM roster_lines GROUP BY player_id, edition_id, competition_id, team_id, club_id""")
+ROSTER_ROLES_CTE = ("roles", """
+    SELECT player_id, edition_id, competition_id, team_id, club_id,
+           string_agg(DISTINCT game_role, ', ' ORDER BY game_role) AS roles
+    FROM roster_lines GROUP BY player_id, edition_id, competition_id, team_id, club_id""")
+ROSTERS_SQL = ("rosters", """
+    SELECT concat_ws('_', i.player_id, i.team_id) AS id, i.player_id, i.team_id, s.club_id, s.edition_id,
+           s.competition_id, i.nickname, i.first_name, i.last_name, i.shirt_number, r.roles,
+           s.first_game, s.last_game
+    FROM (SELECT player_id, team_id, nickname, first_name, last_name, shirt_number FROM roster_lines
+          QUALIFY row_number() OVER (PARTITION BY player_id, team_id
+              ORDER BY start_time DESC, match_id DESC, nickname DESC, first_name DESC, last_name DESC,
+                       shirt_number DESC) = 1) i
+    LEFT JOIN spans s ON i.player_id = s.player_id AND i.team_id = s.team_id
+    LEFT JOIN roles r ON i.player_id = r.player_id AND i.team_id = r.team_id""")
+ROSTER_CTES = (LATEST_HEADERS_SQL, FIRST_BOX_SQL, ROSTER_LINES_SQL, ROSTER_SPANS_CTE, ROSTER_ROLES_CTE)
+
+ROSTER_SPANS_SQL = with_ctes("SELECT * FROM spans", *ROSTER_CTES)
+ROSTER_ROLES_SQL = with_ctes("SELECT * FROM roles", *ROSTER_CTES)
+LATEST_ROSTERS_SQL = with_ctes("SELECT * FROM rosters", *ROSTER_CTES, ROSTERS_SQL)

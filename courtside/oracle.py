@@ -6,6 +6,7 @@ code it checks; this module only gathers them.  Tests compare each Spark
 query with its statement.
 """
 
+from courtside.operators import conform, dims
 from courtside.sources import ingest, landing, staging
 
 ORACLE_SQL: dict[str, str] = {
@@ -22,4 +23,16 @@ ORACLE_SQL: dict[str, str] = {
     "finalized_matches": ingest.FINALIZED_MATCHES_SQL,
     "ingest_due_payloads": ingest.INGEST_DUE_PAYLOADS_SQL,
     "land_match_payloads": landing.LAND_MATCH_PAYLOADS_SQL,
+    "conform_matches": conform.CONFORM_MATCHES_SQL,
+    "resolve_events": conform.RESOLVE_EVENTS_SQL,
+    "game_boxscore": conform.GAME_BOXSCORE_SQL,
+    "latest_teams": conform.LATEST_TEAMS_SQL,
+    "roster_spans": conform.ROSTER_SPANS_SQL,
+    "roster_roles": conform.ROSTER_ROLES_SQL,
+    "latest_rosters": conform.LATEST_ROSTERS_SQL,
+    "dim_competitions": dims.DIM_COMPETITIONS_SQL,
+    "dim_editions": dims.DIM_EDITIONS_SQL,
+    "dim_matches": dims.DIM_MATCHES_SQL,
+    "dim_teams": dims.DIM_TEAMS_SQL,
+    "dim_rosters": dims.DIM_ROSTERS_SQL,
 }

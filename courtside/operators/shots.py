@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from courtside.functions import codes
 from courtside.functions.clock import seconds_remaining
 from courtside.functions.geometry import angle, court_x, court_y, distance
-from courtside.operators.conform import side_value
+from courtside.operators.conform import CONTEXT_CTES, RESOLVED_EVENTS_CTES, side_value
+from courtside.sources.staging import FIRST_SHOTS_SQL, SHOT_CODE_SQL, with_ctes
 from courtside.sources.tables import LOOKUPS
 
 FREE_THROW_ZONE = 14
@@ -197,3 +198,91 @@ def shot_creation_flags_by_ordinal(shots_classified: DataFrame, events: DataFram
     w_s = Window.partitionBy(*SHOT_MATCH_KEY).orderBy(F.length("shot_id"), "shot_id")
     s = shots_classified.select("shot_id", *SHOT_MATCH_KEY).withColumn("_ordinal", F.row_number().over(w_s))
     return _flag_columns(s.join(flags, [*SHOT_MATCH_KEY, "_ordinal"], "left"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw feeds stating what each shot table holds.
+
+# Staged shots with millimetre position (old 0-100 grid rescaled), unrounded distance and angle.
+SHOTS_GEO_SQL = ("shots_geo", f"""
+    SELECT *, sqrt(px * px + py * py) AS dist, degrees(atan2(py, abs(px))) AS ang
+    FROM (SELECT match_id, shot_id, edition_id, competition_id, {SHOT_CODE_SQL} AS play_type_id,
+                 quarter, minute, second, score_home, score_away, player_id, is_home AS is_local,
+                 CASE WHEN edition_id < 85 THEN 280 * pos_x ELSE pos_x END AS px,
+                 CASE WHEN edition_id < 85 THEN 150 * pos_y - 7500 ELSE pos_y END AS py
+          FROM first_shots)""")
+
+# Zone of each shot: free throws 14; beyond 14 m 13; else the lowest banded zone holding both values.
+SHOT_ZONES_SQL = ("shot_zones", """
+    SELECT s.match_id, s.shot_id,
+           CAST(CASE WHEN s.play_type_id IN (92, 96) THEN 14
+                     WHEN s.dist IS NULL OR s.ang IS NULL THEN NULL
+                     WHEN s.dist > 14000 THEN 13
+                     ELSE (SELECT min(z.zone_id) FROM court_zones z
+                           WHERE z.zone_id BETWEEN 1 AND 12 AND s.dist BETWEEN z.dist_min AND z.dist_max
+                             AND s.ang BETWEEN z.ang_min AND z.ang_max) END AS BIGINT) AS zone_id
+    FROM shots_geo s""")
+
+CLASSIFIED_SHOTS_SQL = ("classified_shots", """
+    SELECT s.match_id || '_' || s.shot_id AS id, s.match_id, s.shot_id, s.edition_id, s.competition_id,
+           c.competition_phase, s.player_id,
+           CASE WHEN s.is_local THEN c.home_team_id ELSE c.away_team_id END AS team_id,
+           CASE WHEN s.is_local THEN c.home_club_id ELSE c.away_club_id END AS club_id,
+           s.quarter, CAST(60 * s.minute + s.second AS INTEGER) AS seconds_remaining, s.play_type_id,
+           coalesce(s.play_type_id IN (92, 93, 94, 100), false) AS is_made,
+           CASE WHEN s.play_type_id IN (94, 98) THEN 3 WHEN s.play_type_id IN (92, 96) THEN 1 ELSE 2 END
+               AS shot_value,
+           c.home_team_id, s.score_home, s.score_away
+    FROM shots_geo s LEFT JOIN context c ON s.match_id = c.match_id""")
+SHOT_CTES = (*CONTEXT_CTES, FIRST_SHOTS_SQL, SHOTS_GEO_SQL, SHOT_ZONES_SQL, CLASSIFIED_SHOTS_SQL)
+
+SHOT_FACT_ROWS_SQL = ("shot_fact_rows", """
+    SELECT c.match_id, c.shot_id, c.edition_id, c.competition_id, c.competition_phase, c.player_id,
+           c.team_id, c.club_id, c.quarter, c.seconds_remaining, g.py AS x, g.px AS y,
+           round(g.dist, 2) AS distance_mm, round(g.ang, 2) AS angle_deg, z.zone_id,
+           l.shot_zone_basic, l.shot_zone_area, l.shot_zone_range, c.shot_value, c.is_made,
+           t.score_team, t.score_opp, abs(t.score_team - t.score_opp) AS score_margin,
+           coalesce(((c.quarter = 4 AND c.seconds_remaining <= 300) OR c.quarter > 4)
+                    AND abs(t.score_team - t.score_opp) <= 5, false) AS is_clutch
+    FROM classified_shots c
+    JOIN shots_geo g ON c.match_id = g.match_id AND c.shot_id = g.shot_id
+    JOIN shot_zones z ON c.match_id = z.match_id AND c.shot_id = z.shot_id
+    LEFT JOIN court_zones l ON z.zone_id = l.zone_id,
+    LATERAL (SELECT CASE WHEN c.team_id = c.home_team_id THEN c.score_home ELSE c.score_away END
+                        AS score_team,
+                    CASE WHEN c.team_id = c.home_team_id THEN c.score_away ELSE c.score_home END
+                        AS score_opp) t""")
+SHOT_FACT_CTES = (*SHOT_CTES, SHOT_FACT_ROWS_SQL)
+
+SHOT_GEOMETRY_SQL = with_ctes("""
+SELECT match_id, shot_id, py AS x, px AS y, round(dist, 2) AS distance_mm, round(ang, 2) AS angle_deg
+FROM shots_geo""", FIRST_SHOTS_SQL, SHOTS_GEO_SQL)
+
+ASSIGN_SHOT_ZONES_SQL = with_ctes("SELECT * FROM shot_zones", FIRST_SHOTS_SQL, SHOTS_GEO_SQL, SHOT_ZONES_SQL)
+
+CLASSIFY_SHOTS_SQL = with_ctes("""
+SELECT id, match_id, shot_id, edition_id, competition_id, competition_phase, player_id, team_id, club_id,
+       quarter, seconds_remaining, play_type_id, is_made, shot_value
+FROM classified_shots""", *SHOT_CTES)
+
+SHOT_FACTS_SQL = with_ctes("SELECT * FROM shot_fact_rows", *SHOT_FACT_CTES)
+
+# Creation flags: each shot event looks at the next three events of its match.
+SHOT_CREATION_FLAGS_SQL = with_ctes("""
+SELECT s.match_id, s.shot_id, e.event_order,
+       coalesce(e.is_dunk, false) AS is_dunk, coalesce(e.is_assisted, false) AS is_assisted,
+       coalesce(e.is_and_one, false) AS is_and_one
+FROM classified_shots s
+LEFT JOIN (
+    SELECT match_id, quarter, player_id, team_id, seconds_remaining, play_type_id, event_order,
+           play_type_id IN (100, 533) AS is_dunk,
+           coalesce(n1 IN (107, 108), false) AS is_assisted,
+           coalesce(n1 BETWEEN 160 AND 163 OR n2 BETWEEN 160 AND 163 OR n3 BETWEEN 160 AND 163, false)
+               AS is_and_one
+    FROM (SELECT *, lead(play_type_id, 1) OVER w AS n1, lead(play_type_id, 2) OVER w AS n2,
+                 lead(play_type_id, 3) OVER w AS n3
+          FROM resolved_events WINDOW w AS (PARTITION BY match_id ORDER BY event_order))
+    WHERE play_type_id IN (92, 93, 94, 96, 97, 98, 100, 533)
+) e ON s.match_id = e.match_id AND s.quarter = e.quarter AND s.player_id = e.player_id
+   AND s.team_id = e.team_id AND s.seconds_remaining = e.seconds_remaining
+   AND s.play_type_id = e.play_type_id""", *SHOT_CTES, *RESOLVED_EVENTS_CTES)

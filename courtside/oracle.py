@@ -6,7 +6,7 @@ code it checks; this module only gathers them.  Tests compare each Spark
 query with its statement.
 """
 
-from courtside.operators import conform, dims
+from courtside.operators import conform, dims, shots
 from courtside.sources import ingest, landing, staging
 
 ORACLE_SQL: dict[str, str] = {
@@ -35,4 +35,9 @@ ORACLE_SQL: dict[str, str] = {
     "dim_matches": dims.DIM_MATCHES_SQL,
     "dim_teams": dims.DIM_TEAMS_SQL,
     "dim_rosters": dims.DIM_ROSTERS_SQL,
+    "shot_geometry": shots.SHOT_GEOMETRY_SQL,
+    "classify_shots": shots.CLASSIFY_SHOTS_SQL,
+    "assign_shot_zones": shots.ASSIGN_SHOT_ZONES_SQL,
+    "shot_facts": shots.SHOT_FACTS_SQL,
+    "shot_creation_flags": shots.SHOT_CREATION_FLAGS_SQL,
 }

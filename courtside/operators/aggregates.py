@@ -18,6 +18,8 @@ from courtside.functions.rates import (
     BOX_COUNTS, RATING_BLOCK, SHOOTING_BLOCK, SHOOTING_COUNTS, efficiency_ratings, per_100, rating_columns,
     ratio, shooting_rate_columns, shooting_rates,
 )
+from courtside.operators.shots import SHOT_FACT_CTES
+from courtside.sources.staging import with_ctes
 
 ECP = ["edition_id", "competition_id", "competition_phase"]
 
@@ -311,3 +313,45 @@ def best_net_rating_lineups(combos: DataFrame, k: int = 10, min_possessions: int
                                          F.col("player_ids").asc())
     return (c.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k).select(*BEST_LINEUP_COLUMNS))
+
+
+# ---------------------------------------------------------------- reference SQL
+LEAGUE_ZONES_SQL = ("league_zones", """
+    SELECT a.edition_id, a.zone_id, l.shot_zone_basic, l.shot_zone_area, l.shot_zone_range,
+           a.attempts AS field_goals_attempted, a.makes AS field_goals_made,
+           round(CASE WHEN a.attempts > 0 THEN a.makes / a.attempts END, 4) AS field_goals_pct
+    FROM (SELECT edition_id, zone_id, count(*) AS attempts, count(*) FILTER (WHERE is_made) AS makes
+          FROM shot_fact_rows GROUP BY edition_id, zone_id) a
+    LEFT JOIN court_zones l ON a.zone_id = l.zone_id""")
+
+PLAYER_ZONES_SQL = ("player_zones", """
+    SELECT edition_id, competition_id, competition_phase, player_id, team_id, club_id, zone_id,
+           shot_zone_basic, shot_zone_area, shot_zone_range, attempts AS field_goals_attempted,
+           makes AS field_goals_made, makes / attempts AS field_goals_pct,
+           attempts / sum(attempts) OVER (PARTITION BY edition_id, competition_id, competition_phase,
+                                                       player_id, team_id, club_id) AS field_goal_frequency
+    FROM (SELECT edition_id, competition_id, competition_phase, player_id, team_id, club_id, zone_id,
+                 shot_zone_basic, shot_zone_area, shot_zone_range, count(*) AS attempts,
+                 count(*) FILTER (WHERE is_made) AS makes
+          FROM shot_fact_rows WHERE zone_id <> 14
+          GROUP BY ALL)""")
+
+LEAGUE_ZONE_AVERAGES_SQL = with_ctes("SELECT * FROM league_zones", *SHOT_FACT_CTES, LEAGUE_ZONES_SQL)
+
+PLAYER_SHOOTING_ZONES_SQL = with_ctes("SELECT * FROM player_zones", *SHOT_FACT_CTES, PLAYER_ZONES_SQL)
+
+PLAYER_ZONES_VS_LEAGUE_SQL = with_ctes("""
+SELECT p.edition_id, p.competition_id, p.competition_phase, p.player_id, p.team_id, p.zone_id,
+       p.field_goals_attempted, p.field_goals_made, p.field_goals_pct,
+       l.field_goals_pct AS league_field_goals_pct, p.field_goals_pct - l.field_goals_pct AS pct_diff
+FROM player_zones p
+LEFT JOIN league_zones l ON p.edition_id = l.edition_id AND p.zone_id = l.zone_id""",
+    *SHOT_FACT_CTES, LEAGUE_ZONES_SQL, PLAYER_ZONES_SQL)
+
+CLUTCH_SHOT_SUMMARY_SQL = with_ctes("""
+SELECT edition_id, competition_id, competition_phase, player_id, team_id, is_clutch,
+       count(*) AS attempts, count(*) FILTER (WHERE is_made) AS makes,
+       coalesce(sum(shot_value) FILTER (WHERE is_made), 0) AS points,
+       count(*) FILTER (WHERE is_made) / count(*) AS pct
+FROM shot_fact_rows WHERE shot_value <> 1
+GROUP BY edition_id, competition_id, competition_phase, player_id, team_id, is_clutch""", *SHOT_FACT_CTES)

@@ -15,6 +15,8 @@ from courtside.functions.rates import (
     BOX_COUNTS, RATING_BLOCK, SHOOTING_BLOCK, SHOOTING_COUNTS, efficiency_ratings, per_100,
     shooting_rates,
 )
+from courtside.operators.conform import GAME_BOX_CTES
+from courtside.sources.staging import with_ctes
 
 
 def possession_lineups(possessions: DataFrame, stints: DataFrame) -> DataFrame:
@@ -280,3 +282,28 @@ def player_game_facts_full(game_box: DataFrame, matches: DataFrame, lineup_f: Da
 
 def player_game_facts(game_box: DataFrame, matches: DataFrame, lineup_f: DataFrame) -> DataFrame:
     return player_game_facts_full(game_box, matches, lineup_f).select(*PLAYER_GAME_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+TEAM_BOX_SQL = ("team_box", """
+    SELECT match_id, team_id, sum(seconds) AS seconds, sum(free_throws_made) AS free_throws_made,
+           sum(free_throws_attempted) AS free_throws_attempted, sum(two_pointers_made) AS two_pointers_made,
+           sum(two_pointers_attempted) AS two_pointers_attempted,
+           sum(three_pointers_made) AS three_pointers_made,
+           sum(three_pointers_attempted) AS three_pointers_attempted, sum(dunks) AS dunks,
+           sum(assists) AS assists, sum(off_rebounds) AS off_rebounds, sum(def_rebounds) AS def_rebounds,
+           sum(total_rebounds) AS total_rebounds, sum(steals) AS steals, sum(turnovers) AS turnovers,
+           sum(blocks) AS blocks, sum(received_blocks) AS received_blocks,
+           sum(personal_fouls) AS personal_fouls, sum(fouls_drawn) AS fouls_drawn, sum(rating) AS rating
+    FROM game_box GROUP BY match_id, team_id""")
+
+TEAM_BOXSCORE_SQL = with_ctes("SELECT * FROM team_box", *GAME_BOX_CTES, TEAM_BOX_SQL)
+
+DOUBLE_DOUBLES_SQL = with_ctes("""
+SELECT match_id, player_id, CAST(n AS INTEGER) AS double_double_categories, n >= 2 AS is_double_double,
+       n >= 3 AS is_triple_double
+FROM (SELECT match_id, player_id,
+             coalesce(points >= 10, false)::INT + coalesce(total_rebounds >= 10, false)::INT
+             + coalesce(assists >= 10, false)::INT + coalesce(steals >= 10, false)::INT
+             + coalesce(blocks >= 10, false)::INT AS n
+      FROM game_box)""", *GAME_BOX_CTES)

@@ -6,7 +6,7 @@ code it checks; this module only gathers them.  Tests compare each Spark
 query with its statement.
 """
 
-from courtside.operators import conform, dims, shots
+from courtside.operators import aggregates, conform, dims, facts, quality, serving, shots
 from courtside.sources import ingest, landing, staging
 
 ORACLE_SQL: dict[str, str] = {
@@ -40,4 +40,16 @@ ORACLE_SQL: dict[str, str] = {
     "assign_shot_zones": shots.ASSIGN_SHOT_ZONES_SQL,
     "shot_facts": shots.SHOT_FACTS_SQL,
     "shot_creation_flags": shots.SHOT_CREATION_FLAGS_SQL,
+    "team_boxscore": facts.TEAM_BOXSCORE_SQL,
+    "double_doubles": facts.DOUBLE_DOUBLES_SQL,
+    "league_zone_averages": aggregates.LEAGUE_ZONE_AVERAGES_SQL,
+    "player_shooting_zones": aggregates.PLAYER_SHOOTING_ZONES_SQL,
+    "player_zones_vs_league": aggregates.PLAYER_ZONES_VS_LEAGUE_SQL,
+    "clutch_shot_summary": aggregates.CLUTCH_SHOT_SUMMARY_SQL,
+    "key_quality_report": quality.KEY_QUALITY_REPORT_SQL,
+    "list_players": serving.LIST_PLAYERS_SQL,
+    "get_player": serving.GET_PLAYER_SQL,
+    "list_teams": serving.LIST_TEAMS_SQL,
+    "get_club": serving.GET_CLUB_SQL,
+    "get_player_shooting_zones": serving.GET_PLAYER_SHOOTING_ZONES_SQL,
 }

@@ -17,6 +17,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtside.functions import codes
+from courtside.operators.conform import RESOLVED_EVENTS_CTES
+from courtside.sources.staging import with_ctes
 
 SEQUENCE_COLUMNS = [
     "match_id", "quarter", "event_order", "seconds_remaining", "play_type_id",
@@ -24,7 +26,6 @@ SEQUENCE_COLUMNS = [
 ]
 
 
-
 def _w_quarter():
     return Window.partitionBy("match_id", "quarter")
 
@@ -298,3 +299,93 @@ def build_stints(frame: DataFrame) -> DataFrame:
             F.coalesce(F.col("player_ids"), F.array().cast("array<bigint>")).alias("player_ids"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw feeds stating the sequence rules with
+# window functions, quarter by quarter.
+
+# Quarters in which exactly two teams act, with their two teams and boundary events.
+PROCESSED_QUARTERS_SQL = ("processed_quarters", """
+    SELECT match_id, quarter, min(team_id) AS lo, max(team_id) AS hi,
+           arg_min(seconds_remaining, event_order) AS first_sr, arg_min(score_home, event_order) AS first_h,
+           arg_min(score_away, event_order) AS first_a, max(event_order) AS last_eo,
+           arg_max(score_home, event_order) AS last_h, arg_max(score_away, event_order) AS last_a,
+           arg_min(team_id, event_order) FILTER (WHERE quarter = 1 AND play_type_id = 178) AS jump_team,
+           arg_min(team_id, event_order) FILTER (WHERE play_type_id IN
+               (92, 93, 94, 96, 97, 98, 100, 533, 101, 104, 106, 109)) AS ball_team
+    FROM resolved_events GROUP BY match_id, quarter HAVING count(DISTINCT team_id) = 2""")
+
+OPENERS_SQL = ("openers", """
+    SELECT match_id, quarter, coalesce(jump_team, ball_team) AS team_id
+    FROM processed_quarters WHERE coalesce(jump_team, ball_team) IS NOT NULL""")
+
+CHANGES_SQL = ("changes", """
+    SELECT match_id, quarter, event_order, play_type_id, team_id,
+           CASE WHEN play_type_id = 104 THEN team_id ELSE lo + hi - team_id END AS next_team,
+           seconds_remaining, score_home, score_away
+    FROM (SELECT e.*, q.lo, q.hi, lead(e.play_type_id) OVER w AS next_pt, lead(e.team_id) OVER w AS next_tm
+          FROM resolved_events e JOIN processed_quarters q ON e.match_id = q.match_id AND e.quarter = q.quarter
+          WINDOW w AS (PARTITION BY e.match_id, e.quarter ORDER BY e.event_order))
+    WHERE (play_type_id IN (92, 93, 94, 100)
+           AND NOT coalesce(next_pt IN (92, 96) AND next_tm = team_id, false))
+       OR play_type_id IN (104, 106)""")
+
+POSSESSIONS_SQL = ("possessions", """
+    SELECT match_id, quarter,
+           row_number() OVER (PARTITION BY match_id ORDER BY quarter, kind, eo) AS possession_id,
+           team_id, start_time, end_time, score_h_start, score_h_end, score_a_start, score_a_end, end_reason
+    FROM (
+        SELECT b.match_id, b.quarter, b.kind, b.eo,
+               CASE WHEN lag(b.kind) OVER w IS NULL THEN o.team_id ELSE lag(b.next_team) OVER w END AS team_id,
+               CAST(CASE WHEN lag(b.kind) OVER w IS NULL THEN q.first_sr ELSE lag(b.end_time) OVER w END
+                    AS INTEGER) AS start_time,
+               CAST(b.end_time AS INTEGER) AS end_time,
+               CASE WHEN lag(b.kind) OVER w IS NULL THEN q.first_h ELSE lag(b.h_end) OVER w END AS score_h_start,
+               b.h_end AS score_h_end,
+               CASE WHEN lag(b.kind) OVER w IS NULL THEN q.first_a ELSE lag(b.a_end) OVER w END AS score_a_start,
+               b.a_end AS score_a_end, b.end_reason
+        FROM (SELECT match_id, quarter, 0 AS kind, event_order AS eo, seconds_remaining AS end_time,
+                     score_home AS h_end, score_away AS a_end, play_type_id AS end_reason, next_team
+              FROM changes
+              UNION ALL
+              SELECT match_id, quarter, 1, last_eo, 0, last_h, last_a, 116, NULL FROM processed_quarters) b
+        JOIN openers o ON b.match_id = o.match_id AND b.quarter = o.quarter
+        JOIN processed_quarters q ON b.match_id = q.match_id AND b.quarter = q.quarter
+        WINDOW w AS (PARTITION BY b.match_id, b.quarter ORDER BY b.kind, b.eo))
+    WHERE kind = 0 OR start_time <> 0""")
+SEQUENCE_CTES = (*RESOLVED_EVENTS_CTES, PROCESSED_QUARTERS_SQL, OPENERS_SQL, CHANGES_SQL)
+
+PERIOD_OPENERS_SQL = with_ctes("SELECT * FROM openers", *SEQUENCE_CTES)
+
+POSSESSION_CHANGES_SQL = with_ctes("""
+SELECT match_id, quarter, event_order, play_type_id, team_id, next_team FROM changes""", *SEQUENCE_CTES)
+
+BUILD_POSSESSIONS_SQL = with_ctes("SELECT * FROM possessions", *SEQUENCE_CTES, POSSESSIONS_SQL)
+
+STARTING_LINEUPS_SQL = with_ctes("""
+SELECT match_id, team_id,
+       coalesce(list_sort(list_distinct(list(player_id) FILTER (WHERE player_id IS NOT NULL))), [])
+           AS player_ids
+FROM resolved_events WHERE quarter = 1 AND play_type_id = 599 AND team_id IS NOT NULL
+GROUP BY match_id, team_id""", *RESOLVED_EVENTS_CTES)
+
+SUBSTITUTION_BLOCKS_SQL = with_ctes("""
+SELECT match_id, quarter, row_number() OVER (PARTITION BY match_id ORDER BY min(event_order)) AS block_no,
+       arg_min(team_id, event_order) AS team_id, arg_min(seconds_remaining, event_order) AS seconds_remaining,
+       min(event_order) AS first_event_order, max(event_order) AS last_event_order,
+       coalesce(list(player_id ORDER BY event_order)
+                FILTER (WHERE play_type_id = 112 AND player_id IS NOT NULL), []) AS players_in,
+       coalesce(list(player_id ORDER BY event_order)
+                FILTER (WHERE play_type_id = 115 AND player_id IS NOT NULL), []) AS players_out
+FROM (SELECT *, sum(CAST(new_block AS INTEGER)) OVER (PARTITION BY match_id, quarter ORDER BY event_order
+                                                      ROWS UNBOUNDED PRECEDING) AS blk
+      FROM (SELECT *, is_sub AND NOT (coalesce(prev_sub, false)
+                                      AND prev_team IS NOT DISTINCT FROM team_id
+                                      AND prev_sr IS NOT DISTINCT FROM seconds_remaining) AS new_block
+            FROM (SELECT *, lag(is_sub) OVER w AS prev_sub, lag(team_id) OVER w AS prev_team,
+                         lag(seconds_remaining) OVER w AS prev_sr
+                  FROM (SELECT *, play_type_id IN (112, 115) AS is_sub FROM resolved_events)
+                  WINDOW w AS (PARTITION BY match_id, quarter ORDER BY event_order))))
+WHERE is_sub
+GROUP BY match_id, quarter, blk""", *RESOLVED_EVENTS_CTES)

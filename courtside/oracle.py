@@ -6,7 +6,7 @@ code it checks; this module only gathers them.  Tests compare each Spark
 query with its statement.
 """
 
-from courtside.operators import aggregates, conform, dims, facts, quality, serving, shots
+from courtside.operators import aggregates, conform, dims, facts, quality, sequences, serving, shots
 from courtside.sources import ingest, landing, staging
 
 ORACLE_SQL: dict[str, str] = {
@@ -52,4 +52,9 @@ ORACLE_SQL: dict[str, str] = {
     "list_teams": serving.LIST_TEAMS_SQL,
     "get_club": serving.GET_CLUB_SQL,
     "get_player_shooting_zones": serving.GET_PLAYER_SHOOTING_ZONES_SQL,
+    "period_openers": sequences.PERIOD_OPENERS_SQL,
+    "possession_changes": sequences.POSSESSION_CHANGES_SQL,
+    "build_possessions": sequences.BUILD_POSSESSIONS_SQL,
+    "starting_lineups": sequences.STARTING_LINEUPS_SQL,
+    "substitution_blocks": sequences.SUBSTITUTION_BLOCKS_SQL,
 }

@@ -179,7 +179,8 @@ BOX_SUM_COLUMNS = [c for c in BOX_STAT_COLUMNS if c not in ("points", "plus_minu
 
 # Current fixture joined to current header: phase from the fixture, sides from the header.
 CONTEXT_SQL = ("context", """
-    SELECT f.match_id, f.round_type AS competition_phase, h.competition_id, h.home_team_id,
+    SELECT f.match_id, f.edition_id AS ctx_edition_id, f.round_type AS competition_phase, h.competition_id,
+           h.home_team_id,
            h.away_team_id, h.home_club_id, h.away_club_id, h.home_score, h.away_score,
            h.home_info.full_name AS home_full_name, h.away_info.full_name AS away_full_name
     FROM latest_fixtures f JOIN latest_headers h ON f.match_id = h.match_id""")

@@ -15,7 +15,9 @@ from courtside.functions.rates import (
     BOX_COUNTS, RATING_BLOCK, SHOOTING_BLOCK, SHOOTING_COUNTS, efficiency_ratings, per_100,
     shooting_rates,
 )
-from courtside.operators.conform import GAME_BOX_CTES
+from courtside.operators.conform import CONFORMED_MATCHES_CTES, GAME_BOX_CTES
+from courtside.operators.sequences import STINT_CTES
+from courtside.operators.shots import SHOT_FACT_CTES
 from courtside.sources.staging import with_ctes
 
 
@@ -307,3 +309,197 @@ FROM (SELECT match_id, player_id,
              + coalesce(assists >= 10, false)::INT + coalesce(steals >= 10, false)::INT
              + coalesce(blocks >= 10, false)::INT AS n
       FROM game_box)""", *GAME_BOX_CTES)
+
+
+def ratio_sql(num: str, den: str) -> str:
+    """A fraction in SQL; NULL on a zero or NULL denominator."""
+    return f"(CAST({num} AS DOUBLE) / NULLIF(CAST({den} AS DOUBLE), 0))"
+
+
+def shooting_sql(points: str = "points") -> str:
+    """The shooting block's columns from the six shooting counts and points, in report order."""
+    fgm, fga = "(two_pointers_made + three_pointers_made)", "(two_pointers_attempted + three_pointers_attempted)"
+    return ", ".join([
+        "free_throws_made", "free_throws_attempted",
+        f"{ratio_sql('free_throws_made', 'free_throws_attempted')} AS free_throws_pct",
+        "two_pointers_made", "two_pointers_attempted",
+        f"{ratio_sql('two_pointers_made', 'two_pointers_attempted')} AS two_pointers_pct",
+        "three_pointers_made", "three_pointers_attempted",
+        f"{ratio_sql('three_pointers_made', 'three_pointers_attempted')} AS three_pointers_pct",
+        f"{fgm} AS field_goals_made", f"{fga} AS field_goals_attempted",
+        f"{ratio_sql(fgm, fga)} AS field_goals_pct",
+        f"{ratio_sql('two_pointers_made + 1.5 * three_pointers_made', fga)} AS effective_field_goals_pct",
+        f"{ratio_sql(points, f'2 * ({fga} + 0.44 * free_throws_attempted)')} AS true_shooting_pct",
+    ])
+
+
+def ratings_sql(points: str, opp_points: str, off: str, dfn: str) -> str:
+    o, d = ratio_sql(f"100 * {points}", off), ratio_sql(f"100 * {opp_points}", dfn)
+    return f"{o} AS offensive_rating, {d} AS defensive_rating, {o} - {d} AS net_rating"
+
+
+BOX_COUNTS_SQL = ", ".join(BOX_COUNTS)
+
+POSSESSION_LINEUPS_CTE = ("possession_lineup_rows", """
+    SELECT p.match_id, p.possession_id, s.stint_id, s.player_ids
+    FROM possessions p LEFT JOIN stints s
+      ON p.match_id = s.match_id AND p.quarter = s.quarter AND p.team_id = s.team_id
+     AND s.end_time < p.start_time AND p.start_time <= s.start_time""")
+
+STINT_POSSESSIONS_CTE = ("stint_poss", """
+    SELECT s.match_id, s.stint_id, s.team_id,
+           count(p.pts) FILTER (WHERE p.team_id = s.team_id) AS offensive_possessions,
+           count(p.pts) FILTER (WHERE p.team_id <> s.team_id) AS defensive_possessions,
+           coalesce(sum(p.pts) FILTER (WHERE p.team_id = s.team_id), 0) AS team_points,
+           coalesce(sum(p.pts) FILTER (WHERE p.team_id <> s.team_id), 0) AS opp_points
+    FROM stints s LEFT JOIN (
+        SELECT p.*, CASE WHEN p.team_id = c.home_team_id THEN p.score_h_end - p.score_h_start
+                         ELSE p.score_a_end - p.score_a_start END AS pts
+        FROM possessions p LEFT JOIN context c ON p.match_id = c.match_id
+        WHERE p.start_time > p.end_time) p
+      ON s.match_id = p.match_id AND s.quarter = p.quarter
+     AND p.start_time <= s.start_time AND p.end_time >= s.end_time
+    GROUP BY s.match_id, s.stint_id, s.team_id""")
+
+
+def _side_sql(alias: str) -> str:
+    """Holder-side attributes and scores of a possession or stint row."""
+    home = f"{alias}.team_id = c.home_team_id"
+    away = f"{alias}.team_id = c.away_team_id"
+    return f"""c.ctx_edition_id AS edition_id, c.competition_id, c.competition_phase, {alias}.quarter,
+           {alias}.team_id, CASE WHEN {home} THEN c.home_club_id WHEN {away} THEN c.away_club_id END AS club_id,
+           CASE WHEN {home} THEN c.home_full_name WHEN {away} THEN c.away_full_name END AS team_full_name,
+           {alias}.start_time, {alias}.end_time, {alias}.start_time - {alias}.end_time AS duration_seconds,
+           CASE WHEN {home} THEN {alias}.score_h_start ELSE {alias}.score_a_start END AS score_team_start,
+           CASE WHEN {home} THEN {alias}.score_h_end ELSE {alias}.score_a_end END AS score_team_end,
+           CASE WHEN {home} THEN {alias}.score_a_start ELSE {alias}.score_h_start END AS score_opp_start,
+           CASE WHEN {home} THEN {alias}.score_a_end ELSE {alias}.score_h_end END AS score_opp_end"""
+
+
+_PLUS_MINUS = "(score_team_end - score_team_start) - (score_opp_end - score_opp_start) AS plus_minus"
+
+POSSESSION_FACT_ROWS_SQL = ("possession_fact_rows", f"""
+    SELECT match_id, possession_id, edition_id, competition_id, competition_phase, quarter, team_id, club_id,
+           team_full_name, start_time, end_time, duration_seconds, score_team_start, score_team_end,
+           score_opp_start, score_opp_end, {_PLUS_MINUS}, stint_id, player_ids, end_reason, end_reason_desc
+    FROM (SELECT p.match_id, p.possession_id, {_side_sql("p")}, l.stint_id, l.player_ids, p.end_reason,
+                 t.play_name AS end_reason_desc
+          FROM possessions p
+          LEFT JOIN possession_lineup_rows l ON p.match_id = l.match_id AND p.possession_id = l.possession_id
+          LEFT JOIN context c ON p.match_id = c.match_id
+          LEFT JOIN play_types t ON p.end_reason = t.play_type_id
+          WHERE p.start_time > p.end_time)""")
+
+LINEUP_FACT_ROWS_SQL = ("lineup_fact_rows", f"""
+    SELECT match_id, stint_id, edition_id, competition_id, competition_phase, quarter, team_id, club_id,
+           team_full_name, start_time, end_time, duration_seconds, score_team_start, score_team_end,
+           score_opp_start, score_opp_end, {_PLUS_MINUS}, offensive_possessions, defensive_possessions,
+           offensive_possessions + defensive_possessions AS total_possessions, team_points, opp_points,
+           player_ids
+    FROM (SELECT s.match_id, s.stint_id, {_side_sql("s")},
+                 coalesce(sp.offensive_possessions, 0) AS offensive_possessions,
+                 coalesce(sp.defensive_possessions, 0) AS defensive_possessions,
+                 coalesce(sp.team_points, 0) AS team_points, coalesce(sp.opp_points, 0) AS opp_points,
+                 s.player_ids
+          FROM stints s
+          LEFT JOIN stint_poss sp ON s.match_id = sp.match_id AND s.stint_id = sp.stint_id
+          LEFT JOIN context c ON s.match_id = c.match_id)""")
+
+TEAM_POSS_SQL = ("team_poss", """
+    SELECT o.match_id, o.team_id, o.n AS offensive_possessions, d.n AS defensive_possessions,
+           o.n + d.n AS possessions
+    FROM (SELECT match_id, team_id, count(*) AS n FROM possession_fact_rows GROUP BY match_id, team_id) o
+    LEFT JOIN (SELECT match_id, team_id, count(*) AS n FROM possession_fact_rows GROUP BY match_id, team_id) d
+      ON o.match_id = d.match_id AND o.team_id <> d.team_id""")
+
+ON_COURT_SQL = ("on_court", """
+    SELECT match_id, team_id, player_id, sum(offensive_possessions) AS offensive_possessions,
+           sum(defensive_possessions) AS defensive_possessions, sum(team_points) AS team_points,
+           sum(opp_points) AS opp_points
+    FROM (SELECT match_id, team_id, unnest(player_ids) AS player_id, offensive_possessions,
+                 defensive_possessions, team_points, opp_points FROM lineup_fact_rows)
+    GROUP BY match_id, team_id, player_id""")
+
+ON_OFF_SQL = ("on_off", """
+    SELECT *, on_o - off_o AS onoff_offensive_rating, on_d - off_d AS onoff_defensive_rating,
+           (on_o - off_o) - (on_d - off_d) AS onoff_net_rating
+    FROM (SELECT *, """ + ", ".join([
+        ratio_sql("100 * team_points", "offensive_possessions") + " AS on_o",
+        ratio_sql("100 * opp_points", "defensive_possessions") + " AS on_d",
+        ratio_sql("100 * off_team_points", "off_offensive_possessions") + " AS off_o",
+        ratio_sql("100 * off_opp_points", "off_defensive_possessions") + " AS off_d"]) + """
+          FROM (SELECT p.*, t.o - p.offensive_possessions AS off_offensive_possessions,
+                       t.d - p.defensive_possessions AS off_defensive_possessions,
+                       t.tp - p.team_points AS off_team_points, t.op - p.opp_points AS off_opp_points
+                FROM on_court p JOIN (
+                    SELECT match_id, team_id, sum(offensive_possessions) AS o, sum(defensive_possessions) AS d,
+                           sum(team_points) AS tp, sum(opp_points) AS op
+                    FROM lineup_fact_rows GROUP BY match_id, team_id) t
+                  ON p.match_id = t.match_id AND p.team_id = t.team_id))""")
+FACT_CTES = (*STINT_CTES, *SHOT_FACT_CTES, POSSESSION_LINEUPS_CTE, STINT_POSSESSIONS_CTE,
+             POSSESSION_FACT_ROWS_SQL, LINEUP_FACT_ROWS_SQL, TEAM_POSS_SQL, ON_COURT_SQL, ON_OFF_SQL)
+
+TEAM_GAME_ROWS_SQL = ("team_game_rows", f"""
+    SELECT edition_id, competition_id, competition_phase, match_id, team_id, club_id, opponent_team_id,
+           opponent_club_id, is_home, points, opponent_points, seconds, {shooting_sql()}, {BOX_COUNTS_SQL},
+           offensive_possessions, defensive_possessions, possessions,
+           {ratings_sql("points", "opponent_points", "offensive_possessions", "defensive_possessions")}
+    FROM (SELECT s.*, b.* EXCLUDE (match_id, team_id), tp.* EXCLUDE (match_id, team_id)
+          FROM (SELECT edition_id, competition_id, competition_phase, match_id, home_team_id AS team_id,
+                       home_club_id AS club_id, away_team_id AS opponent_team_id,
+                       away_club_id AS opponent_club_id, true AS is_home, CAST(home_score AS BIGINT) AS points,
+                       CAST(away_score AS BIGINT) AS opponent_points
+                FROM conformed_matches
+                UNION ALL
+                SELECT edition_id, competition_id, competition_phase, match_id, away_team_id, away_club_id,
+                       home_team_id, home_club_id, false, away_score, home_score
+                FROM conformed_matches) s
+          LEFT JOIN team_box b ON s.match_id = b.match_id AND s.team_id = b.team_id
+          LEFT JOIN team_poss tp ON s.match_id = tp.match_id AND s.team_id = tp.team_id)""")
+
+PLAYER_GAME_ROWS_SQL = ("player_game_rows", f"""
+    SELECT edition_id, competition_id, competition_phase, match_id, player_id, team_id, club_id,
+           opponent_team_id, is_home, team_points, opponent_points, team_points > opponent_points AS is_win,
+           game_role AS player_game_role, is_starter, seconds, points, plus_minus,
+           {shooting_sql()}, {BOX_COUNTS_SQL}, double_double_categories,
+           double_double_categories >= 2 AS is_double_double, double_double_categories >= 3 AS is_triple_double,
+           offensive_possessions, defensive_possessions, lineup_team_points, lineup_opp_points,
+           {ratings_sql("lineup_team_points", "lineup_opp_points", "offensive_possessions",
+                        "defensive_possessions")},
+           onoff_offensive_rating, onoff_defensive_rating, onoff_net_rating,
+           off_offensive_possessions, off_defensive_possessions, off_team_points, off_opp_points
+    FROM (SELECT g.*, coalesce(g.team_id = m.home_team_id, false) AS is_home,
+                 CASE WHEN g.team_id = m.home_team_id THEN m.away_team_id ELSE m.home_team_id END
+                     AS opponent_team_id,
+                 CAST(CASE WHEN g.team_id = m.home_team_id THEN m.home_score ELSE m.away_score END AS BIGINT)
+                     AS team_points,
+                 CAST(CASE WHEN g.team_id = m.home_team_id THEN m.away_score ELSE m.home_score END AS BIGINT)
+                     AS opponent_points,
+                 CAST(coalesce(g.points >= 10, false)::INT + coalesce(g.total_rebounds >= 10, false)::INT
+                      + coalesce(g.assists >= 10, false)::INT + coalesce(g.steals >= 10, false)::INT
+                      + coalesce(g.blocks >= 10, false)::INT AS INTEGER) AS double_double_categories,
+                 o.offensive_possessions, o.defensive_possessions, o.team_points AS lineup_team_points,
+                 o.opp_points AS lineup_opp_points, o.onoff_offensive_rating, o.onoff_defensive_rating,
+                 o.onoff_net_rating, o.off_offensive_possessions, o.off_defensive_possessions,
+                 o.off_team_points, o.off_opp_points
+          FROM game_box g
+          LEFT JOIN conformed_matches m ON g.match_id = m.match_id
+          LEFT JOIN on_off o ON g.match_id = o.match_id AND g.team_id = o.team_id
+                            AND g.player_id = o.player_id)""")
+MART_CTES = (*FACT_CTES, *GAME_BOX_CTES, TEAM_BOX_SQL, *CONFORMED_MATCHES_CTES, TEAM_GAME_ROWS_SQL,
+             PLAYER_GAME_ROWS_SQL)
+
+POSSESSION_LINEUPS_SQL = with_ctes("SELECT * FROM possession_lineup_rows", *FACT_CTES)
+STINT_POSSESSIONS_SQL = with_ctes("SELECT * FROM stint_poss", *FACT_CTES)
+POSSESSION_FACTS_SQL = with_ctes("SELECT * FROM possession_fact_rows", *FACT_CTES)
+LINEUP_FACTS_SQL = with_ctes("SELECT * FROM lineup_fact_rows", *FACT_CTES)
+TEAM_POSSESSIONS_SQL = with_ctes("SELECT * FROM team_poss", *FACT_CTES)
+PLAYER_ON_COURT_SQL = with_ctes("SELECT * FROM on_court", *FACT_CTES)
+PLAYER_ON_OFF_SQL = with_ctes("""
+SELECT match_id, team_id, player_id, off_offensive_possessions, off_defensive_possessions, off_team_points,
+       off_opp_points, onoff_offensive_rating, onoff_defensive_rating, onoff_net_rating
+FROM on_off""", *FACT_CTES)
+TEAM_GAME_FACTS_SQL = with_ctes("SELECT * FROM team_game_rows", *MART_CTES)
+PLAYER_GAME_FACTS_SQL = with_ctes(
+    "SELECT * EXCLUDE (off_offensive_possessions, off_defensive_possessions, off_team_points, off_opp_points) "
+    "FROM player_game_rows", *MART_CTES)

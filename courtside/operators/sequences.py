@@ -389,3 +389,75 @@ FROM (SELECT *, sum(CAST(new_block AS INTEGER)) OVER (PARTITION BY match_id, qua
                   WINDOW w AS (PARTITION BY match_id, quarter ORDER BY event_order))))
 WHERE is_sub
 GROUP BY match_id, quarter, blk""", *RESOLVED_EVENTS_CTES)
+
+# Substitution rows numbered by block (blk) within their quarter.
+SUB_ROWS_SQL = ("sub_rows", """
+    SELECT *, sum(CAST(new_block AS INTEGER)) OVER (PARTITION BY match_id, quarter ORDER BY event_order
+                                                    ROWS UNBOUNDED PRECEDING) AS blk
+    FROM (SELECT *, is_sub AND NOT (coalesce(prev_sub, false) AND prev_team IS NOT DISTINCT FROM team_id
+                                    AND prev_sr IS NOT DISTINCT FROM seconds_remaining) AS new_block
+          FROM (SELECT *, lag(is_sub) OVER w AS prev_sub, lag(team_id) OVER w AS prev_team,
+                       lag(seconds_remaining) OVER w AS prev_sr
+                FROM (SELECT *, play_type_id IN (112, 115) AS is_sub FROM resolved_events)
+                WINDOW w AS (PARTITION BY match_id, quarter ORDER BY event_order)))""")
+
+# Every stint-closing point of a team: its blocks (with who is in and out after them) and quarter ends.
+CLOSINGS_SQL = ("closings", """
+    SELECT *, row_number() OVER (PARTITION BY match_id, team_id ORDER BY quarter, kind, eo) - 1 AS j
+    FROM (
+        SELECT b.match_id, b.quarter, 0 AS kind, b.eo, b.team_id, b.end_time, b.h_end, b.a_end,
+               coalesce(o.ins, []) AS ins, coalesce(o.outs, []) AS outs
+        FROM (SELECT r.match_id, r.quarter, r.blk, min(r.event_order) AS eo,
+                     arg_min(r.team_id, r.event_order) AS team_id,
+                     arg_min(r.seconds_remaining, r.event_order) AS end_time,
+                     arg_min(r.score_home, r.event_order) AS h_end, arg_min(r.score_away, r.event_order) AS a_end
+              FROM sub_rows r JOIN processed_quarters q ON r.match_id = q.match_id AND r.quarter = q.quarter
+              WHERE r.is_sub GROUP BY r.match_id, r.quarter, r.blk) b
+        LEFT JOIN (SELECT match_id, quarter, blk,
+                          list(player_id) FILTER (WHERE last_pt = 112) AS ins,
+                          list(player_id) FILTER (WHERE last_pt = 115) AS outs
+                   FROM (SELECT match_id, quarter, blk, player_id,
+                                arg_max(play_type_id, event_order) AS last_pt
+                         FROM sub_rows WHERE is_sub AND player_id IS NOT NULL
+                         GROUP BY match_id, quarter, blk, player_id)
+                   GROUP BY match_id, quarter, blk) o
+          ON b.match_id = o.match_id AND b.quarter = o.quarter AND b.blk = o.blk
+        UNION ALL
+        SELECT e.match_id, e.quarter, 1, min(e.event_order), e.team_id, 0, q.last_h, q.last_a,
+               CAST([] AS BIGINT[]), CAST([] AS BIGINT[])
+        FROM resolved_events e JOIN processed_quarters q ON e.match_id = q.match_id AND e.quarter = q.quarter
+        WHERE e.team_id IS NOT NULL
+        GROUP BY e.match_id, e.quarter, e.team_id, q.last_h, q.last_a)""")
+
+# Lineup on court before each closing j of a team, folded closing by closing.
+LINEUPS_SQL = ("lineups", """
+    SELECT c.match_id, c.team_id, 0 AS j,
+           CASE WHEN c.quarter = 1 THEN coalesce(s.player_ids, CAST([] AS BIGINT[]))
+                ELSE CAST([] AS BIGINT[]) END AS lineup
+    FROM closings c
+    LEFT JOIN (SELECT match_id, team_id, list_distinct(list(player_id)) AS player_ids FROM resolved_events
+               WHERE quarter = 1 AND play_type_id = 599 AND team_id IS NOT NULL AND player_id IS NOT NULL
+               GROUP BY match_id, team_id) s ON c.match_id = s.match_id AND c.team_id = s.team_id
+    WHERE c.j = 0
+    UNION ALL
+    SELECT l.match_id, l.team_id, l.j + 1,
+           list_distinct(list_concat(list_filter(l.lineup, lambda x: NOT list_contains(c.outs, x)), c.ins))
+    FROM lineups l JOIN closings c ON l.match_id = c.match_id AND l.team_id = c.team_id AND c.j = l.j""")
+
+STINTS_SQL = ("stints", """
+    SELECT c.match_id, row_number() OVER (PARTITION BY c.match_id ORDER BY c.quarter, c.kind, c.eo) AS stint_id,
+           c.team_id, c.quarter,
+           CAST(CASE WHEN lag(c.kind) OVER w IS NULL THEN q.first_sr ELSE lag(c.end_time) OVER w END AS INTEGER)
+               AS start_time,
+           CAST(c.end_time AS INTEGER) AS end_time,
+           CASE WHEN lag(c.kind) OVER w IS NULL THEN q.first_h ELSE lag(c.h_end) OVER w END AS score_h_start,
+           c.h_end AS score_h_end,
+           CASE WHEN lag(c.kind) OVER w IS NULL THEN q.first_a ELSE lag(c.a_end) OVER w END AS score_a_start,
+           c.a_end AS score_a_end, list_sort(l.lineup) AS player_ids
+    FROM closings c
+    JOIN processed_quarters q ON c.match_id = q.match_id AND c.quarter = q.quarter
+    JOIN lineups l ON c.match_id = l.match_id AND c.team_id = l.team_id AND c.j = l.j
+    WINDOW w AS (PARTITION BY c.match_id, c.team_id, c.quarter ORDER BY c.kind, c.eo)""")
+STINT_CTES = (*SEQUENCE_CTES, POSSESSIONS_SQL, SUB_ROWS_SQL, CLOSINGS_SQL, LINEUPS_SQL, STINTS_SQL)
+
+BUILD_STINTS_SQL = with_ctes("SELECT * FROM stints", *STINT_CTES)

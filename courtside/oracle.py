@@ -57,4 +57,14 @@ ORACLE_SQL: dict[str, str] = {
     "build_possessions": sequences.BUILD_POSSESSIONS_SQL,
     "starting_lineups": sequences.STARTING_LINEUPS_SQL,
     "substitution_blocks": sequences.SUBSTITUTION_BLOCKS_SQL,
+    "build_stints": sequences.BUILD_STINTS_SQL,
+    "possession_lineups": facts.POSSESSION_LINEUPS_SQL,
+    "stint_possessions": facts.STINT_POSSESSIONS_SQL,
+    "possession_facts": facts.POSSESSION_FACTS_SQL,
+    "lineup_facts": facts.LINEUP_FACTS_SQL,
+    "team_possessions": facts.TEAM_POSSESSIONS_SQL,
+    "player_on_court": facts.PLAYER_ON_COURT_SQL,
+    "player_on_off": facts.PLAYER_ON_OFF_SQL,
+    "team_game_facts": facts.TEAM_GAME_FACTS_SQL,
+    "player_game_facts": facts.PLAYER_GAME_FACTS_SQL,
 }

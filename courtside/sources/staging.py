@@ -14,6 +14,8 @@ landing in one task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,7 +148,9 @@ def with_ctes(body: str, *ctes: tuple[str, str]) -> str:
         if name not in seen:
             seen.add(name)
             parts.append(f"{name} AS ({sql})")
-    return (f"WITH {', '.join(parts)} " if parts else "") + body
+    recursive = any(re.search(rf"\b{name}\b", sql) for name, sql in ctes)
+    head = "WITH RECURSIVE " if recursive else "WITH "
+    return (f"{head}{', '.join(parts)} " if parts else "") + body
 
 
 # Latest load of each fixture; exact copies once.

@@ -18,6 +18,7 @@ from courtside.functions.rates import (
     BOX_COUNTS, RATING_BLOCK, SHOOTING_BLOCK, SHOOTING_COUNTS, efficiency_ratings, per_100, rating_columns,
     ratio, shooting_rate_columns, shooting_rates,
 )
+from courtside.operators.facts import BOX_COUNTS_SQL, MART_CTES, ratings_sql, ratio_sql, shooting_sql
 from courtside.operators.shots import SHOT_FACT_CTES
 from courtside.sources.staging import with_ctes
 
@@ -355,3 +356,108 @@ SELECT edition_id, competition_id, competition_phase, player_id, team_id, is_clu
        count(*) FILTER (WHERE is_made) / count(*) AS pct
 FROM shot_fact_rows WHERE shot_value <> 1
 GROUP BY edition_id, competition_id, competition_phase, player_id, team_id, is_clutch""", *SHOT_FACT_CTES)
+
+_PLAYER_KEY_SQL = "edition_id, competition_id, competition_phase, player_id, team_id, player_game_role"
+_COUNT_SUMS_SQL = ", ".join(f"sum({c}) AS {c}" for c in
+                            ["seconds", "points", "plus_minus", *SHOOTING_COUNTS, *BOX_COUNTS])
+
+PLAYER_SUMS_SQL = ("player_sums", f"""
+    SELECT {_PLAYER_KEY_SQL}, count(*) AS games, count(*) FILTER (WHERE is_starter) AS games_started,
+           {_COUNT_SUMS_SQL}, count(*) FILTER (WHERE is_double_double) AS is_double_double,
+           count(*) FILTER (WHERE is_triple_double) AS is_triple_double,
+           sum(lineup_team_points) AS team_points, sum(lineup_opp_points) AS opp_points,
+           sum(offensive_possessions) AS offensive_possessions,
+           sum(defensive_possessions) AS defensive_possessions,
+           sum(off_offensive_possessions) AS off_o, sum(off_defensive_possessions) AS off_d,
+           sum(off_team_points) AS off_tp, sum(off_opp_points) AS off_op
+    FROM player_game_rows GROUP BY {_PLAYER_KEY_SQL}""")
+
+_ON_O = ratio_sql("100 * team_points", "offensive_possessions")
+_ON_D = ratio_sql("100 * opp_points", "defensive_possessions")
+
+PLAYER_TOTAL_ROWS_SQL = ("player_total_rows", f"""
+    SELECT {_PLAYER_KEY_SQL}, games, games_started, seconds, points, plus_minus, {shooting_sql()},
+           {BOX_COUNTS_SQL}, is_double_double, is_triple_double, team_points, opp_points,
+           offensive_possessions, defensive_possessions, offensive_possessions + defensive_possessions
+               AS possessions,
+           {ratings_sql("team_points", "opp_points", "offensive_possessions", "defensive_possessions")},
+           {_ON_O} - {ratio_sql("100 * (off_tp - team_points)", "off_o - offensive_possessions")}
+               AS onoff_offensive_rating,
+           {_ON_D} - {ratio_sql("100 * (off_op - opp_points)", "off_d - defensive_possessions")}
+               AS onoff_defensive_rating,
+           ({_ON_O} - {_ON_D})
+           - ({ratio_sql("100 * (off_tp - team_points)", "off_o - offensive_possessions")}
+              - {ratio_sql("100 * (off_op - opp_points)", "off_d - defensive_possessions")}) AS onoff_net_rating
+    FROM player_sums""")
+
+TEAM_TOTAL_ROWS_SQL = ("team_total_rows", f"""
+    SELECT edition_id, competition_id, competition_phase, team_id, games, seconds, points, opponent_points,
+           {shooting_sql()}, {BOX_COUNTS_SQL}, offensive_possessions, defensive_possessions, possessions,
+           {ratings_sql("points", "opponent_points", "offensive_possessions", "defensive_possessions")}
+    FROM (SELECT edition_id, competition_id, competition_phase, team_id, count(*) AS games,
+                 sum(seconds) AS seconds, sum(points) AS points, sum(opponent_points) AS opponent_points,
+                 {", ".join(f"sum({c}) AS {c}" for c in [*SHOOTING_COUNTS, *BOX_COUNTS])},
+                 sum(offensive_possessions) AS offensive_possessions,
+                 sum(defensive_possessions) AS defensive_possessions, sum(possessions) AS possessions
+          FROM team_game_rows GROUP BY edition_id, competition_id, competition_phase, team_id)""")
+
+# Sorted distinct lineup of each stint with 1-based positions, to build subsets by rising positions.
+_LINEUP_POSITIONS_SQL = ("lineup_positions", """
+    SELECT match_id, stint_id, team_id, ids, unnest(range(1, len(ids) + 1)) AS i
+    FROM (SELECT match_id, stint_id, team_id, list_sort(list_distinct(player_ids)) AS ids
+          FROM lineup_fact_rows)""")
+
+
+def _subsets_sql(k: int) -> str:
+    names = [f"p{d}" for d in range(k)]
+    joins = " ".join(
+        f"JOIN lineup_positions {b} ON {b}.match_id = {a}.match_id AND {b}.stint_id = {a}.stint_id "
+        f"AND {b}.i > {a}.i" for a, b in zip(names, names[1:]))
+    ids = ", ".join(f"p0.ids[{n}.i]" for n in names)
+    return (f"SELECT p0.match_id, p0.stint_id, p0.team_id, {k} AS player_count, [{ids}] AS player_ids "
+            f"FROM lineup_positions p0 {joins}")
+
+
+LINEUP_SUBSET_ROWS_SQL = ("lineup_subset_rows", "\nUNION ALL\n".join(
+    [_subsets_sql(k) for k in (2, 3, 4)]
+    + ["SELECT match_id, stint_id, team_id, 5, list_sort(list_distinct(player_ids)) FROM lineup_fact_rows"]))
+
+COMBINATIONS_SQL = ("combinations", f"""
+    SELECT edition_id, competition_id, competition_phase, club_id, team_id, player_count, player_ids, games,
+           stints, seconds, seconds / 60 AS minutes, team_points, opp_points, plus_minus,
+           offensive_possessions, defensive_possessions, offensive_possessions + defensive_possessions
+               AS possessions,
+           {ratings_sql("team_points", "opp_points", "offensive_possessions", "defensive_possessions")}
+    FROM (SELECT f.edition_id, f.competition_id, f.competition_phase, f.club_id, f.team_id,
+                 CAST(s.player_count AS INTEGER) AS player_count, s.player_ids,
+                 count(DISTINCT f.match_id) AS games, count(*) AS stints, sum(f.duration_seconds) AS seconds,
+                 sum(f.team_points) AS team_points, sum(f.opp_points) AS opp_points,
+                 sum(f.plus_minus) AS plus_minus, sum(f.offensive_possessions) AS offensive_possessions,
+                 sum(f.defensive_possessions) AS defensive_possessions
+          FROM lineup_subset_rows s
+          JOIN lineup_fact_rows f ON s.match_id = f.match_id AND s.stint_id = f.stint_id
+          GROUP BY ALL)""")
+AGGREGATE_CTES = (*MART_CTES, PLAYER_SUMS_SQL, PLAYER_TOTAL_ROWS_SQL, TEAM_TOTAL_ROWS_SQL,
+                  _LINEUP_POSITIONS_SQL, LINEUP_SUBSET_ROWS_SQL, COMBINATIONS_SQL)
+
+PLAYER_TOTALS_SQL = with_ctes("SELECT * FROM player_total_rows", *AGGREGATE_CTES)
+TEAM_TOTALS_SQL = with_ctes("SELECT * FROM team_total_rows", *AGGREGATE_CTES)
+SEASON_ON_OFF_CORRECTED_SQL = with_ctes(f"""
+SELECT {_PLAYER_KEY_SQL},
+       {_ON_O} - {ratio_sql("100 * off_tp", "off_o")} AS onoff_offensive_rating,
+       {_ON_D} - {ratio_sql("100 * off_op", "off_d")} AS onoff_defensive_rating,
+       ({_ON_O} - {ratio_sql("100 * off_tp", "off_o")}) - ({_ON_D} - {ratio_sql("100 * off_op", "off_d")})
+           AS onoff_net_rating
+FROM player_sums""", *AGGREGATE_CTES)
+LINEUP_SUBSETS_SQL = with_ctes("SELECT * FROM lineup_subset_rows", *AGGREGATE_CTES)
+LINEUP_COMBINATIONS_SQL = with_ctes("SELECT * FROM combinations", *AGGREGATE_CTES)
+
+# Default parameters: the ten best units, no possession floor.
+BEST_NET_RATING_LINEUPS_SQL = with_ctes("""
+SELECT edition_id, competition_id, competition_phase, rank, club_id, team_id, player_ids, games, possessions,
+       seconds, plus_minus, offensive_rating, defensive_rating, net_rating
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY edition_id, competition_id, competition_phase
+                                        ORDER BY net_rating DESC, possessions DESC, player_ids ASC) AS INTEGER)
+                    AS rank
+      FROM combinations WHERE player_count = 5 AND possessions >= 0 AND net_rating IS NOT NULL)
+WHERE rank <= 10""", *AGGREGATE_CTES)

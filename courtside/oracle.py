@@ -67,4 +67,16 @@ ORACLE_SQL: dict[str, str] = {
     "player_on_off": facts.PLAYER_ON_OFF_SQL,
     "team_game_facts": facts.TEAM_GAME_FACTS_SQL,
     "player_game_facts": facts.PLAYER_GAME_FACTS_SQL,
+    "player_totals": aggregates.PLAYER_TOTALS_SQL,
+    "team_totals": aggregates.TEAM_TOTALS_SQL,
+    "season_on_off_corrected": aggregates.SEASON_ON_OFF_CORRECTED_SQL,
+    "lineup_subsets": aggregates.LINEUP_SUBSETS_SQL,
+    "lineup_combinations": aggregates.LINEUP_COMBINATIONS_SQL,
+    "best_net_rating_lineups": aggregates.BEST_NET_RATING_LINEUPS_SQL,
+    "get_player_totals": serving.GET_PLAYER_TOTALS_SQL,
+    "get_player_games": serving.GET_PLAYER_GAMES_SQL,
+    "get_player_game_highs": serving.GET_PLAYER_GAME_HIGHS_SQL,
+    "get_player_lineups": serving.GET_PLAYER_LINEUPS_SQL,
+    "get_team_totals": serving.GET_TEAM_TOTALS_SQL,
+    "get_club_games": serving.GET_CLUB_GAMES_SQL,
 }

@@ -7,6 +7,7 @@ query with its statement.
 """
 
 from courtside.operators import aggregates, conform, dims, facts, quality, sequences, serving, shots
+from courtside.plans import incremental
 from courtside.sources import ingest, landing, staging
 
 ORACLE_SQL: dict[str, str] = {
@@ -79,4 +80,5 @@ ORACLE_SQL: dict[str, str] = {
     "get_player_lineups": serving.GET_PLAYER_LINEUPS_SQL,
     "get_team_totals": serving.GET_TEAM_TOTALS_SQL,
     "get_club_games": serving.GET_CLUB_GAMES_SQL,
+    "incremental_match_refresh": incremental.INCREMENTAL_MATCH_REFRESH_SQL,
 }

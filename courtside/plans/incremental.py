@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.operators.facts import FACT_CTES
 from courtside.plans.store import BatchStore
 from courtside.plans.warehouse import Warehouse
+from courtside.sources.staging import with_ctes
 
 # Per-match tables: (name, Warehouse attribute, feed whose rows bring a match in).
 PER_MATCH_TABLES = [
@@ -84,3 +86,13 @@ def loaded_rows(spark: SparkSession, store: BatchStore, schemas: dict[str, objec
                 .select(F.lit(name).alias("table_name"), "match_id", F.col("count").cast("long").alias("rows")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# Rows per table and match of a full build over each match's first delivery,
+# which is what the batched load must hold once every batch has run.
+INCREMENTAL_MATCH_REFRESH_SQL = with_ctes("\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, match_id, count(*) AS rows FROM {cte} GROUP BY match_id"
+    for name, cte in [("possessions", "possessions"), ("stints", "stints"), ("shot_facts", "shot_fact_rows"),
+                      ("possession_facts", "possession_fact_rows"), ("lineup_facts", "lineup_fact_rows")]),
+    *FACT_CTES)

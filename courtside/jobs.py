@@ -51,8 +51,14 @@ def finalized_matches(spark: SparkSession, root: str) -> DataFrame:
 def ingest_due_payloads(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).ingest_due_payloads
 
-def land_match_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).land_match_payloads
+def land_match_payloads(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Writes the kept load of every payload, partitioned by dataset and edition, under target
+    (by default a new run folder in the session's checkpoint folder), and reports per dataset and
+    match which load was kept and how many loads arrived."""
+    from courtside.sources.landing import write_kept_payloads
+    wh = _wh(spark, root)
+    write_kept_payloads(wh.feeds, target or _run_folder(spark, "landing"))
+    return wh.land_match_payloads
 
 def conform_matches(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).conform_matches

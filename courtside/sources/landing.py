@@ -50,15 +50,16 @@ def kept_payload_rows(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def write_kept_payloads(feeds: dict[str, DataFrame], target: str) -> list[str]:
     """Writes the kept loads under target/dataset=<name>/edition_id=<id>/.
 
-    Each dataset goes to its own folder through Spark's committer, which only
-    publishes files when the job succeeds.
+    Each dataset goes to its own new folder through Spark's committer, which
+    writes _SUCCESS only when the job has written every file; an existing
+    folder is never overwritten.
     """
     paths = []
     for dataset, rows in kept_payload_rows(feeds).items():
         path = f"{target.rstrip('/')}/dataset={dataset}"
         (rows.repartitionByRange("edition_id", "match_id")
          .sortWithinPartitions("edition_id", "match_id")
-         .write.mode("overwrite").partitionBy("edition_id").parquet(path))
+         .write.mode("errorifexists").partitionBy("edition_id").parquet(path))
         paths.append(path)
     return paths
 

@@ -461,3 +461,87 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY edition_id, competition_id,
                     AS rank
       FROM combinations WHERE player_count = 5 AND possessions >= 0 AND net_rating IS NOT NULL)
 WHERE rank <= 10""", *AGGREGATE_CTES)
+
+
+def _profile_sql(flags_cte: str, creation_excludes_free_throws: bool) -> str:
+    made_fg = "is_made AND zone_id <> 14" if creation_excludes_free_throws else "is_made"
+    counters = [
+        ("field_goals_attempted", "zone_id <> 14"), ("field_goals_made", "zone_id <> 14 AND is_made"),
+        ("free_throws_attempted", "zone_id = 14"), ("free_throws_made", "zone_id = 14 AND is_made"),
+        ("two_pointers_attempted", "shot_value = 2"), ("two_pointers_made", "shot_value = 2 AND is_made"),
+        ("three_pointers_attempted", "shot_value = 3"), ("three_pointers_made", "shot_value = 3 AND is_made"),
+        ("dunks_attempted", "is_dunk"), ("dunks_made", "is_dunk AND is_made"),
+    ]
+    for name, zones in ZONE_GROUPS:
+        z = ", ".join(str(i) for i in zones)
+        counters += [(f"{name}_attempted", f"zone_id IN ({z})"), (f"{name}_made", f"zone_id IN ({z}) AND is_made")]
+    counters += [
+        ("assisted_field_goals_made", f"{made_fg} AND is_assisted"),
+        ("unassisted_field_goals_made", f"{made_fg} AND NOT is_assisted"),
+        ("assisted_two_pointers_made", "shot_value = 2 AND is_made AND is_assisted"),
+        ("assisted_three_pointers_made", "shot_value = 3 AND is_made AND is_assisted"),
+        ("assisted_dunks", "is_dunk AND is_made AND is_assisted"),
+        ("unassisted_dunks", "is_dunk AND is_made AND NOT is_assisted"),
+        ("and_ones", f"{made_fg} AND is_and_one"),
+    ]
+    rates = [(f"{n}_pct", f"{n}_made", f"{n}_attempted")
+             for n in ("field_goals", "free_throws", "two_pointers", "three_pointers", "dunks")]
+    rates += [(f"{n}_pct", f"{n}_made", f"{n}_attempted") for n, _ in ZONE_GROUPS]
+    rates += [(f"{n}_frequency", f"{n}_attempted", "field_goals_attempted") for n, _ in ZONE_GROUPS]
+    rates += [
+        ("two_pointers_frequency", "two_pointers_attempted", "field_goals_attempted"),
+        ("three_pointers_frequency", "three_pointers_attempted", "field_goals_attempted"),
+        ("assisted_field_goals_pct", "assisted_field_goals_made", "field_goals_made"),
+        ("unassisted_field_goals_pct", "unassisted_field_goals_made", "field_goals_made"),
+        ("assisted_two_pointers_pct", "assisted_two_pointers_made", "two_pointers_made"),
+        ("assisted_three_pointers_pct", "assisted_three_pointers_made", "three_pointers_made"),
+        ("assisted_dunks_pct", "assisted_dunks", "dunks_made"),
+        ("unassisted_dunks_pct", "unassisted_dunks", "dunks_made"),
+    ]
+    key = "edition_id, competition_id, competition_phase, player_id, team_id, club_id"
+    return f"""
+    SELECT *, {", ".join(f"{ratio_sql(n, d)} AS {name}" for name, n, d in rates)}
+    FROM (SELECT {key}, {", ".join(f"count(*) FILTER (WHERE {c}) AS {name}" for name, c in counters)}
+          FROM (SELECT f.*, coalesce(x.is_dunk, false) AS is_dunk, coalesce(x.is_assisted, false) AS is_assisted,
+                       coalesce(x.is_and_one, false) AS is_and_one
+                FROM shot_fact_rows f
+                LEFT JOIN {flags_cte} x ON f.match_id = x.match_id AND f.shot_id = x.shot_id)
+          GROUP BY {key})"""
+
+
+# Look-ahead of every event: the next three play types of its match.
+_LOOKAHEAD_SQL = ("lookahead", """
+    SELECT *, play_type_id IN (100, 533) AS ev_dunk, coalesce(n1 IN (107, 108), false) AS ev_assisted,
+           coalesce(n1 BETWEEN 160 AND 163 OR n2 BETWEEN 160 AND 163 OR n3 BETWEEN 160 AND 163, false)
+               AS ev_and_one
+    FROM (SELECT *, lead(play_type_id, 1) OVER w AS n1, lead(play_type_id, 2) OVER w AS n2,
+                 lead(play_type_id, 3) OVER w AS n3
+          FROM resolved_events WINDOW w AS (PARTITION BY match_id ORDER BY event_order))""")
+
+# The profile's established match: same match, quarter, player, team and clock, any event type.
+_CLOCK_FLAGS_SQL = ("clock_flags", """
+    SELECT s.match_id, s.shot_id, e.ev_dunk AS is_dunk, e.ev_assisted AS is_assisted, e.ev_and_one AS is_and_one
+    FROM classified_shots s JOIN lookahead e
+      ON s.match_id = e.match_id AND s.quarter = e.quarter AND s.player_id = e.player_id
+     AND s.team_id = e.team_id AND s.seconds_remaining = e.seconds_remaining""")
+
+# The corrected match: also the play type, pairing shots and shot events by rank within that group.
+_ORDINAL_FLAGS_SQL = ("ordinal_flags", """
+    SELECT s.match_id, s.shot_id, e.ev_dunk AS is_dunk, e.ev_assisted AS is_assisted, e.ev_and_one AS is_and_one
+    FROM (SELECT *, row_number() OVER (PARTITION BY match_id, quarter, player_id, team_id, seconds_remaining,
+                                                    play_type_id ORDER BY length(shot_id), shot_id) AS k
+          FROM classified_shots) s
+    JOIN (SELECT *, row_number() OVER (PARTITION BY match_id, quarter, player_id, team_id, seconds_remaining,
+                                                    play_type_id ORDER BY event_order) AS k
+          FROM lookahead WHERE play_type_id IN (92, 93, 94, 96, 97, 98, 100, 533)) e
+      ON s.match_id = e.match_id AND s.quarter = e.quarter AND s.player_id = e.player_id
+     AND s.team_id = e.team_id AND s.seconds_remaining = e.seconds_remaining
+     AND s.play_type_id = e.play_type_id AND s.k = e.k""")
+_PROFILE_CTES = (*AGGREGATE_CTES, _LOOKAHEAD_SQL, _CLOCK_FLAGS_SQL, _ORDINAL_FLAGS_SQL)
+
+PROFILE_ROWS_SQL = ("profile_rows", _profile_sql("clock_flags", creation_excludes_free_throws=False))
+PROFILE_CTES = (*_PROFILE_CTES, PROFILE_ROWS_SQL)
+
+PLAYER_SHOOTING_PROFILE_SQL = with_ctes("SELECT * FROM profile_rows", *PROFILE_CTES)
+PLAYER_SHOOTING_CORRECTED_SQL = with_ctes(
+    _profile_sql("ordinal_flags", creation_excludes_free_throws=True), *_PROFILE_CTES)

@@ -81,4 +81,7 @@ ORACLE_SQL: dict[str, str] = {
     "get_team_totals": serving.GET_TEAM_TOTALS_SQL,
     "get_club_games": serving.GET_CLUB_GAMES_SQL,
     "incremental_match_refresh": incremental.INCREMENTAL_MATCH_REFRESH_SQL,
+    "player_shooting_profile": aggregates.PLAYER_SHOOTING_PROFILE_SQL,
+    "player_shooting_corrected": aggregates.PLAYER_SHOOTING_CORRECTED_SQL,
+    "get_player_shooting": serving.GET_PLAYER_SHOOTING_SQL,
 }

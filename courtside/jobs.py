@@ -1,5 +1,6 @@
 """One function per query: each takes a Spark session and the folder holding
-the raw feed tables, and returns the query's DataFrame (nothing is collected).
+the raw feed tables (or an open Warehouse over them), and returns the query's
+DataFrame (nothing is collected).
 
 These are the entry points a scheduler or notebook calls; the operators
 they compose live in courtside.operators and courtside.sources.
@@ -14,8 +15,10 @@ from courtside.operators import serving
 from courtside.plans.warehouse import Warehouse
 
 
-def _wh(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse.open(spark, root)
+def _wh(spark: SparkSession, root: str | Warehouse) -> Warehouse:
+    """The warehouse over the feeds under root; an open Warehouse is used as it is, so several
+    queries can share its checkpointed inputs."""
+    return root if isinstance(root, Warehouse) else Warehouse.open(spark, root)
 
 
 def stage_competition(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,8 @@ def sf_dir(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", 4, app="courtside-tests",
-                      extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="courtside-tests-")})
+                      extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="courtside-tests-"),
+                             "spark.driver.memory": "6g"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

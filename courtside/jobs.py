@@ -192,6 +192,9 @@ def season_on_off_corrected(spark: SparkSession, root: str) -> DataFrame:
 def player_zones_vs_league(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).player_zones_vs_league
 
+def team_zones_vs_league(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).team_zones_vs_league
+
 def key_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).key_quality_report
 

@@ -143,6 +143,26 @@ def player_zones_vs_league(player_zones: DataFrame, league: DataFrame) -> DataFr
         (F.col("field_goals_pct") - F.col("league_field_goals_pct")).alias("pct_diff"))
 
 
+TEAM_SHOT_KEY = [*ECP, "team_id", "club_id"]
+
+
+def team_zones_vs_league(shot_f: DataFrame, league: DataFrame) -> DataFrame:
+    """A team's season attempts, accuracy and share of attempts per court zone 1-13, next to the
+    league's accuracy in that edition and zone (as a team shot chart shows it)."""
+    z = shot_f.where(F.col("zone_id").isNotNull() & (F.col("zone_id") != 14))
+    a = z.groupBy(*TEAM_SHOT_KEY, "zone_id", *ZONE_LABELS).agg(
+        F.count(F.lit(1)).cast("long").alias("field_goals_attempted"),
+        F.count(F.when(F.col("is_made"), 1)).cast("long").alias("field_goals_made"))
+    w = Window.partitionBy(*TEAM_SHOT_KEY)
+    lg = league.select("edition_id", "zone_id", F.col("field_goals_pct").alias("league_field_goals_pct"))
+    pct = ratio("field_goals_made", "field_goals_attempted")
+    return a.join(lg, ["edition_id", "zone_id"], "left").select(
+        *TEAM_SHOT_KEY, "zone_id", *ZONE_LABELS, "field_goals_attempted", "field_goals_made",
+        pct.alias("field_goals_pct"),
+        ratio(F.col("field_goals_attempted"), F.sum("field_goals_attempted").over(w)).alias("field_goal_frequency"),
+        "league_field_goals_pct", (pct - F.col("league_field_goals_pct")).alias("pct_diff"))
+
+
 def clutch_shot_summary(shot_f: DataFrame) -> DataFrame:
     """Clutch and non-clutch field-goal shooting per player and season."""
     s = shot_f.where(F.col("shot_value") != 1)
@@ -545,3 +565,16 @@ PROFILE_CTES = (*_PROFILE_CTES, PROFILE_ROWS_SQL)
 PLAYER_SHOOTING_PROFILE_SQL = with_ctes("SELECT * FROM profile_rows", *PROFILE_CTES)
 PLAYER_SHOOTING_CORRECTED_SQL = with_ctes(
     _profile_sql("ordinal_flags", creation_excludes_free_throws=True), *_PROFILE_CTES)
+
+TEAM_ZONES_VS_LEAGUE_SQL = with_ctes("""
+SELECT t.edition_id, t.competition_id, t.competition_phase, t.team_id, t.club_id, t.zone_id, t.shot_zone_basic,
+       t.shot_zone_area, t.shot_zone_range, t.attempts AS field_goals_attempted, t.makes AS field_goals_made,
+       t.makes / t.attempts AS field_goals_pct,
+       t.attempts / sum(t.attempts) OVER (PARTITION BY t.edition_id, t.competition_id, t.competition_phase,
+                                                       t.team_id, t.club_id) AS field_goal_frequency,
+       l.field_goals_pct AS league_field_goals_pct, t.makes / t.attempts - l.field_goals_pct AS pct_diff
+FROM (SELECT edition_id, competition_id, competition_phase, team_id, club_id, zone_id, shot_zone_basic,
+             shot_zone_area, shot_zone_range, count(*) AS attempts, count(*) FILTER (WHERE is_made) AS makes
+      FROM shot_fact_rows WHERE zone_id <> 14 GROUP BY ALL) t
+LEFT JOIN league_zones l ON t.edition_id = l.edition_id AND t.zone_id = l.zone_id""",
+    *SHOT_FACT_CTES, LEAGUE_ZONES_SQL)

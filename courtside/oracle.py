@@ -84,4 +84,5 @@ ORACLE_SQL: dict[str, str] = {
     "player_shooting_profile": aggregates.PLAYER_SHOOTING_PROFILE_SQL,
     "player_shooting_corrected": aggregates.PLAYER_SHOOTING_CORRECTED_SQL,
     "get_player_shooting": serving.GET_PLAYER_SHOOTING_SQL,
+    "team_zones_vs_league": aggregates.TEAM_ZONES_VS_LEAGUE_SQL,
 }

@@ -309,6 +309,10 @@ class Warehouse:
     def player_zones_vs_league(self) -> DataFrame:
         return aggregates.player_zones_vs_league(self.player_shooting_zones, self.league_zone_averages)
 
+    @cached_property
+    def team_zones_vs_league(self) -> DataFrame:
+        return aggregates.team_zones_vs_league(self.shot_facts, self.league_zone_averages)
+
     @cached_property
     def clutch_shot_summary(self) -> DataFrame:
         return aggregates.clutch_shot_summary(self.shot_facts)

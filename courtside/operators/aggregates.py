@@ -21,6 +21,7 @@ from courtside.functions.rates import (
 from courtside.operators.facts import BOX_COUNTS_SQL, MART_CTES, ratings_sql, ratio_sql, shooting_sql
 from courtside.operators.shots import SHOT_FACT_CTES
 from courtside.sources.staging import with_ctes
+from courtside.sources.tables import bounded_lookup
 
 ECP = ["edition_id", "competition_id", "competition_phase"]
 
@@ -110,7 +111,7 @@ ZONE_LABELS = ["shot_zone_basic", "shot_zone_area", "shot_zone_range"]
 
 def league_zone_averages(shot_f: DataFrame, court_zones: DataFrame) -> DataFrame:
     """League shooting per edition and zone, competitions and phases pooled."""
-    labels = F.broadcast(court_zones.select("zone_id", *ZONE_LABELS))
+    labels = bounded_lookup(court_zones, "court_zones").select("zone_id", *ZONE_LABELS)
     a = shot_f.groupBy("edition_id", "zone_id").agg(
         F.count(F.lit(1)).cast("long").alias("field_goals_attempted"),
         F.count(F.when(F.col("is_made"), 1)).cast("long").alias("field_goals_made"))

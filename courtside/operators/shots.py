@@ -17,7 +17,7 @@ from courtside.functions.clock import seconds_remaining
 from courtside.functions.geometry import angle, court_x, court_y, distance
 from courtside.operators.conform import CONTEXT_CTES, RESOLVED_EVENTS_CTES, side_value
 from courtside.sources.staging import FIRST_SHOTS_SQL, SHOT_CODE_SQL, with_ctes
-from courtside.sources.tables import LOOKUPS
+from courtside.sources.tables import LOOKUPS, bounded_lookup
 
 FREE_THROW_ZONE = 14
 FAR_COURT_ZONE = 13
@@ -116,8 +116,8 @@ def shot_facts(shots_staged: DataFrame, context: DataFrame, court_zones: DataFra
                bands=None) -> DataFrame:
     """Every staged shot with geometry, zone labels, shooter-side score and the clutch flag."""
     bands = zone_bands(court_zones) if bands is None else bands
-    labels = F.broadcast(court_zones.select(
-        "zone_id", "shot_zone_basic", "shot_zone_area", "shot_zone_range"))
+    labels = bounded_lookup(court_zones, "court_zones").select(
+        "zone_id", "shot_zone_basic", "shot_zone_area", "shot_zone_range")
     s = _classified(with_zone(with_geometry(shots_staged), bands), context)
     home = F.col("team_id") == F.col("home_team_id")
     s = (

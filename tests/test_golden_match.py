@@ -97,7 +97,7 @@ def test_corrected_profile_pairs_events_once(wh):
     assert (p12.two_pointers_attempted, p12.free_throws_attempted, p12.and_ones) == (1, 1, 1)
 
 
-def test_creation_flags_contract_join(wh):
+def test_creation_flags_match_each_same_clock_event(wh):
     f = wh.shot_creation_flags.where(F.col("shot_id") == "19").collect()
     assert [(r.event_order, r.is_and_one, r.is_assisted) for r in f] == [(19, True, False)]
     assert wh.shot_creation_flags.where(F.col("shot_id").isin("22", "23")).count() == 4

@@ -7,4 +7,4 @@ aggregates and serving queries are built on top.  Every step is a
 DataFrame function, so Catalyst plans the whole chain.
 """
 
-__all__ = ["jobs", "warehouse"]
+__all__ = ["jobs"]

@@ -65,11 +65,21 @@ def quarter_frame(events: DataFrame) -> DataFrame:
         "_next_pt": F.lead("play_type_id").over(_w_ordered()),
         "_next_team": F.lead("team_id").over(_w_ordered()),
     })
-    return ev.withColumns({
+    ev = ev.withColumns({
         "_processed": F.size("_teams") == 2,
         "_lo": F.try_element_at("_teams", F.lit(1)),
         "_hi": F.try_element_at("_teams", F.lit(-1)),
     })
+    # Substitution blocks and the next three events of the match are marked here too: the events
+    # are already partitioned by match, so these windows need no shuffle of their own, and every
+    # consumer of the shared frame reads the marks instead of re-shuffling all events.
+    w_match = Window.partitionBy("match_id").orderBy("event_order")
+    return with_blocks(ev).withColumns(
+        {f"_match_next{i}": F.lead("play_type_id", i).over(w_match) for i in MATCH_LOOKAHEAD})
+
+
+# How many following events of the match the shot creation flags look at.
+MATCH_LOOKAHEAD = (1, 2, 3)
 
 
 def _ends_possession() -> Column:
@@ -162,8 +172,11 @@ def with_blocks(frame: DataFrame) -> DataFrame:
     """Marks substitution rows with the event_order of their block's first row.
 
     A block is a maximal run of adjacent substitution rows with one team and
-    one clock value; any other row between them starts a new block.
+    one clock value; any other row between them starts a new block.  A frame
+    that already carries the marks is returned as it is.
     """
+    if "_block" in frame.columns:
+        return frame
     pt = _pt()
     is_sub = pt.isin(codes.SUB_IN, codes.SUB_OUT)
     prev_sub = F.lag(is_sub).over(_w_ordered())

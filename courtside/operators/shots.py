@@ -135,9 +135,16 @@ CLOCK_MATCH_KEY = ["match_id", "quarter", "player_id", "team_id", "seconds_remai
 
 
 def event_lookahead(events: DataFrame, shot_events_only: bool = True) -> DataFrame:
-    """Events with the play types of the next three events of the match."""
-    w = Window.partitionBy("match_id").orderBy("event_order")
-    nxt = [F.lead("play_type_id", i).over(w) for i in (1, 2, 3)]
+    """Events with the play types of the next three events of the match.
+
+    The shared event frame carries them already (see sequences.quarter_frame);
+    other event frames get them from a window over the match.
+    """
+    if all(f"_match_next{i}" in events.columns for i in (1, 2, 3)):
+        nxt = [F.col(f"_match_next{i}") for i in (1, 2, 3)]
+    else:
+        w = Window.partitionBy("match_id").orderBy("event_order")
+        nxt = [F.lead("play_type_id", i).over(w) for i in (1, 2, 3)]
     e = events.select(*SHOT_MATCH_KEY, "event_order", *[n.alias(f"_next{i}") for i, n in enumerate(nxt, 1)])
     return e.where(F.col("play_type_id").isin(*codes.SHOT_EVENTS)) if shot_events_only else e
 

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from courtside.llm import language_id, packing, quality_rules, sharding
+from courtside.llm import language_id, ngram_join, packing, quality_rules, sharding
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
@@ -61,3 +61,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(~F.col("held_out")))
     found = language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model)
     return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"))
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by at least 85 % common four-word shingles, grouped by reachability."""
+    return ngram_join.near_duplicates(_table(spark, root, "documents"), shingle=4, percent=85)

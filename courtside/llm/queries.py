@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from courtside.llm import language_id, ngram_join, packing, quality_rules, sharding
+from courtside.llm import (
+    decontamination, language_id, ngram_join, packing, quality_rules, sharding, suffix_dedup)
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
@@ -66,3 +67,21 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Documents linked by at least 85 % common four-word shingles, grouped by reachability."""
     return ngram_join.near_duplicates(_table(spark, root, "documents"), shingle=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and how many words that covers."""
+    found = decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    items = F.array_distinct(F.flatten(F.col("matches.items")))
+    n_hit = decontamination.covered_words(F.col("matches"))
+    names = F.array_sort(F.transform(items, lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", names).cast("binary"), 256).alias("items_sha256"),
+                        (F.size("matches") > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes that an earlier document holds."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    cut = suffix_dedup.cut_spans(docs, suffix_dedup.repeated_spans(docs))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

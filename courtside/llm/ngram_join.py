@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from courtside.llm.arrow_text import plain_text, slices, words
 from courtside.llm.components import components
+from courtside.llm.hashing import mixed
 from courtside.llm.storage import stored
 
 SLICE_BYTES = 4 << 20
@@ -33,16 +34,11 @@ SLICE_BYTES = 4 << 20
 BAND = 1.5
 #: Up to so many differences, a group may hold one; beyond, the untouched groups are enough.
 FEW = 32
+#: Once the groups hold at most so many pairs per class, these are compared one by one.
+PAIRS_PER_CLASS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spreads 64-bit numbers evenly."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Per text, the sorted 64-bit hashes of its distinct shingles of size words.
 
@@ -136,7 +132,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     groups = stored(shared)
     sets = stored(texts.join(groups.select(F.col("node").alias("key")).distinct(), "key", "left_semi").select(
         F.col("key").alias("node"), shingles("text").alias("set")))
-    links = _links(groups, sets, percent)
+    links = _links(groups, sets, percent, PAIRS_PER_CLASS * classes.count())
     joined = components(links).withColumnRenamed("component", "smallest")
     by_class = classes.select("digest", "node").join(joined, "node", "left").select(
         "digest", F.coalesce("smallest", "node").alias("component"))
@@ -155,7 +151,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.uint64).view(np.int64)))
 
 
-def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(groups: DataFrame, sets: DataFrame, percent: int, few: int) -> DataFrame:
     """Links (a, b) that connect all similar nodes meeting in a group (columns group, node, size)."""
     kind = groups.schema["node"].dataType.simpleString()
 
@@ -175,15 +171,23 @@ def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(similar, pa.bool_()), _lists(differences)], ["similar", "difference"])
 
     links = groups.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        return pairs.join(sets, "node").join(
+            sets.select(F.col("node").alias("centre"), F.col("set").alias("centre_set")), "centre").select(
+            "centre", "node", F.size("set").alias("n"), compare("set", "centre_set").alias("result")).select(
+            "centre", "node", "n", "result.*")
+
     while True:
+        left = groups.agg(F.sum(F.col("size") - 1)).first()[0] or 0
+        if left <= 2 * few:
+            other = groups.select("group", F.col("node").alias("centre"))
+            pairs = groups.join(other, "group").where("centre < node").select("centre", "node").distinct()
+            return stored(links.union(sets_of(pairs).where("similar").select("centre", "node")).toDF("a", "b"))
         degree = groups.groupBy("node").agg(F.sum("size").alias("degree"))
         centred = groups.join(degree, "node").groupBy("group").agg(
             F.max(F.struct("degree", "node"))["node"].alias("centre"))
         pairs = groups.join(centred, "group").where("node != centre").select("centre", "node").distinct()
-        compared = stored(pairs.join(sets, "node").join(
-            sets.select(F.col("node").alias("centre"), F.col("set").alias("centre_set")), "centre").select(
-            "centre", "node", F.size("set").alias("n"), compare("set", "centre_set").alias("result")).select(
-            "centre", "node", "n", "result.*"))
+        compared = stored(sets_of(pairs))
         links = links.union(compared.where("similar").select("centre", "node"))
         # Similar nodes with a difference from the centre in common share one of their rarest.
         open_ = compared.groupBy("centre").agg(F.min("similar").alias("all"), F.count("*").alias("nodes")).where(
@@ -198,8 +202,6 @@ def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         rare = rare.withColumn("size", F.count("*").over(here)).withColumn("all", F.min("similar").over(here))
         groups = stored(rare.where("size > 1 and not all").select(
             "node", F.xxhash64("centre", "element").alias("group"), "size"))
-        if groups.isEmpty():
-            return links.toDF("a", "b")
 
 
 def _arrays(column: pa.Array) -> list[np.ndarray]:

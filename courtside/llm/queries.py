@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtside.llm import (
-    decontamination, language_id, ngram_join, packing, quality_rules, sharding, suffix_dedup)
+    decontamination, language_id, language_model, ngram_join, packing, quality_rules, sharding, suffix_dedup)
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
@@ -83,5 +83,15 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of 50 bytes that an earlier document holds."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    cut = suffix_dedup.cut_spans(docs, suffix_dedup.repeated_spans(docs))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    cut = suffix_dedup.cut_repeats(docs)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of all documents under models learned from four fifths of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", (_fold("doc_id", 5) != 1).alias("training"))
+    scored = language_model.score_texts(docs, "training")
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")

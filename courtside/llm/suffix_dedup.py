@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from courtside.llm.arrow_text import plain_text, slices, text_bytes
-from courtside.llm.storage import stored
+from courtside.llm.hashing import mixed
 
 ANCHOR = 20
 SLICE_BYTES = 1 << 20
@@ -175,28 +175,35 @@ def earliest_holders(fragments: list[bytes], keys: np.ndarray, length: int) -> t
     return holders, offsets
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
-    """The bytes of each document that a document with a smaller key holds as well.
+def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50,
+                whole_characters: bool = False) -> DataFrame:
+    """All documents with the bytes cut that a document with a smaller key holds as well.
 
-    Columns: the key and spans, an array of (start, end) byte offsets in the UTF-8
-    text, sorted, not touching each other.  A byte is in a span if some string of
-    length bytes around it also starts in a document with a smaller key.  Documents
-    without such bytes have no row; texts are judged as they came, not after removal.
-    Keys must be whole numbers and not NULL; rows with one key count as one document.
-    length must be at least 8.
+    A byte goes if some string of length bytes around it also starts in a document
+    with a smaller key; texts are judged as they came, not as they are after cutting.
+    Adds kept (the remaining UTF-8 bytes) and spans, an array of (start, end) byte
+    offsets that were cut, sorted and not touching each other; the text column itself
+    is left out.  whole_characters also drops what is left of a character cut in half.
+    NULL texts count as empty.  Keys must be whole numbers and not NULL; rows with one
+    key count as one document.  length must be at least 8.  Other columns stay; those
+    named kept or spans are replaced.
     """
-    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).where(
-        F.octet_length("text") >= length)
-    total = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    parts = math.ceil(total / PART_BYTES) or 1
-    texts = rows.select(F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias("part"), "key", "text")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "kept", "spans")]
+    size = docs.agg(F.sum(F.octet_length(text).cast("bigint"))).first()[0] or 0
+    parts = math.ceil(size / PART_BYTES) or 1
+    # Hashes keep as many bits as make chance matches rare in a corpus of this size.
+    shift = np.uint64(max(0, 64 - 12 - size.bit_length()))
+    part_of = lambda column: F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+    texts = docs.select(part_of(F.col(key).cast("bigint")).alias("part"), F.col(key).cast("bigint").alias("key"),
+                        F.col(text).alias("text"), F.struct(*others).alias("row"))
 
     def runs(table: pa.Table):
         """Slice by slice: the bytes, document keys, offsets and anchor runs of a part."""
         column, keys = plain_text(table["text"]), table["key"].to_numpy()
         for a, b in slices(column, SLICE_BYTES):
             data, offsets = text_bytes(column[a:b])
-            yield data, keys[a:b], offsets, anchor_runs(data, offsets, length)
+            anchor, *rest = anchor_runs(data, offsets, length)
+            yield data, keys[a:b], offsets, (anchor >> shift, *rest)
 
     def anchors(table: pa.Table) -> pa.Table:
         found = [(r[0], keys[r[1]]) for _, keys, _, r in runs(table)]
@@ -208,106 +215,86 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         part = np.full(len(first), table["part"][0].as_py(), np.int32)
         return pa.table({"anchor": anchor[first].view(np.int64), "part": part, "several": several})
 
-    seen = texts.groupBy("part").applyInArrow(anchors, "anchor bigint, part int, several boolean")
-    by_anchor = Window.partitionBy("anchor")
-    shared = seen.select("anchor", "part", (
-        F.max("several").over(by_anchor) | (F.min("part").over(by_anchor) != F.max("part").over(by_anchor))).alias("shared"))
-    shared = stored(shared.where("shared").select("part", "anchor"))
-
     def fragments(table: pa.Table, wanted: pa.Table) -> pa.Table:
         known = np.sort(wanted["anchor"].to_numpy().view(np.uint64))
         held: dict[tuple[int, bytes], list] = {}
         for data, keys, offsets, (anchor, row, first, last) in runs(table) if len(known) else ():
             raw = data.tobytes()
             keep = known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor
+            bucket = mixed(anchor) % np.uint64(2 * parts)
             for h, k, at, a, b in zip(*(x[keep].tolist() for x in (
-                    anchor.view(np.int64), keys[row], first - offsets[row], first, last))):
+                    bucket, keys[row], first - offsets[row], first, last))):
                 held.setdefault((h, raw[a:b + length]), []).append((k, at))
-        places = [np.array(p, np.int64) for p in held.values()]
+        places = [np.array(p, np.int64).tobytes() for p in held.values()]
         return pa.table({
-            "anchor": pa.array([k[0] for k in held], pa.int64()), "fragment": pa.array([k[1] for k in held], pa.binary()),
-            "places": pa.array([p.tobytes() for p in places], pa.binary())})
+            "bucket": pa.array([k[0] for k in held], pa.int32()), "fragment": pa.array([k[1] for k in held], pa.binary()),
+            "places": pa.array(places, pa.binary())})
 
-    def spans(table: pa.Table) -> pa.Table:
+    def found_again(table: pa.Table) -> pa.Table:
         coded = table["fragment"].combine_chunks().dictionary_encode()
         codes = coded.indices.to_numpy()
         places = [np.frombuffer(p, np.int64).reshape(-1, 2) for p in table["places"].to_pylist()]
         first_keys = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
         np.minimum.at(first_keys, codes, np.array([p[:, 0].min() for p in places]))
         holders, offsets = earliest_holders(coded.dictionary.to_pylist(), first_keys, length)
-        cuts = np.flatnonzero(np.append(True, holders[1:] != holders[:-1]))
-        cuts = np.unique(np.concatenate((cuts, offsets[:-1])))
+        new = np.append(True, holders[1:] != holders[:-1])
+        new[offsets[:-1]] = True
+        cuts = np.flatnonzero(new)  # stretches of windows of one fragment with one earliest holder
         ends = np.append(cuts[1:], len(holders))
-        of = np.searchsorted(offsets, cuts, side="right") - 1  # fragment of each stretch with one holder
+        of = np.searchsorted(offsets, cuts, side="right") - 1
         stretches = np.searchsorted(of, np.arange(len(offsets)))
-        found = []
-        for code, place in zip(codes.tolist(), places):
-            for s in range(stretches[code], stretches[code + 1]):
-                later = place[place[:, 0] > holders[cuts[s]]]
-                if len(later):
-                    begin = later[:, 1] + cuts[s] - offsets[code]
-                    found.append(np.stack((later[:, 0], begin, begin + ends[s] - cuts[s] + length - 1)))
-        key, start, end = np.concatenate(found, 1) if found else np.zeros((3, 0), np.int64)
-        order = np.lexsort((start, key))
-        return pa.table({"key": key[order], "start": start[order], "end": end[order]})
-
-    pieces = texts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
-        fragments, "anchor bigint, fragment binary, places binary")
-    buckets = pieces.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(2 * parts)).cast("int"))
-    found = buckets.groupBy("bucket").applyInArrow(_without("bucket", spans), "key bigint, start bigint, end bigint")
-    # Spans that overlap or touch become one.
-    before = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    new = F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int")
-    numbered = found.withColumn("new", new).withColumn("run", F.sum("new").over(
-        Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)))
-    merged = numbered.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.groupBy(F.col("key").alias(key)).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
-
-
-def _without(name: str, function):
-    return lambda table: function(table.drop_columns([name]))
-
-
-def cut_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Adds kept (the text's bytes outside its spans), n_bytes, n_removed and n_spans to each document.
-
-    A NULL text counts as empty.  Columns of these names are replaced.
-    """
-    @F.arrow_udf("binary")
-    def cut(column: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array(_cut(column, removed), pa.binary())
-
-    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")
-    removed = F.aggregate("_spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
-    return _with_spans(docs, spans, key).withColumns({
-        "kept": cut(F.col(text), F.col("_spans")), "n_bytes": size, "n_removed": F.coalesce(removed, F.lit(0)),
-        "n_spans": F.coalesce(F.size("_spans"), F.lit(0)).cast("bigint")}).drop("_spans")
-
-
-def remove_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with their spans cut out of the text; a character cut in half goes whole.
-
-    All rows and other columns stay.  A NULL text stays NULL.
-    """
-    @F.arrow_udf("string")
-    def rest(column: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array([x.decode("utf-8", "ignore") for x in _cut(column, removed)], pa.string())
-
-    shorter = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(rest(F.col(text), F.col("_spans")))
-    return _with_spans(docs, spans, key).withColumn(text, shorter).drop("_spans")
-
-
-def _with_spans(docs: DataFrame, spans: DataFrame, key: str) -> DataFrame:
-    found = spans.select(F.col(key).alias("_span_key"), F.col("spans").alias("_spans"))
-    return docs.join(found, F.col(key) == F.col("_span_key"), "left").drop("_span_key")
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> list[bytes]:
-    kept = []
-    for value, gone in zip(plain_text(texts).to_pylist(), spans.to_pylist()):
-        raw, at, left = value.encode(), 0, []
-        for span in gone or ():
-            left.append(raw[at:span["start"]])
-            at = span["end"]
-        kept.append(b"".join([*left, raw[at:]]))
-    return kept
+        # One row for each place of a fragment and each stretch in it.
+        sizes = np.array([len(p) for p in places])
+        place, code = np.concatenate(places), np.repeat(codes, sizes)
+        count = stretches[code + 1] - stretches[code]
+        place, code = np.repeat(place, count, 0), np.repeat(code, count)
+        stretch = stretches[code] + np.arange(len(code)) - np.repeat(np.cumsum(count) - count, count)
+        later = place[:, 0] > holders[cuts[stretch]]
+        place, code, stretch = place[later], code[later], stretch[later]
+        start = place[:, 1] + cuts[stretch] - offsets[code]
+        key_, start, end = _merged(place[:, 0], start, start + ends[stretch] - cuts[stretch] + length - 1)
+        return pa.table({"key": key_, "start": start, "end": end})
+
+    def cut(table: pa.Table, spans: pa.Table) -> pa.Table:
+        key_, start, end = _merged(*(spans[c].to_numpy() for c in ("key", "start", "end")))
+        keys = table["key"].to_numpy()
+        low, high = np.searchsorted(key_, keys), np.searchsorted(key_, keys, side="right")
+        kept, gone = [], []
+        for value, a, b in zip(table["text"].to_pylist(), low.tolist(), high.tolist()):
+            raw, at, left = (value or "").encode(), 0, []
+            pairs = list(zip(start[a:b].tolist(), end[a:b].tolist()))
+            for s, e in pairs:
+                left.append(raw[at:s])
+                at = e
+            rest = b"".join([*left, raw[at:]])
+            kept.append(rest.decode("utf-8", "ignore").encode() if whole_characters and pairs else rest)
+            gone.append([{"start": s, "end": e} for s, e in pairs])
+        spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        return pa.table({"row": table["row"], "kept": pa.array(kept, pa.binary()), "spans": pa.array(gone, spans_type)})
+
+    by_part = texts.groupBy("part")  # one exchange of the texts serves all three passes
+    seen = by_part.applyInArrow(anchors, "anchor bigint, part int, several boolean")
+    here = Window.partitionBy("anchor")
+    shared = seen.withColumn("shared", F.max("several").over(here) | (
+        F.min("part").over(here) != F.max("part").over(here))).where("shared").select("part", "anchor")
+    pieces = by_part.cogroup(shared.groupBy("part")).applyInArrow(
+        fragments, "bucket int, fragment binary, places binary")
+    spans = pieces.groupBy("bucket").applyInArrow(found_again, "key bigint, start bigint, end bigint")
+    spans = spans.withColumn("part", part_of(F.col("key")))
+    row = texts.schema["row"].dataType.simpleString()
+    done = by_part.cogroup(spans.groupBy("part")).applyInArrow(
+        cut, f"row {row}, kept binary, spans array<struct<start:bigint,end:bigint>>")
+    return done.select("row.*", "kept", "spans")
+
+
+def _merged(key: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted spans by key; those that overlap or touch become one."""
+    order = np.lexsort((start, key))
+    key, start, end = key[order], start[order], end[order]
+    if len(key) == 0:
+        return key, start, end
+    # Moving each key's spans behind all earlier ones makes one running maximum do for all.
+    number = np.cumsum(np.append(False, key[1:] != key[:-1])) * (int(end.max()) + 2)
+    reach = np.maximum.accumulate(end + number)
+    first = np.flatnonzero(np.append(True, (start + number)[1:] > reach[:-1]))
+    return key[first], start[first], np.maximum.reduceat(end, first)

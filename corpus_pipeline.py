@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cuts passages of 50 bytes or more that an earlier document holds; drops documents left empty."""
-    cut = suffix_dedup.remove_spans(docs, suffix_dedup.repeated_spans(docs))
+    cut = suffix_dedup.cut_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).where(
         F.regexp_like("text", F.lit(r"\S"))).select(docs.columns)
 

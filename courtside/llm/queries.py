@@ -8,11 +8,14 @@ runs.  The operators themselves return texts, tokens, spans and files.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtside.llm import (
-    decontamination, language_id, language_model, ngram_join, packing, quality_rules, sharding, suffix_dedup)
+    decontamination, language_id, language_model, license_scan, ngram_join, packing, quality_rules,
+    sharding, suffix_dedup, warc)
+from courtside.llm.storage import shared_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
@@ -95,3 +98,23 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = language_model.score_texts(docs, "training")
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "bits_per_byte")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives and read back, with payloads of responses checked anew."""
+    warc.register(spark)
+    folder = f"{shared_folder(spark)}/archives/{uuid.uuid4().hex}"
+    warc.archive_records(_table(spark, root, "pages")).write.format("warc").mode("append").save(folder)
+    records = spark.read.format("warc").load(folder)
+    number = lambda column: F.substring_index(column, ":", -1).cast("bigint")
+    response = F.col("record_type") == "response"
+    return records.select(
+        number("record_id").alias("page_id"),
+        F.when(response, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("bigint").alias("payload_bytes"),
+        F.when(response, F.sha1("payload")).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", number("refers_to").alias("refers_to"))
+
+
+def page_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licence of each page: its own, or what most pages of the nearest part of the site state."""
+    return license_scan.scan_licenses(_table(spark, root, "pages"), "page_id", "url", "html", licence_file=F.lit(True))

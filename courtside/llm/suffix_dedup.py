@@ -29,7 +29,8 @@ from courtside.llm.hashing import mixed
 
 ANCHOR = 20
 SLICE_BYTES = 1 << 20
-PART_BYTES = 8 << 20
+PART_BYTES = 24 << 20
+BUCKET_BYTES = 4 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -190,7 +191,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "kept", "spans")]
     size = docs.agg(F.sum(F.octet_length(text).cast("bigint"))).first()[0] or 0
-    parts = math.ceil(size / PART_BYTES) or 1
+    parts, buckets = math.ceil(size / PART_BYTES) or 1, math.ceil(size / BUCKET_BYTES) or 1
     # Hashes keep as many bits as make chance matches rare in a corpus of this size.
     shift = np.uint64(max(0, 64 - 12 - size.bit_length()))
     part_of = lambda column: F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
@@ -221,7 +222,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
         for data, keys, offsets, (anchor, row, first, last) in runs(table) if len(known) else ():
             raw = data.tobytes()
             keep = known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor
-            bucket = mixed(anchor) % np.uint64(2 * parts)
+            bucket = mixed(anchor) % np.uint64(buckets)
             for h, k, at, a, b in zip(*(x[keep].tolist() for x in (
                     bucket, keys[row], first - offsets[row], first, last))):
                 held.setdefault((h, raw[a:b + length]), []).append((k, at))

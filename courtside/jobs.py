@@ -263,7 +263,7 @@ def get_player_shooting_zones(spark: SparkSession, root: str, player_ids: DataFr
 
 def get_player_lineups(spark: SparkSession, root: str, player_ids: DataFrame | None = None) -> DataFrame:
     wh = _wh(spark, root)
-    return serving.get_player_lineups(wh.lineup_combinations, _ids(wh.dim_rosters, "player_id", player_ids))
+    return serving.get_player_lineups(wh.full_units, _ids(wh.dim_rosters, "player_id", player_ids))
 
 
 def get_club(spark: SparkSession, root: str, club_ids: DataFrame | None = None) -> DataFrame:

@@ -21,7 +21,6 @@ from courtside.functions.rates import (
 from courtside.operators.facts import BOX_COUNTS_SQL, MART_CTES, ratings_sql, ratio_sql, shooting_sql
 from courtside.operators.shots import SHOT_FACT_CTES
 from courtside.sources.staging import with_ctes
-from courtside.sources.tables import bounded_lookup
 
 ECP = ["edition_id", "competition_id", "competition_phase"]
 
@@ -111,7 +110,7 @@ ZONE_LABELS = ["shot_zone_basic", "shot_zone_area", "shot_zone_range"]
 
 def league_zone_averages(shot_f: DataFrame, court_zones: DataFrame) -> DataFrame:
     """League shooting per edition and zone, competitions and phases pooled."""
-    labels = bounded_lookup(court_zones, "court_zones").select("zone_id", *ZONE_LABELS)
+    labels = court_zones.select("zone_id", *ZONE_LABELS)
     a = shot_f.groupBy("edition_id", "zone_id").agg(
         F.count(F.lit(1)).cast("long").alias("field_goals_attempted"),
         F.count(F.when(F.col("is_made"), 1)).cast("long").alias("field_goals_made"))
@@ -189,12 +188,12 @@ def player_shooting_profile(flagged: DataFrame, creation_excludes_free_throws: b
     """29 shooting counters and 25 accuracies and shares per player season.
 
     flagged holds shot facts with is_dunk, is_assisted and is_and_one.  With
-    creation_excludes_free_throws, free throws (zone 14) are kept out of the
+    creation_excludes_free_throws, free throws (worth one point) are kept out of the
     assisted, unassisted and and-one counters.
     """
     zone, made, value = F.col("zone_id"), F.col("is_made"), F.col("shot_value")
     dunk, assisted, and_one = F.col("is_dunk"), F.col("is_assisted"), F.col("is_and_one")
-    created = made & (zone != 14) if creation_excludes_free_throws else made
+    created = made & (value != 1) if creation_excludes_free_throws else made
     counters = [
         _n(zone != 14).alias("field_goals_attempted"), _n((zone != 14) & made).alias("field_goals_made"),
         _n(zone == 14).alias("free_throws_attempted"), _n((zone == 14) & made).alias("free_throws_made"),
@@ -259,9 +258,9 @@ def _k_subsets(arr: str, n: str, k: int) -> str:
 
 
 def subset_structs(ids_col: str, sizes: Sequence[int] = (2, 3, 4)) -> Column:
-    """Array of (player_count, player_ids) for every sorted subset of the given sizes,
-    plus the whole lineup labelled 5 whatever its size."""
-    ids = f"array_sort(array_distinct({ids_col}))"
+    """Array of (player_count, player_ids) for every subset of the given sizes of a
+    sorted lineup without repeats, plus the whole lineup labelled 5 whatever its size."""
+    ids = ids_col
     n = f"size({ids})"
     parts = [f"transform({_k_subsets(ids, n, k)}, s -> named_struct('player_count', {k}, 'player_ids', s))"
              for k in sizes]
@@ -286,13 +285,13 @@ COMBO_COLUMNS = [
 ]
 
 
-def lineup_combinations(lineup_f: DataFrame) -> DataFrame:
+def lineup_combinations(lineup_f: DataFrame, sizes: Sequence[int] = (2, 3, 4)) -> DataFrame:
     """Season results of every pair, trio, quartet and full unit.
 
     Stints are first summed per match and lineup, so each distinct lineup of a
     match is expanded to its subsets once; subsets are then summed per match
     (one row per match gives the game count without a distinct count) and
-    finally per season.
+    finally per season.  sizes () leaves the full units alone.
     """
     per_lineup = lineup_f.groupBy(*ECP, "club_id", "team_id", "match_id", "player_ids").agg(
         F.count(F.lit(1)).alias("stints"),
@@ -300,7 +299,7 @@ def lineup_combinations(lineup_f: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c) for c in COMBO_SUMS if c != "seconds"],
     )
     exploded = per_lineup.select(
-        *ECP, "club_id", "team_id", "match_id", "stints", *COMBO_SUMS, F.inline(subset_structs("player_ids")))
+        *ECP, "club_id", "team_id", "match_id", "stints", *COMBO_SUMS, F.inline(subset_structs("player_ids", sizes)))
     per_match = exploded.groupBy(*COMBO_KEY, "match_id").agg(
         F.sum("stints").alias("stints"), *[F.sum(c).alias(c) for c in COMBO_SUMS])
     season = per_match.groupBy(*COMBO_KEY).agg(
@@ -485,7 +484,7 @@ WHERE rank <= 10""", *AGGREGATE_CTES)
 
 
 def _profile_sql(flags_cte: str, creation_excludes_free_throws: bool) -> str:
-    made_fg = "is_made AND zone_id <> 14" if creation_excludes_free_throws else "is_made"
+    made_fg = "is_made AND shot_value <> 1" if creation_excludes_free_throws else "is_made"
     counters = [
         ("field_goals_attempted", "zone_id <> 14"), ("field_goals_made", "zone_id <> 14 AND is_made"),
         ("free_throws_attempted", "zone_id = 14"), ("free_throws_made", "zone_id = 14 AND is_made"),

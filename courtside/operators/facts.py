@@ -19,7 +19,6 @@ from courtside.operators.conform import CONFORMED_MATCHES_CTES, GAME_BOX_CTES
 from courtside.operators.sequences import STINT_CTES
 from courtside.operators.shots import SHOT_FACT_CTES
 from courtside.sources.staging import with_ctes
-from courtside.sources.tables import bounded_lookup
 
 
 def possession_lineups(possessions: DataFrame, stints: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def _holder_attributes(df: DataFrame) -> DataFrame:
 
 def possession_facts(possessions: DataFrame, lineups: DataFrame, context: DataFrame,
                      play_types: DataFrame) -> DataFrame:
-    names = bounded_lookup(play_types, "play_types").select(
+    names = play_types.select(
         F.col("play_type_id").alias("end_reason"), F.col("play_name").alias("end_reason_desc"))
     p = (
         possessions.where(F.col("start_time") > F.col("end_time"))

@@ -17,7 +17,6 @@ from courtside.functions.clock import seconds_remaining
 from courtside.functions.geometry import angle, court_x, court_y, distance
 from courtside.operators.conform import CONTEXT_CTES, RESOLVED_EVENTS_CTES, side_value
 from courtside.sources.staging import FIRST_SHOTS_SQL, SHOT_CODE_SQL, with_ctes
-from courtside.sources.tables import LOOKUPS, bounded_lookup
 
 FREE_THROW_ZONE = 14
 FAR_COURT_ZONE = 13
@@ -30,9 +29,7 @@ def zone_bands(court_zones: DataFrame) -> list[tuple[int, int, int, int, int]]:
     """The banded zones of the lookup, lowest id first (a fixed-size table)."""
     rows = (court_zones.where(F.col("zone_id").between(*BANDED_ZONES))
             .select("zone_id", "dist_min", "dist_max", "ang_min", "ang_max")
-            .orderBy("zone_id").limit(LOOKUPS["court_zones"] + 1).collect())
-    if len(rows) > LOOKUPS["court_zones"]:
-        raise ValueError("court_zones is larger than a lookup")
+            .orderBy("zone_id").collect())  # zone ids are unique: twelve rows
     return [tuple(r) for r in rows]
 
 
@@ -116,7 +113,7 @@ def shot_facts(shots_staged: DataFrame, context: DataFrame, court_zones: DataFra
                bands=None) -> DataFrame:
     """Every staged shot with geometry, zone labels, shooter-side score and the clutch flag."""
     bands = zone_bands(court_zones) if bands is None else bands
-    labels = bounded_lookup(court_zones, "court_zones").select(
+    labels = court_zones.select(
         "zone_id", "shot_zone_basic", "shot_zone_area", "shot_zone_range")
     s = _classified(with_zone(with_geometry(shots_staged), bands), context)
     home = F.col("team_id") == F.col("home_team_id")

@@ -2,11 +2,12 @@
 
 Feeds arrive over time; each run takes the rows that arrived in a window of
 fetched_at and appends, for the five per-match tables, only matches never
-seen before.  A match is "seen" for a table as soon as a batch holds any of
-the rows its table is built from (plays, or shots for shot facts), even if
-it produced no output rows, so later redeliveries and corrections of a
-loaded match are ignored.  Batches are committed through BatchStore, so a
-stopped run is resumed by running the same batch again.
+loaded before.  A match's first delivery of plays (or shots) is noted when it
+arrives and loaded in the first batch by whose end the match also has a
+fixture and a header; until then it waits.  Later deliveries are ignored, even
+while the first one waits.  Batches are committed through BatchStore under
+their end time, so a stopped run is resumed by running the same batch again and
+a later run with cuts of its own goes on from there.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ PER_MATCH_TABLES = [
 ]
 DETAIL_FEEDS = ("plays", "shots", "box_lines")
 SEEN_SCHEMA = "match_id bigint"
+ARRIVED_SCHEMA = "match_id bigint, fetched_at timestamp"
 
 
 def batch_feeds(feeds: dict[str, DataFrame], low, high) -> dict[str, DataFrame]:
@@ -56,10 +58,17 @@ def refresh_batch(spark: SparkSession, feeds: dict[str, DataFrame], store: Batch
         return False
     fb = batch_feeds(feeds, low, high)
     tables = {}
+    known = fb["fixtures"].select("match_id").join(fb["match_headers"], "match_id", "left_semi").distinct()
+    stored = lambda name, schema: store.read(name, spark.createDataFrame([], schema).schema)
     for source in ("plays", "shots"):
-        seen = store.read(f"seen_{source}", spark.createDataFrame([], SEEN_SCHEMA).schema)
-        fb[source] = fb[source].join(seen, "match_id", "left_anti")
-        tables[f"seen_{source}"] = fb[source].select("match_id").distinct()
+        arrived = stored(f"arrived_{source}", ARRIVED_SCHEMA)
+        new = (fb[source].groupBy("match_id").agg(F.min("fetched_at").alias("fetched_at"))
+               .join(arrived, "match_id", "left_anti"))
+        waiting = arrived.unionByName(new).join(stored(f"seen_{source}", SEEN_SCHEMA), "match_id", "left_anti")
+        ready = waiting.join(known, "match_id", "left_semi")
+        fb[source] = feeds[source].join(ready, ["match_id", "fetched_at"], "left_semi")
+        tables[f"arrived_{source}"] = new
+        tables[f"seen_{source}"] = ready.select("match_id")
     wh = Warehouse(fb)
     for name, attr, _ in PER_MATCH_TABLES:
         tables[name] = getattr(wh, attr)
@@ -70,8 +79,8 @@ def refresh_batch(spark: SparkSession, feeds: dict[str, DataFrame], store: Batch
 def refresh(spark: SparkSession, feeds: dict[str, DataFrame], store: BatchStore, cuts: list) -> list[str]:
     """Runs the batches ending at each cut (sorted), skipping committed ones."""
     done, low = [], None
-    for i, high in enumerate(sorted(cuts)):
-        batch = f"{i:06d}"
+    for high in sorted(cuts):
+        batch = f"{int(high):020d}"
         if refresh_batch(spark, feeds, store, batch, low, high):
             done.append(batch)
         low = high

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -27,16 +28,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The folder for checkpoints and intermediate tables, set once per session.
 
-    Only when the session names none (a local run or a test) is a fresh
-    temporary folder set as the checkpoint directory.
+    It is the shared folder that the cluster names in spark.checkpoint.dir.  Only a
+    local session that names none gets a temporary one; elsewhere that is an error,
+    because executors would each write to a disk of their own.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="courtside-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return spark.sparkContext.getCheckpointDir() or d
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            d = tempfile.mkdtemp(prefix="courtside-checkpoint-")
+        context.setCheckpointDir(d)
+    return context.getCheckpointDir()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.operators import aggregates, conform, dims, facts, quality, sequences, shots
 from courtside.sources import ingest, landing, staging
 from courtside.plans.session import checkpoint_dir
-from courtside.sources.tables import FEEDS, bounded_lookup, read_feed
+from courtside.sources.tables import FEEDS, read_feed
 
 
 class Warehouse:
@@ -54,11 +54,11 @@ class Warehouse:
     # ------------------------------------------------------------ raw and lookups
     @cached_property
     def court_zones(self) -> DataFrame:
-        return bounded_lookup(self.feeds["court_zones"], "court_zones")
+        return self.feeds["court_zones"]
 
     @cached_property
     def play_types(self) -> DataFrame:
-        return bounded_lookup(self.feeds["play_types"], "play_types")
+        return self.feeds["play_types"]
 
     @cached_property
     def zone_bands(self):
@@ -233,7 +233,7 @@ class Warehouse:
 
     @cached_property
     def team_possessions(self) -> DataFrame:
-        return facts.team_possessions(self.possession_facts)
+        return facts.team_possessions(self.possessions.where("start_time > end_time"))
 
     @cached_property
     def team_boxscore(self) -> DataFrame:
@@ -336,8 +336,13 @@ class Warehouse:
     def lineup_combinations(self) -> DataFrame:
         return aggregates.lineup_combinations(self.lineup_facts)
 
+    @cached_property
+    def full_units(self) -> DataFrame:
+        """Season results of whole lineups alone, without their pairs, trios and quartets."""
+        return aggregates.lineup_combinations(self.lineup_facts, sizes=())
+
     def best_net_rating_lineups(self, k: int = 10, min_possessions: int = 0) -> DataFrame:
-        return aggregates.best_net_rating_lineups(self.lineup_combinations, k, min_possessions)
+        return aggregates.best_net_rating_lineups(self.full_units, k, min_possessions)
 
     # ------------------------------------------------------------ quality
     @cached_property

@@ -122,9 +122,9 @@ def stage_play_by_play(plays: DataFrame) -> DataFrame:
 
 
 def play_code(col: str) -> "F.Column":
-    """A play code given as text: a whole number after trimming, else NULL."""
-    t = F.trim(F.col(col))
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,9}$"), t.cast("int"))
+    """A play code given as text: a whole number after trimming white space, else NULL."""
+    t = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
 def stage_match_shots(shots: DataFrame) -> DataFrame:

@@ -8,14 +8,11 @@ Catalyst prunes what a query does not use and pushes filters to the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 FEEDS = (
     "seasons", "court_zones", "play_types", "fixtures",
     "match_headers", "box_lines", "plays", "shots",
 )
-# Fixed-size lookups: small enough to broadcast and to read to the driver.
-LOOKUPS = {"court_zones": 64, "play_types": 1024}
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,12 +21,3 @@ def table_path(root: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
-
-
-def bounded_lookup(df: DataFrame, name: str) -> DataFrame:
-    """Marks a lookup for broadcast after checking that it stays within its fixed bound."""
-    limit = LOOKUPS[name]
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"lookup {name} has more than {limit} rows; it is no longer a lookup")
-    return F.broadcast(df)

@@ -3,10 +3,11 @@
 Texts with equal shingle sets form one class, so copies cost nothing further.  Two
 similar sets of one size band differ in few elements.  The hashed shingle domain is
 cut into more groups than that many differences can touch, so some group is (nearly)
-untouched; each class sends a signature per group, and similar classes share one.
+untouched; each class sends a signature per group, and similar classes share several.
+How many is known from the sizes, so classes that share fewer are not compared.
 
-A signature's classes are not paired with each other.  Each is compared with one
-centre only, the class that shares most signatures.  Two classes that both resemble
+The classes of a frequent signature are not paired with each other.  Each that has
+enough frequent signatures to match by them alone is compared with one centre only, the class that shares most signatures.  Two classes that both resemble
 the centre are connected already.  Otherwise, if they resemble each other, they must
 differ from the centre in common elements: they meet again under one of their rarest
 differences, in a smaller group without that centre.  This repeats until no group is
@@ -34,7 +35,9 @@ SLICE_BYTES = 4 << 20
 BAND = 1.5
 #: Up to so many differences, a group may hold one; beyond, the untouched groups are enough.
 FEW = 32
-#: Once the groups hold at most so many pairs per class, these are compared one by one.
+#: Signatures of more classes than this are frequent.
+FREQUENT = 16
+#: Once the frequent groups hold at most so many pairs per class, these are compared one by one.
 PAIRS_PER_CLASS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,11 +71,15 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return found
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Numbers of which any two sets with a Jaccard similarity of percent or more share one."""
+def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
+    """Size bands of a set, each with the signatures needed for a match and the set's signatures.
+
+    Any two sets with a Jaccard similarity of percent or more have a band in common in
+    which they share at least as many signatures as either of them needs.
+    """
     size = len(shingles)
     if size == 0:
-        return shingles
+        return []
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(shingles + MIX))))
     first = int(math.log(size) / math.log(BAND) + 1e-9)
     # A partner may be smaller or larger: this set also joins the band above if one can lie there.
@@ -91,11 +98,12 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             sums, counts = sums.sum(1, keepdims=True) - sums, counts.sum(1, keepdims=True) - counts
         filled = counts > 0
         # One group more than these is untouched, so empty ones say nothing unless there are more.
-        if (~filled).any(1).sum() > spare:
-            filled[:] = True
+        empty = int((~filled).any(1).sum())
+        if empty > spare:
+            filled[:], empty = True, 0
         number = np.arange(groups * parts, dtype=np.uint64).reshape(groups, parts)
-        found.append(mixed(sums + mixed(number * np.uint64(1024) + np.uint64(band)))[filled])
-    return np.concatenate(found)
+        found.append((band, 1 + spare - empty, mixed(sums + mixed(number * np.uint64(1024) + np.uint64(band)))[filled]))
+    return found
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
@@ -114,9 +122,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
             [pa.array([len(s) for s in sets], pa.int64()),
              pa.array([hashlib.md5(s.tobytes()).digest() for s in sets], pa.binary())], ["n", "digest"])
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<struct<band:int,need:int,groups:array<bigint>>>")
     def sign(column: pa.Array) -> pa.Array:
-        return _lists([signatures(s, percent) for s in shingle_sets(plain_text(column), shingle)])
+        found = [signatures(s, percent) for s in shingle_sets(plain_text(column), shingle)]
+        band, need, groups = zip(*[b for bands in found for b in bands]) if any(found) else ((), (), ())
+        bands = pa.StructArray.from_arrays(
+            [pa.array(band, pa.int32()), pa.array(need, pa.int32()), _lists(list(groups))], ["band", "need", "groups"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), bands)
 
     @F.arrow_udf("array<bigint>")
     def shingles(column: pa.Array) -> pa.Array:
@@ -127,12 +139,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     classes = stored(described.where("n > 0").groupBy("digest").agg(F.min("key").alias("node"), F.max("n").alias("n")))
     nodes = classes.select(F.col("node").alias("key"))
     texts = rows.dropDuplicates(["key"]) if _repeats(described) else rows
-    signed = texts.join(nodes, "key", "left_semi").select(F.col("key").alias("node"), F.explode(sign("text")).alias("group"))
-    shared = signed.withColumn("size", F.count("*").over(Window.partitionBy("group"))).where("size > 1")
-    groups = stored(shared)
-    sets = stored(texts.join(groups.select(F.col("node").alias("key")).distinct(), "key", "left_semi").select(
+    signed = texts.join(nodes, "key", "left_semi").select(F.col("key").alias("node"), F.explode(sign("text")).alias("signed"))
+    signed = signed.select("node", "signed.band", "signed.need", F.explode("signed.groups").alias("group"))
+    shared = _sized(signed)
+    frequent = F.sum((F.col("size") > FREQUENT).cast("int")).over(Window.partitionBy("node", "band"))
+    groups = stored(shared.withColumn("frequent", frequent))
+    pairs = stored(_candidates(groups.where(F.col("size") <= FREQUENT)))
+    groups = stored(_sized(groups.where((F.col("size") > FREQUENT) & (F.col("frequent") >= F.col("need"))).select("node", "group")))
+    compared = groups.select("node").union(pairs.select("node")).union(pairs.select("centre")).distinct()
+    sets = stored(texts.join(compared.withColumnRenamed("node", "key"), "key", "left_semi").select(
         F.col("key").alias("node"), shingles("text").alias("set")))
-    links = _links(groups, sets, percent, PAIRS_PER_CLASS * classes.count())
+    links = _links(groups, pairs, sets, percent, PAIRS_PER_CLASS * classes.count())
     joined = components(links).withColumnRenamed("component", "smallest")
     by_class = classes.select("digest", "node").join(joined, "node", "left").select(
         "digest", F.coalesce("smallest", "node").alias("component"))
@@ -151,8 +168,29 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.uint64).view(np.int64)))
 
 
-def _links(groups: DataFrame, sets: DataFrame, percent: int, few: int) -> DataFrame:
-    """Links (a, b) that connect all similar nodes meeting in a group (columns group, node, size)."""
+def _sized(signed: DataFrame) -> DataFrame:
+    """The rows of groups with several members, with their number."""
+    return signed.withColumn("size", F.count("*").over(Window.partitionBy("group"))).where("size > 1")
+
+
+def _candidates(groups: DataFrame) -> DataFrame:
+    """Pairs (centre, node) that share enough groups to be similar.
+
+    They may share frequent groups besides.  If both have enough of these to match by
+    them alone, any frequent group they share brings them together elsewhere.
+    """
+    other = groups.select("group", F.col("node").alias("centre"), F.col("need").alias("need_"), F.col("frequent").alias("frequent_"))
+    elsewhere = (F.col("frequent") >= F.col("need")) & (F.col("frequent_") >= F.col("need_"))
+    needed = F.greatest("need", "need_") - F.when(elsewhere, 0).otherwise(F.least("frequent", "frequent_"))
+    return groups.join(other, "group").where("centre < node").groupBy(
+        "centre", "node", "band", needed.alias("needed")).count().where("count >= needed").select("centre", "node").distinct()
+
+
+def _links(groups: DataFrame, close: DataFrame, sets: DataFrame, percent: int, few: int) -> DataFrame:
+    """Links (a, b) that connect all similar nodes among the pairs close and those meeting in a group.
+
+    groups has the columns group, node and size, close has centre and node.
+    """
     kind = groups.schema["node"].dataType.simpleString()
 
     @F.arrow_udf("struct<similar:boolean,difference:array<bigint>>")
@@ -181,7 +219,7 @@ def _links(groups: DataFrame, sets: DataFrame, percent: int, few: int) -> DataFr
         left = groups.agg(F.sum(F.col("size") - 1)).first()[0] or 0
         if left <= 2 * few:
             other = groups.select("group", F.col("node").alias("centre"))
-            pairs = groups.join(other, "group").where("centre < node").select("centre", "node").distinct()
+            pairs = groups.join(other, "group").where("centre < node").select("centre", "node").union(close).distinct()
             return stored(links.union(sets_of(pairs).where("similar").select("centre", "node")).toDF("a", "b"))
         degree = groups.groupBy("node").agg(F.sum("size").alias("degree"))
         centred = groups.join(degree, "node").groupBy("group").agg(

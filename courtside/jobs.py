@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import serving
+from courtside.operators import corrections, serving, standings
 from courtside.plans.warehouse import Warehouse
+from courtside.sources import landing_files
 
 
 def _wh(spark: SparkSession, root: str | Warehouse) -> Warehouse:
@@ -281,6 +282,20 @@ def get_club_games(spark: SparkSession, root: str, club_ids: DataFrame | None =
     return serving.get_club_games(wh.team_game_facts, wh.dim_matches, _ids(wh.dim_teams, "club_id", club_ids))
 
 
+def standings_by_round(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return standings.standings_by_round(wh.stage_matchlist, wh.stage_match_header)
+
+
+def ignored_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.ignored_corrections(_wh(spark, root).feeds)
+
+
+def landed_boxscore_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The typed lines of all raw box-score files."""
+    return landing_files.boxscore_lines(landing_files.read_files(spark.read.parquet(f"{root}/landing_files.parquet")))
+
+
 # Whole-warehouse jobs.  They write under the session's checkpoint folder
 # (the shared folder the cluster names), in a new run folder each time.
 
@@ -317,3 +332,18 @@ def incremental_match_refresh(spark: SparkSession, root: str, batches: int = 3)
     refresh(spark, wh.feeds, store, cuts)
     schemas = {name: getattr(wh, attr).schema for name, attr, _ in PER_MATCH_TABLES}
     return loaded_rows(spark, store, schemas)
+
+
+def load_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Loads all raw match files into typed tables; one row per file with its outcome."""
+    return landing_files.load_files(spark.read.parquet(f"{root}/landing_files.parquet"), _run_folder(spark, "landing"))
+
+
+def publish_and_serve(spark: SparkSession, root: str, cut: str = "2025-01-01 00:00:00 UTC") -> DataFrame:
+    """Publishes the feeds as they were at the cut, then as they are, to one place, and serves team totals after each."""
+    from courtside.plans import build
+    feeds, target = _wh(spark, root).feeds, _run_folder(spark, "published")
+    before = {name: f.where(F.col("fetched_at") < F.lit(cut).cast("timestamp")) if "fetched_at" in f.columns else f
+              for name, f in feeds.items()}
+    first = build.publish_and_serve(spark, before, target, 1)
+    return first.union(build.publish_and_serve(spark, feeds, target, 2))

@@ -7,7 +7,7 @@ storage instead of recomputing it, which keeps every plan short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtside.operators.facts import PLAYER_GAME_COLUMNS
 from courtside.plans import store
@@ -73,3 +73,15 @@ def build_report(spark: SparkSession, root: str, target: str | None = None) -> D
     wh = Warehouse.open(spark, root)
     rows = build_warehouse(spark, wh, target or default_target(spark))
     return spark.createDataFrame(rows, "table_name string, layer string, rows bigint, path string")
+
+
+def publish_and_serve(spark: SparkSession, feeds: dict[str, DataFrame], target: str, version: int) -> DataFrame:
+    """Publishes the warehouse over the feeds to a lasting place, then reads the season team totals stored there.
+
+    Readers move to the new version table by table, each once it is complete.
+    """
+    wh = Warehouse(feeds)
+    build_warehouse(spark, wh, target)
+    totals = store.read_published(spark, target, "marts", "team_totals", wh.team_totals.schema)
+    return totals.select(F.lit(version).alias("version"), "edition_id", "competition_id", "competition_phase", "team_id",
+                         "games", "points", "opponent_points")

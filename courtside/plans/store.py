@@ -76,11 +76,12 @@ def latest_version(spark: SparkSession, base: str, layer: str, name: str) -> str
     return None
 
 
-def read_published(spark: SparkSession, base: str, layer: str, name: str) -> DataFrame:
+def read_published(spark: SparkSession, base: str, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete version of a table.  An empty table can only be read with its schema."""
     path = latest_version(spark, base, layer, name)
     if path is None:
         raise FileNotFoundError(f"no complete version of {layer}.{name} under {base}")
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names) if schema else spark.read.parquet(path)
 
 
 class BatchStore:

@@ -89,7 +89,8 @@ def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, int, np.nd
         most = BAND ** (band + 1)
         differ = int(2 * most * (100 - percent) / (100 + percent) + 1e-9)
         allowed = 1 if differ < FEW else 0
-        spare = 1 + differ // 8 if allowed == 0 else 1 + differ // 16
+        # Room for the groups that hold nothing by chance: about a seventh at a similarity of 80.
+        spare = 1 + differ // 4 if allowed == 0 else 1 + differ // 16
         groups, parts = differ // (1 + allowed) + 1 + spare, 4 if allowed else 1
         edges = (np.arange(1, groups * parts) * (2.0**64 / (groups * parts))).astype(np.uint64)
         at = np.concatenate(([0], np.searchsorted(shingles, edges), [size]))

@@ -6,12 +6,10 @@ cut into more groups than that many differences can touch, so some group is (nea
 untouched; each class sends a signature per group, and similar classes share several.
 How many is known from the sizes, so classes that share fewer are not compared.
 
-The classes of a frequent signature are not paired with each other.  Each that has
-enough frequent signatures to match by them alone is compared with one centre only, the class that shares most signatures.  Two classes that both resemble
-the centre are connected already.  Otherwise, if they resemble each other, they must
-differ from the centre in common elements: they meet again under one of their rarest
-differences, in a smaller group without that centre.  This repeats until no group is
-left, so no link between components is lost and no group is expanded into all pairs.
+The classes of a frequent signature are not paired with each other.  They are dealt into
+slices, and each two slices meet in one task, which counts the common shingles of all
+its classes with matrix products.  It returns one link per class that is connected to
+another, so no group is expanded into rows of pairs and no connection is lost.
 """
 
 from __future__ import annotations
@@ -37,8 +35,10 @@ BAND = 1.5
 FEW = 32
 #: Signatures of more classes than this are frequent.
 FREQUENT = 16
-#: Once the frequent groups hold at most so many pairs per class, these are compared one by one.
-PAIRS_PER_CLASS = 16
+#: Classes of one slice of a frequent signature.
+SLICE = 512
+#: Shingles counted in one matrix product.
+COLUMNS = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     compared = groups.select("node").union(pairs.select("node")).union(pairs.select("centre")).distinct()
     sets = stored(texts.join(compared.withColumnRenamed("node", "key"), "key", "left_semi").select(
         F.col("key").alias("node"), shingles("text").alias("set")))
-    links = _links(groups, pairs, sets, percent, PAIRS_PER_CLASS * classes.count())
+    links = stored(_similar_pairs(pairs, sets, percent).union(_connected_in_groups(groups, sets, percent)))
     joined = components(links).withColumnRenamed("component", "smallest")
     by_class = classes.select("digest", "node").join(joined, "node", "left").select(
         "digest", F.coalesce("smallest", "node").alias("component"))
@@ -187,60 +187,55 @@ def _candidates(groups: DataFrame) -> DataFrame:
         "centre", "node", "band", needed.alias("needed")).count().where("count >= needed").select("centre", "node").distinct()
 
 
-def _links(groups: DataFrame, close: DataFrame, sets: DataFrame, percent: int, few: int) -> DataFrame:
-    """Links (a, b) that connect all similar nodes among the pairs close and those meeting in a group.
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (centre, node) with similar sets, as links (a, b)."""
+    common = F.size(F.array_intersect("set", "other"))
+    return pairs.join(sets, "node").join(sets.select(F.col("node").alias("centre"), F.col("set").alias("other")), "centre").where(
+        100 * common >= percent * (F.size("set") + F.size("other") - common)).select(
+        F.col("centre").alias("a"), F.col("node").alias("b"))
 
-    groups has the columns group, node and size, close has centre and node.
-    """
+
+def _connected_in_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar nodes of each group; groups has the columns group, node and size."""
     kind = groups.schema["node"].dataType.simpleString()
 
-    @F.arrow_udf("struct<similar:boolean,difference:array<bigint>>")
-    def compare(first: pa.Array, second: pa.Array) -> pa.Array:
-        a, b = _arrays(first), _arrays(second)
-        similar, differences = [], []
-        for x, y in zip(a, b):
-            merged = np.sort(np.concatenate((x, y)))
-            twice = merged[1:] == merged[:-1]
-            once = np.ones(len(merged), bool)
-            once[1:] &= ~twice
-            once[:-1] &= ~twice
-            common = int(twice.sum())
-            similar.append(100 * common >= percent * (len(merged) - common))
-            differences.append(merged[once].view(np.uint64))
-        return pa.StructArray.from_arrays([pa.array(similar, pa.bool_()), _lists(differences)], ["similar", "difference"])
-
-    links = groups.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        return pairs.join(sets, "node").join(
-            sets.select(F.col("node").alias("centre"), F.col("set").alias("centre_set")), "centre").select(
-            "centre", "node", F.size("set").alias("n"), compare("set", "centre_set").alias("result")).select(
-            "centre", "node", "n", "result.*")
-
-    while True:
-        left = groups.agg(F.sum(F.col("size") - 1)).first()[0] or 0
-        if left <= 2 * few:
-            other = groups.select("group", F.col("node").alias("centre"))
-            pairs = groups.join(other, "group").where("centre < node").select("centre", "node").union(close).distinct()
-            return stored(links.union(sets_of(pairs).where("similar").select("centre", "node")).toDF("a", "b"))
-        degree = groups.groupBy("node").agg(F.sum("size").alias("degree"))
-        centred = groups.join(degree, "node").groupBy("group").agg(
-            F.max(F.struct("degree", "node"))["node"].alias("centre"))
-        pairs = groups.join(centred, "group").where("node != centre").select("centre", "node").distinct()
-        compared = stored(sets_of(pairs))
-        links = links.union(compared.where("similar").select("centre", "node"))
-        # Similar nodes with a difference from the centre in common share one of their rarest.
-        open_ = compared.groupBy("centre").agg(F.min("similar").alias("all"), F.count("*").alias("nodes")).where(
-            "not all and nodes > 1").select("centre")
-        parts = compared.join(open_, "centre", "left_semi").select(
-            "centre", "node", "similar", (F.floor(F.col("n") * (100 - percent) / percent) + 1).alias("needed"),
-            F.explode("difference").alias("element"))
-        parts = parts.withColumn("size", F.count("*").over(Window.partitionBy("centre", "element")))
-        rank = F.row_number().over(Window.partitionBy("centre", "node").orderBy("size", "element"))
-        rare = parts.withColumn("rank", rank).where("rank <= needed and size > 1")
-        here = Window.partitionBy("centre", "element")
-        rare = rare.withColumn("size", F.count("*").over(here)).withColumn("all", F.min("similar").over(here))
-        groups = stored(rare.where("size > 1 and not all").select(
-            "node", F.xxhash64("centre", "element").alias("group"), "size"))
+    def connect(table: pa.Table) -> pa.Table:
+        part = connected_sets(_arrays(table["set"].combine_chunks()), percent)
+        linked = np.flatnonzero(part != np.arange(len(part)))
+        return pa.table({"a": table["node"].take(part[linked]), "b": table["node"].take(linked)})
+
+    # A node meets each slice of its group in a task of its own.
+    slices_ = F.ceil(F.col("size") / SLICE).cast("int")
+    dealt = groups.withColumn("slice", F.pmod(F.xxhash64("node"), slices_).cast("int")).select(
+        "group", "node", "slice", F.explode(F.sequence(F.lit(0), slices_ - 1)).alias("other"))
+    return dealt.join(sets, "node").select(
+        "group", F.least("slice", "other").alias("first"), F.greatest("slice", "other").alias("second"), "node", "set").groupBy(
+        "group", "first", "second").applyInArrow(connect, f"a {kind}, b {kind}")
+
+
+def connected_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the number of the first one that it is connected with by similar sets."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, code, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = seen[code] > 1
+    column = (np.cumsum(seen > 1) - 1)[code[shared]]
+    order = np.argsort(column)
+    column, owner = column[order], owner[shared][order]
+    common = np.diag(np.zeros(len(sets), np.float32))
+    cuts = np.searchsorted(column, np.arange(0, column[-1] + 1 + COLUMNS, COLUMNS)) if len(column) else []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owner[a:b], column[a:b] % COLUMNS] = 1
+        common += held @ held.T
+    similar = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
+    part = np.full(len(sets), -1)
+    for first in range(len(sets)):
+        reached = np.array([first]) if part[first] < 0 else np.zeros(0, np.int64)
+        while len(reached):
+            part[reached] = first
+            reached = np.flatnonzero(similar[reached].any(0) & (part < 0))
+    return part
 
 
 def _arrays(column: pa.Array) -> list[np.ndarray]:

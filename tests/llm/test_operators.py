@@ -72,7 +72,10 @@ def test_packing_holds_every_token_once(spark, docs, texts):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+@pytest.mark.parametrize("frequent, members", [(16, 512), (2, 5)])  # the second compares almost all in small slices
+def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch, frequent, members):
+    monkeypatch.setattr(ngram_join, "FREQUENT", frequent)
+    monkeypatch.setattr(ngram_join, "SLICE", members)
     sets = {}
     for key, text in texts.items():
         w = split((text or "").lower() if (text or "").isascii() else text)
@@ -83,15 +86,33 @@ def test_near_duplicates_match_all_pairs(docs, texts):
         if common and 100 * common >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {k: low if g == high else g for k, g in group.items()}
-    for limit in (ngram_join.PAIRS_PER_CLASS, 0):  # 0: centres alone find all links
-        ngram_join.PAIRS_PER_CLASS, before = limit, ngram_join.PAIRS_PER_CLASS
-        found = ngram_join.near_duplicates(docs, shingle=3, percent=75).collect()
-        ngram_join.PAIRS_PER_CLASS = before
-        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {
-            k: (len(sets[k]), group[k]) for k in sets}
+    found = ngram_join.near_duplicates(docs, shingle=3, percent=75).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {
+        k: (len(sets[k]), group[k]) for k in sets}
     assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_many_near_copies_connect_as_all_pairs_do(spark):
+    """Made-up copies of one text, each with some words replaced: some are similar, some just not."""
+    random.seed(5)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for key in range(300):
+        copy = list(base)
+        for at in random.sample(range(60), random.choice([1, 2, 3, 4])):
+            copy[at] = random.choice("xyz")
+        rows.append((key, " ".join(copy)))
+    sets = {k: {tuple(t.split()[i:i + 4]) for i in range(57)} for k, t in rows}
+    group = {k: k for k in sets}
+    for a, b in itertools.combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = {k: low if g == high else g for k, g in group.items()}
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4, percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == group
+    assert 20 < len(set(group.values())) < 280
+
+
 def test_longest_repeats_match_plain_search(docs, texts):
     rated = {r.doc_id: r.repetition for r in quality_rules.rate_repetition(docs).collect()}
     for key, text in texts.items():

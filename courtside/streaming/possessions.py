@@ -2,18 +2,21 @@
 
 Plays arrive as files in a landing folder, in fetched_at order, each file
 holding whole deliveries (all rows of a match with one fetched_at).  Every
-micro-batch drops matches already seen, keeps each new match's first
-delivery, cuts it into possessions with the same operators as the batch
-warehouse, and commits the possessions together with the newly seen match
-ids to a BatchStore keyed by the micro-batch id.  The stream's own
-checkpoint plus the store's commit records make a restart resume at the
-last committed delivery without duplicating rows, and corrections of a seen
-match never change the output.
+micro-batch notes the first delivery of each new match and ignores later ones.
+Fixtures and headers are read anew each time.  A match that has both is cut into
+possessions with the same operators as the batch warehouse; the plays of the others
+are held back and tried again in each later micro-batch.  Possessions, held plays and
+match ids are committed together to a BatchStore keyed by the micro-batch id.  The
+stream's own checkpoint plus the store's commit records make a restart resume at the
+last committed delivery without duplicating rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -31,9 +34,13 @@ def possessions_of(new_plays: DataFrame, fixtures: DataFrame, headers: DataFrame
 
 
 def start_possession_stream(spark: SparkSession, landing: str, plays_schema: StructType,
-                            fixtures: DataFrame, headers: DataFrame, output: str, checkpoint: str,
+                            context: Callable[[], tuple[DataFrame, DataFrame]], output: str, checkpoint: str,
                             files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Starts the stream; with available_now it stops after the files present at start."""
+    """Starts the stream; with available_now it stops after the files present at start.
+
+    context returns the fixtures and the match headers.  It is called for each
+    micro-batch and should read them anew, so that files landed meanwhile are seen.
+    """
     store = BatchStore(spark, output)
     seen_schema = spark.createDataFrame([], SEEN_SCHEMA).schema
 
@@ -41,10 +48,18 @@ def start_possession_stream(spark: SparkSession, landing: str, plays_schema: Str
         key = f"{batch_id:012d}"
         if store.is_committed(key):
             return
-        new = batch.join(store.read("seen", seen_schema), "match_id", "left_anti")
+        fixtures, headers = context()
+        known = fixtures.select("match_id").join(headers, "match_id", "left_semi").distinct()
+        first = batch.groupBy("match_id").agg(F.min("fetched_at").alias("fetched_at")).join(
+            store.read("arrived", seen_schema), "match_id", "left_anti")
+        new = batch.join(first, ["match_id", "fetched_at"], "left_semi").select(plays_schema.names)
+        waiting = store.read("held", plays_schema).join(store.read("seen", seen_schema), "match_id", "left_anti")
+        ready = waiting.unionByName(new).join(known, "match_id", "left_semi")
         store.commit(key, {
-            "possessions": possessions_of(new, fixtures, headers),
-            "seen": new.select("match_id").distinct(),
+            "possessions": possessions_of(ready, fixtures, headers),
+            "seen": ready.select("match_id").distinct(),
+            "arrived": first.select("match_id"),
+            "held": new.join(known, "match_id", "left_anti"),
         })
 
     stream = (spark.readStream.schema(plays_schema).option("maxFilesPerTrigger", files_per_trigger)

@@ -1,8 +1,8 @@
 """The possession stream stopped and restarted: no lost and no repeated rows.
 
 Deliveries land as files in two steps; the stream runs after each step on
-the same checkpoint and output, and once more with nothing new.  The final
-output equals the batch possessions of each match's first delivery.
+the same checkpoint and output, and once more with nothing new.  Half of the
+headers only land before the second step.  The final output equals the batch possessions of each match's first delivery.
 """
 
 import os
@@ -31,14 +31,20 @@ def test_restart_resumes_without_duplicates(spark):
     early = F.unix_micros("fetched_at") <= F.lit(cut)
     schema = spark.createDataFrame([], POSSESSION_SCHEMA).schema
 
+    def context():
+        return fixtures, spark.read.parquet(f"{run}/headers/*")
+
     def run_stream():
-        q = start_possession_stream(spark, f"{run}/landing/*", plays.schema, fixtures, headers,
+        q = start_possession_stream(spark, f"{run}/landing/*", plays.schema, context,
                                     f"{run}/output", f"{run}/checkpoint")
         q.awaitTermination()
 
+    odd = F.col("match_id") % 2 == 1
+    headers.where(odd).write.parquet(f"{run}/headers/part=0")
     plays.where(early).coalesce(1).write.parquet(f"{run}/landing/part=0")
     run_stream()
     first = streamed_possessions(spark, f"{run}/output", schema).count()
+    headers.where(~odd).write.parquet(f"{run}/headers/part=1")
     plays.where(~early).coalesce(1).write.parquet(f"{run}/landing/part=1")
     run_stream()
     run_stream()

@@ -6,7 +6,8 @@ cut into more groups than that many differences can touch, so some group is (nea
 untouched; each class sends a signature per group, and similar classes share several.
 How many is known from the sizes, so classes that share fewer are not compared.
 
-The classes of a frequent signature are not paired with each other.  They are dealt into
+The classes of a frequent signature are not paired with each other.  Each is compared
+with one of them, which connects most groups.  The classes of the others are dealt into
 slices, and each two slices meet in one task, which counts the common shingles of all
 its classes with matrix products.  It returns one link per class that is connected to
 another, so no group is expanded into rows of pairs and no connection is lost.
@@ -150,7 +151,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     compared = groups.select("node").union(pairs.select("node")).union(pairs.select("centre")).distinct()
     sets = stored(texts.join(compared.withColumnRenamed("node", "key"), "key", "left_semi").select(
         F.col("key").alias("node"), shingles("text").alias("set")))
-    links = stored(_similar_pairs(pairs, sets, percent).union(_connected_in_groups(groups, sets, percent)))
+    links = stored(_similar_pairs(pairs.union(_with_centres(groups)).distinct(), sets, percent))
+    links = stored(links.union(_connected_in_groups(_unconnected(groups, links), sets, percent)))
     joined = components(links).withColumnRenamed("component", "smallest")
     by_class = classes.select("digest", "node").join(joined, "node", "left").select(
         "digest", F.coalesce("smallest", "node").alias("component"))
@@ -195,6 +197,21 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         F.col("centre").alias("a"), F.col("node").alias("b"))
 
 
+def _with_centres(groups: DataFrame) -> DataFrame:
+    """Pairs (centre, node): each node of a group with the one that shares most signatures."""
+    degree = groups.groupBy("node").agg(F.sum("size").alias("degree"))
+    centred = groups.join(degree, "node").groupBy("group").agg(F.max(F.struct("degree", "node"))["node"].alias("centre"))
+    return groups.join(centred, "group").where("node != centre").select("centre", "node").distinct()
+
+
+def _unconnected(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups whose nodes the links do not all connect."""
+    part = F.coalesce("component", "node")
+    parts = groups.join(components(links), "node", "left").groupBy("group").agg(
+        F.min(part).alias("first"), F.max(part).alias("last"))
+    return groups.join(parts.where("first != last"), "group", "left_semi")
+
+
 def _connected_in_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar nodes of each group; groups has the columns group, node and size."""
     kind = groups.schema["node"].dataType.simpleString()

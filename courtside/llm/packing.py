@@ -1,19 +1,22 @@
 """Hierarchical packing of tokenised documents into training windows of several sizes.
 
 Each document becomes token ids and an end id.  Whole windows are cut from its
-front; the remainder is routed to the smallest tier that holds it.  The longest
-remainders open a window each, and its gap is filled from the shorter tiers,
-largest fitting remainder first.  When none fits whole, one is cut to fill the
-gap, so windows are full.  What is left at the end of a partition goes into
-shorter, exactly full windows and one padded window.
-
-Partitions are packed independently in one pass: nothing is shuffled, and only a
-pool of remainders is held in memory.  A rerun task makes the same windows again.
+front; the remainder is routed to the smallest tier that holds it.  Each tier is
+packed into windows of its own size, the longest tier first: its longest remainder
+opens a window, and the gap is filled from it and the shorter tiers, largest fitting
+remainder first.  When none fits whole, one is cut to fill the gap, so windows are
+full.  What is left at the end of a partition goes into one padded window.
+
+Partitions are packed independently in one pass: texts are not shuffled, and only
+pools of remainders are held in memory.  The pieces are written to the shared folder
+once.  The number of windows that each partition made of each size then places all
+windows of one size in a row, which is cut into step groups of near equal size.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from courtside.llm.arrow_text import plain_text, slices, text_bytes
+from courtside.llm.storage import stored
 
 SLICE_BYTES = 4 << 20
 POOL_DOCUMENTS = 4096
@@ -31,7 +35,9 @@ KEPT_PIECES = 400_000
 WIDE_SPACE = [b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80"]
 
 PIECES = ("start bigint, length bigint, tokens binary, doc_tokens bigint, sequence_id bigint, offset bigint,"
-          " window int, step_id bigint")
+          " window int, number bigint")
+#: A sequence id is the partition's number, moved by so many bits, and the sequence's number in it.
+PARTITION_BITS = 36
 
 
 class PieceTokenizer:
@@ -108,11 +114,13 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WindowPacker:
     """Packs documents into windows; pieces come out as rows of PIECES after the document's key."""
 
-    def __init__(self, tiers: list[int], step_tokens: int, first_id: int):
-        self.tiers, self.step_tokens = sorted(tiers), step_tokens
+    def __init__(self, tiers: list[int], first_id: int):
+        self.tiers = sorted(tiers)
         self.window = self.tiers[-1]
-        self.pool: list[tuple[int, int, int, tuple]] = []  # tokens left, order, start, document
-        self.order, self.next_id, self.first_id = 0, first_id, first_id
+        #: By tier, the remainders it is the smallest to hold: tokens left, order, start, document.
+        self.pools: list[list[tuple[int, int, int, tuple]]] = [[] for _ in self.tiers]
+        self.left = [0] * len(self.tiers)  # tokens in each pool
+        self.order, self.next_id = 0, first_id
         self.made = dict.fromkeys(self.tiers, 0)
 
     def add(self, key, ids: np.ndarray) -> Iterator[tuple]:
@@ -122,56 +130,75 @@ class WindowPacker:
             start += self.window
         if start < len(ids):
             self._keep(document, start)
-        if len(self.pool) >= POOL_DOCUMENTS:
-            yield from self._fill(POOL_DOCUMENTS // 8)
+        if sum(map(len, self.pools)) >= POOL_DOCUMENTS:
+            for tier in reversed(range(len(self.tiers))):
+                yield from self._fill(tier, POOL_DOCUMENTS // 8 // len(self.tiers))
 
     def finish(self) -> Iterator[tuple]:
-        yield from self._fill(0)
-        left = sum(x[0] for x in self.pool)
-        for tier in [*self.tiers[-2::-1], self.window]:
-            while self.pool and (left >= tier or tier == self.window):
-                pieces, room = [], tier
-                while room and self.pool:
-                    room -= self._take(pieces, len(self.pool) - 1, room)
-                left -= tier - room
-                yield from self._close(pieces, tier)
+        for tier in reversed(range(len(self.tiers))):
+            yield from self._fill(tier, 0)
+            if self.pools[tier]:  # all that is left does not fill one window of this tier
+                rest = [x for pool in reversed(self.pools) for x in reversed(pool)]
+                yield from self._close([(document, start, n) for n, _, start, document in rest], self.tiers[tier])
+                return
 
     def _keep(self, document: tuple, start: int) -> None:
         self.order += 1
-        insort(self.pool, (len(document[1]) - start, self.order, start, document))
-
-    def _take(self, pieces: list, at: int, room: int) -> int:
-        tokens, _, start, document = self.pool.pop(at)
+        tokens = len(document[1]) - start
+        tier = bisect_left(self.tiers, tokens)
+        insort(self.pools[tier], (tokens, self.order, start, document))
+        self.left[tier] += tokens
+
+    def _take(self, pieces: list, tier: int, at: int, room: int) -> int:
+        tokens, _, start, document = self.pools[tier].pop(at)
+        self.left[tier] -= tokens
         used = min(tokens, room)
         pieces.append((document, start, used))
         if used < tokens:
             self._keep(document, start + used)
         return used
 
-    def _fill(self, spare: int) -> Iterator[tuple]:
-        """Closes full windows until at most spare remainders, or less than a window, are left."""
-        left = sum(x[0] for x in self.pool)
-        while len(self.pool) > spare and left >= self.window:
+    def _fill(self, tier: int, spare: int) -> Iterator[tuple]:
+        """Closes full windows of a tier until it has at most spare remainders, or too few tokens are left."""
+        size = self.tiers[tier]
+        while len(self.pools[tier]) > spare and sum(self.left[:tier + 1]) >= size:
             pieces: list = []
-            room = self.window - self._take(pieces, len(self.pool) - 1, self.window)
+            room = size - self._take(pieces, tier, -1, size)
             while room:
-                fits = bisect_right(self.pool, (room, self.order + 1)) - 1
-                room -= self._take(pieces, max(fits, 0), room)
-            left -= self.window
-            yield from self._close(pieces, self.window)
-
-    def _close(self, pieces: list, tier: int) -> Iterator[tuple]:
-        step = self.first_id + self.tiers.index(tier) + len(self.tiers) * (
-            self.made[tier] * tier // self.step_tokens)
+                room -= self._take(pieces, *self._fitting(tier, room), room)
+            yield from self._close(pieces, size)
+
+    def _fitting(self, tier: int, room: int) -> tuple[int, int]:
+        """Tier and place of the largest remainder up to this tier that fits, or else of the smallest."""
+        for shorter in range(min(tier, bisect_left(self.tiers, room)), -1, -1):
+            fits = bisect_right(self.pools[shorter], (room, self.order + 1))
+            if fits:
+                return shorter, fits - 1
+        return next(i for i, pool in enumerate(self.pools) if pool), 0
+
+    def _close(self, pieces: list, size: int) -> Iterator[tuple]:
         offset = 0
         for (key, ids), start, length in pieces:
             yield (key, start, length, ids[start:start + length].tobytes(), len(ids), self.next_id, offset,
-                   tier, step)
+                   size, self.made[size])
             offset += length
-        self.made[tier] += 1
+        self.made[size] += 1
         self.next_id += 1
 
 
+def step_groups(made: list[tuple[int, int, int]], step_tokens: int) -> list[tuple[int, int, int, int, int]]:
+    """Rows of partition, window size, windows before it, all windows and step groups of that size.
+
+    made has the number of windows by partition and size.
+    """
+    rows, total = [], Counter()
+    for partition, size, n in sorted(made):
+        rows.append((partition, size, total[size]))
+        total[size] += n
+    return [(partition, size, before, total[size], -(-total[size] // max(step_tokens // size, 1)))
+            for partition, size, before in rows]
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
                    end_id: int = 1, tiers: tuple[int, ...] = (256, 512, 1024, 2048),
                    step_tokens: int = 1 << 19) -> DataFrame:
@@ -180,8 +207,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
     Columns: the key; start and length in the document's ids; tokens (the ids as
     little-endian unsigned 32-bit numbers); doc_tokens (ids of the document with
     its end id); sequence_id; offset in the sequence; window (the sequence's size);
-    step_id (sequences of one size that together hold at most step_tokens).  Each
-    id is in exactly one piece.  A NULL or empty text has its end id alone; equal
+    step_id (sequences of one size that together hold at most step_tokens; the groups
+    of one size differ by at most one sequence).  Each id is in exactly one piece.  A NULL or empty text has its end id alone; equal
     rows are packed as often as they occur; other columns are left out.  An empty
     table gives no rows.  tokenizer_file is read on the driver.
     """
@@ -191,11 +218,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
     kind = rows.schema["key"].dataType.simpleString()
     schema = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("tokens", pa.binary()),
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
-                        ("window", pa.int32()), ("step_id", pa.int64())])
+                        ("window", pa.int32()), ("number", pa.int64())])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
-        packer = WindowPacker(list(tiers), step_tokens, TaskContext.get().partitionId() << 36)
+        packer = WindowPacker(list(tiers), TaskContext.get().partitionId() << PARTITION_BITS)
         key_type = None
         for batch in batches:
             key_type = batch.schema.field(0).type
@@ -209,7 +236,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
         if key_type is not None:
             yield from _batch(list(packer.finish()), schema, key_type)
 
-    return rows.mapInArrow(pack, f"key {kind}, {PIECES}").withColumnRenamed("key", key)
+    pieces = stored(rows.mapInArrow(pack, f"key {kind}, {PIECES}")).withColumn(
+        "partition", F.shiftright("sequence_id", PARTITION_BITS))
+    made = pieces.groupBy("partition", "window").agg(F.max("number") + 1).collect()  # a row per partition and size
+    groups = docs.sparkSession.createDataFrame(
+        step_groups([tuple(r) for r in made], step_tokens),
+        "partition bigint, window int, before bigint, total bigint, groups bigint")
+    place = F.array_position(F.array(*[F.lit(t) for t in sorted(tiers)]), F.col("window")) - 1
+    step = F.expr("(before + number) * groups div total") * len(tiers) + place
+    return pieces.join(F.broadcast(groups), ["partition", "window"]).select(
+        F.col("key").alias(key), "start", "length", "tokens", "doc_tokens", "sequence_id", "offset", "window",
+        step.alias("step_id"))
 
 
 def _batch(rows: list[tuple], schema: pa.Schema, key_type: pa.DataType) -> Iterator[pa.RecordBatch]:

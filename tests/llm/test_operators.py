@@ -72,6 +72,27 @@ def test_packing_holds_every_token_once(spark, docs, texts):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_packing_uses_every_tier_and_balances_steps(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    sizes = [6, 12, 14, 25, 30, 50, 60]
+    rows = [(i, " ".join("a" * (sizes[i % 7] - 1))) for i in range(700)]
+    found = packing.pack_documents(spark.createDataFrame(rows, "doc_id int, text string").repartition(4), path,
+                                   tiers=(16, 32, 64), step_tokens=640).collect()
+    windows, steps = collections.Counter(), collections.defaultdict(set)
+    for r in found:
+        assert r.offset + r.length <= r.window
+        if r.offset == 0 and r.length == r.doc_tokens:  # it opens a window of the smallest size that holds it
+            assert r.window == next(t for t in (16, 32, 64) if t >= r.length)
+        steps[r.window, r.step_id].add(r.sequence_id)
+    for (window, _), held in steps.items():
+        windows[window] += len(held)
+    assert len({step for _, step in steps}) == len(steps)
+    for size in (16, 32, 64):
+        held = [len(s) for (window, _), s in steps.items() if window == size]
+        assert windows[size] > 20 and max(held) * size <= 640 and max(held) - min(held) <= 1
+        assert len(held) == -(-windows[size] * size // 640)
+
+
 @pytest.mark.parametrize("frequent, members", [(16, 512), (2, 5)])  # the second compares almost all in small slices
 def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch, frequent, members):
     monkeypatch.setattr(ngram_join, "FREQUENT", frequent)

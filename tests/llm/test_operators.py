@@ -229,3 +229,24 @@ def test_licenses_come_from_the_nearest_directory(spark):
     found = license_scan.scan_licenses(files, "path", "path", "text", F.col("path").endswith("LICENSE")).collect()
     assert {r.path: r.license for r in found} == {
         "a/LICENSE": "MIT", "a/b/c/x": "proprietary", "a/b/LICENSE": "proprietary", "a/y": "MIT", "z": None}
+
+
+def test_real_licence_texts_are_recognised_among_many_files(spark):
+    """Shortened licence files and headers as projects have them; the names in them are made up."""
+    grant = license_scan.TEMPLATES["MIT"][1].replace("copy of", "copy\nof").replace("without limitation", "without\nlimitation")
+    bsd = "Copyright (c) 2001, Ann Example\nAll rights reserved.\n\n" + license_scan.TEMPLATES["BSD-2-Clause"][1]
+    third = "\n\n3. Neither the name of Example Inc nor the names of its\n contributors may be used to endorse or promote" \
+        " products derived from\n this software without specific prior written permission."
+    expected = {
+        "MIT": f"MIT License\n\nCopyright (c) 2001 Ann Example\n\n{grant}\n\nThe above copyright notice", "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + third,
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the"
+                   " MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\n\nx()",
+        "LGPL-3.0": "# This library is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Lesser"
+                    " General Public License as published\n# by the Free Software Foundation, either version 3 of the License, or"
+                    "\n# (at your option) any later version.\n#\nimport x", "ISC": license_scan.TEMPLATES["ISC"][1]}
+    rows = [(name, text) for name, text in expected.items()] + [("and", "Released under the MIT License and")]
+    rows += [(f"prose {i}", f"This one and that one and the word{i}.") for i in range(2000)]
+    files = spark.createDataFrame(rows, "path string, text string")
+    found = {r.path: r.license for r in license_scan.scan_licenses(files, "path", "path", "text", F.lit(False)).collect()}
+    assert {k: v for k, v in found.items() if v} == {**{name: name for name in expected}, "and": "MIT"}

@@ -4,19 +4,28 @@
     records.write.format("warc").mode("append").save("hdfs:///archives/june")
     spark.read.format("warc").load("hdfs:///archives/june").where("record_type = 'response'")
 
-Every record is a gzip member of its own that states its compressed length, so a
-reader that has seen the headers can jump over a payload without unpacking it.
+A folder, or a single file, of any .warc and .warc.gz archives can be read.  Every record
+written here is a gzip member of its own that states its compressed length, so a
+reader that has seen the headers can jump over a payload without unpacking it.  Other
+archives are read from front to back.
 Equality filters on record_type, record_id, target_uri, refers_to and payload_digest
 are applied to the headers.  The option payload=false leaves all
 payloads packed.
 
-A task writes one file.  Only files named in a manifest, which is written when all
-tasks are done, are read: a failed or repeated task leaves no records behind.
+payload is the body of a response as it was stored, and the whole block of records other
+than responses and revisits.
+
+A task writes one file.  A manifest that is written when all tasks are done names them.
+In a folder with manifests, files written here that none of them names are not read: a
+failed or repeated task leaves no records behind.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -35,6 +44,9 @@ FILTERED = ("record_id", "record_type", "target_uri", "refers_to", "payload_dige
 ROWS = 1000
 #: Length of a gzip header with the extra field "sl": the lengths of the packed and the plain record.
 GZIP_HEAD = 24
+#: Names that tasks give to their files.
+OWN_NAME = re.compile(r"records-[0-9a-f]{32}\.warc\.gz")
+HTTP_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 
 
 def register(spark: SparkSession) -> None:
@@ -44,6 +56,8 @@ def register(spark: SparkSession) -> None:
 
 
 class WarcFile(InputPartition):
+    """An archive, by its path in the file system of the folder."""
+
     def __init__(self, path: str):
         self.path = path
 
@@ -75,7 +89,7 @@ class WarcSource(DataSource):
 
 
 class WarcReader(DataSourceReader):
-    """Plans one partition for each archive of the folder's manifests."""
+    """Plans one partition for each archive of a folder."""
 
     def __init__(self, path: str, payload: bool):
         self.path, self.payload, self.wanted = path.rstrip("/"), payload, {}
@@ -89,17 +103,25 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[WarcFile]:
         files, folder = _open(self.path)
-        found = files.get_file_info(fs.FileSelector(folder))
-        names = []
+        if files.get_file_info(folder).type == fs.FileType.File:
+            return [WarcFile(folder)]
+        found = files.get_file_info(fs.FileSelector(folder, recursive=True))
+        named, finished = set(), False
         for info in found:
             if info.base_name.endswith(".manifest"):
+                finished = True
                 with files.open_input_stream(info.path) as file:
-                    names += json.loads(file.read())
-        return [WarcFile(f"{self.path}/{name}") for name in sorted(names)]
-
-    def read(self, partition: WarcFile) -> Iterator[pa.RecordBatch]:
+                    named.update(json.loads(file.read()))
+        archives = [i for i in found if i.type == fs.FileType.File and i.base_name.endswith((".warc", ".warc.gz"))]
+        return [WarcFile(i.path) for i in sorted(archives, key=lambda i: i.path)
+                if not finished or i.base_name in named or not OWN_NAME.fullmatch(i.base_name)]
+
+    def read(self, partition: WarcFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # Spark's only partition of a folder without archives
+            return
+        files = _open(self.path)[0]
         rows: list[tuple] = []
-        for headers, block in read_records(partition.path, self._wants if self.wanted else None, self.payload):
+        for headers, block in read_records(files, partition.path, self._wants if self.wanted else None, self.payload):
             row = _row(headers, block, self.payload)
             if all(row[FIELDS.index(k)] == v for k, v in self.wanted.items()):
                 rows.append(row)
@@ -114,23 +136,26 @@ class WarcReader(DataSourceReader):
 
 
 FIELDS = [part.split()[0] for part in SCHEMA.split(",")]
-HEADER_OF = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
-             "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
+HEADER_OF = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
+             "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest"}
 
 
 def _named(headers: dict[str, str], field: str) -> str | None:
     value = headers.get(HEADER_OF[field])
-    if value is not None and field in ("record_id", "refers_to"):
+    if value is not None and field in ("record_id", "refers_to", "target_uri"):
         return value.strip("<>")
     return value
 
 
 def _row(headers: dict[str, str], block: bytes, payload: bool) -> tuple:
-    http, _, body = block.partition(b"\r\n\r\n")
-    size = next((int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.startswith(b"Content-Length:")), None)
-    is_response = headers["WARC-Type"] == "response"
-    return (*(_named(headers, f) for f in FILTERED[:2]), _named(headers, "target_uri"), _named(headers, "refers_to"),
-            _named(headers, "payload_digest"), size, body if payload and is_response else None)
+    kind, size, body = headers.get("warc-type"), int(headers["content-length"]), block
+    if kind in ("response", "revisit") and headers.get("content-type", "").lower().startswith("application/http"):
+        http, end, body = block.partition(b"\r\n\r\n")
+        size -= len(http) + len(end)
+        if kind == "revisit":  # the payload is elsewhere; its length may be stated
+            stated = HTTP_LENGTH.search(http)
+            size = int(stated[1]) if stated else None
+    return (*(_named(headers, f) for f in FILTERED), size, body if payload and kind != "revisit" else None)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -138,43 +163,82 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], FIELDS)
 
 
-def read_records(path: str, wants=None, payload: bool = True) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record; of a record that wants(headers) refuses, only the headers are unpacked.
+def _headers(text: bytes) -> dict[str, str]:
+    """A record's named fields, by name in lower case."""
+    lines = re.sub(r"\r?\n[ \t]+", " ", text.decode(errors="replace")).splitlines()  # a field may go on in the next line
+    fields = (line.partition(":") for line in lines[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
+
 
-    Without payload, a block ends after its own headers.
+def read_records(files: fs.FileSystem, name: str, wants=None,
+                 payload: bool = True) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record; of a record that wants(headers) refuses, only the headers are kept.
+
+    Without payload, a block may end after its own headers.
     """
-    files, name = _open(path)
     with files.open_input_file(name) as file:
         end, at = file.size(), 0
         while at < end:
             file.seek(at)
             head = file.read(min(4096, end - at))
+            if head[:4] != b"\x1f\x8b\x08\x04" or head[10:16] != b"\x0c\x00sl\x08\x00":
+                file.seek(at)
+                yield from _records_in_order(file, head[:2] == b"\x1f\x8b", name, wants)
+                return
             packed, _ = struct.unpack("<II", head[16:GZIP_HEAD])
             unpack = zlib.decompressobj(-15)
             plain = unpack.decompress(head[GZIP_HEAD:packed])
             while b"\r\n\r\n" not in plain and file.tell() < at + packed:
                 plain += unpack.decompress(file.read(min(4096, at + packed - file.tell())))
             text, _, block = plain.partition(b"\r\n\r\n")
-            headers = dict(line.split(": ", 1) for line in text.decode().split("\r\n")[1:])
+            headers = _headers(text)
             if wants is None or wants(headers):
                 while file.tell() < at + packed and (payload or b"\r\n\r\n" not in block):
                     block += unpack.decompress(file.read(min(1 << 20, at + packed - file.tell())))
-                yield headers, block[:int(headers["Content-Length"])]
+                yield headers, block[:int(headers["content-length"])]
             at += packed
 
 
+def _records_in_order(file: pa.NativeFile, packed: bool, name: str, wants) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The records from here to the end of a plain archive, or of one in any number of gzip members."""
+    stream = io.BufferedReader(gzip.GzipFile(fileobj=file) if packed else file, 1 << 20)
+    while line := stream.readline():
+        if not line.strip():  # empty lines end a record
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"{name} holds something other than WARC records")
+        text = [line]
+        while (line := stream.readline()).strip():
+            text.append(line)
+        headers = _headers(b"".join(text))
+        left = int(headers["content-length"])
+        if wants is None or wants(headers):
+            block = stream.read(left)
+            left -= len(block)
+            if not left:
+                yield headers, block
+        else:
+            while left and (skipped := len(stream.read(min(left, 1 << 20)))):
+                left -= skipped
+        if left:
+            raise EOFError(f"{name} ends within a record")
+
+
 def record_bytes(row) -> bytes:
     """One packed record of a row with the columns of SCHEMA."""
-    payload = bytes(row["payload"] or b"") if row["record_type"] == "response" else b""
-    block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-             f"Content-Length: {row['payload_bytes']}\r\n\r\n").encode() + payload
+    http = row["record_type"] in ("response", "revisit")
+    block = bytes(row["payload"] or b"") if row["record_type"] != "revisit" else b""
+    if http:
+        block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+                 f"Content-Length: {row['payload_bytes']}\r\n\r\n").encode() + block
     headers = {"WARC-Type": row["record_type"], "WARC-Record-ID": f"<{row['record_id']}>",
                "WARC-Target-URI": row["target_uri"] and quote(row["target_uri"], safe=";/?:@&=+$,#%!*'()~[]"),
                "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Payload-Digest": row["payload_digest"],
                "WARC-Refers-To": row["refers_to"] and f"<{row['refers_to']}>",
                "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                if row["record_type"] == "revisit" else None,
-               "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
+               "Content-Type": "application/http; msgtype=response" if http else "application/octet-stream",
+               "Content-Length": str(len(block))}
     text = "".join(f"{k}: {v}\r\n" for k, v in headers.items() if v is not None)
     plain = b"WARC/1.1\r\n" + text.encode() + b"\r\n" + block + b"\r\n\r\n"
     pack = zlib.compressobj(3, zlib.DEFLATED, -15)

@@ -1,6 +1,7 @@
 """The corpus operators on small tables made up for these tests, against plain Python versions."""
 
 import collections
+import gzip
 import itertools
 import os
 import random
@@ -222,6 +223,43 @@ def test_archives_give_back_their_pages(spark):
     assert [r.record_id for r in records.where("record_type = 'revisit'").collect()] == ["urn:page:1"]
 
 
+def test_archives_of_other_programs_are_read(spark, tmp_path):
+    """Records made up for this test, laid out as crawlers write them: one gzip member each, one in all, or plain."""
+    warc.register(spark)
+
+    def record(name, kind, block, content="application/http; msgtype=response"):
+        return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{name}>\r\nwarc-target-uri: http://{name}\r\n"
+                f"Content-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    def several(name):
+        return [record(f"{name}1", "warcinfo", b"software: x\r\n", "application/warc-fields"),
+                record(f"{name}2", "response", b"HTTP/1.1 200 OK\r\ncontent-length: 7\r\n\r\n\r\n\r\nabc"),
+                record(f"{name}3", "conversion", b"plain text", "text/plain")]
+
+    (tmp_path / "day 1").mkdir()
+    (tmp_path / "day 1" / "a.warc.gz").write_bytes(b"".join(gzip.compress(r) for r in several("a")))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(several("b"))))
+    (tmp_path / "c.warc").write_bytes(b"".join(several("c")))
+    records = spark.read.format("warc").load(str(tmp_path))
+    found = {r.record_id: (r.target_uri, r.payload_bytes, bytes(r.payload)) for r in records.collect()}
+    assert found == {f"urn:x:{f}{n}": (f"http://{f}{n}", len(body), body) for f in "abc"
+                     for n, body in ((1, b"software: x\r\n"), (2, b"\r\n\r\nabc"), (3, b"plain text"))}
+    responses = spark.read.format("warc").load(str(tmp_path)).where("record_type = 'response'")
+    assert responses.count() == 3
+    assert spark.read.format("warc").load(str(tmp_path / "c.warc")).count() == 3
+    copy = str(tmp_path / "copy")
+    records.write.format("warc").mode("append").save(copy)
+    again = spark.read.format("warc").load(copy).collect()
+    assert {r.record_id: (r.target_uri, r.payload_bytes, bytes(r.payload)) for r in again} == found
+
+
+def test_archives_without_records_give_no_rows(spark, tmp_path):
+    warc.register(spark)
+    pages = spark.createDataFrame([], "page_id int, url string, html string")
+    warc.archive_records(pages).write.format("warc").mode("append").save(str(tmp_path))
+    assert spark.read.format("warc").load(str(tmp_path)).count() == 0
+
+
 def test_licenses_come_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x", "no words on it"), ("a/b/LICENSE", "All rights reserved."),

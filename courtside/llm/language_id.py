@@ -5,8 +5,8 @@ stored in a few hashed slots; the AND of those slots gives every language that
 uses the sequence.  A text's share of sequences per language, corrected for the
 filter's false positives, decides.
 
-The filter is fitted on a bounded sample of labelled documents and has a fixed
-size, so it is sent to all tasks.  Prediction reads every text whole, in place.
+The filter is fitted on a bounded sample of labelled documents.  Its size depends only
+on the number of languages, so it is sent to all tasks.  Prediction reads every text whole, in place.
 """
 
 from __future__ import annotations
@@ -25,13 +25,16 @@ SLICE_BYTES = 2 << 20
 GRAM = 4
 SLOT_BITS = 20
 MIXERS = (0x1E3779B1, 0x25EBCA77, 0x32B2AE3D)  # below 2^30: products with a code fit 64 bits
-MAX_LANGUAGES = 63
+WORD_BITS = 64
 UNDETERMINED = "und"
 
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """languages: names by bit.  slots: language bits by slot.  usual: the commonest language."""
+    """languages: names by bit.  slots: language bits by word and slot.  usual: the commonest language.
+
+    A word holds the bits of WORD_BITS languages; there are as many words as the languages need.
+    """
 
     languages: list[str]
     slots: np.ndarray
@@ -39,8 +42,9 @@ class LanguageFilter:
 
     def false_positives(self) -> np.ndarray:
         """Per language, the chance that a sequence it lacks seems present."""
-        bits = [np.count_nonzero(self.slots >> np.uint64(i) & np.uint64(1)) for i in range(len(self.languages))]
-        return (np.array(bits) / len(self.slots)) ** len(MIXERS)
+        bits = [np.count_nonzero(self.slots[i // WORD_BITS] & self.slots.dtype.type(1 << i % WORD_BITS))
+                for i in range(len(self.languages))]
+        return (np.array(bits) / self.slots.shape[1]) ** len(MIXERS)
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,13 +86,10 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
     left out.  Without any labelled text the filter knows no language.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    known = labelled.groupBy(F.col(lang).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(
-        MAX_LANGUAGES + 1).collect()
-    if len(known) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages are labelled")
+    known = labelled.groupBy(F.col(lang).alias("lang")).count().orderBy(F.desc("count"), "lang").collect()
     names = sorted(r["lang"] for r in known)
     if not names:
-        return LanguageFilter([], np.zeros(1 << SLOT_BITS, np.uint64), 0)
+        return LanguageFilter([], np.zeros((1, 1 << SLOT_BITS), np.uint64), 0)
     number = F.create_map(*[F.lit(x) for i, n in enumerate(names) for x in (n, i)])
     share = F.create_map(*[F.lit(x) for r in known for x in (r["lang"], min(1.0, sample_documents / r["count"]))])
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
@@ -107,28 +108,32 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
 
     counts = sample.mapInArrow(count, "lang int, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    rate = counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))  # at most 63 rows
+    rate = counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))  # a row per language
     used = rate.withColumn("top", F.max("rate").over(Window.partitionBy("gram"))).where(
         F.col("rate") >= least_share * F.col("top"))
     slots = [F.shiftrightunsigned(F.col("gram").cast("bigint") * F.lit(m) % F.lit(1 << 32), 32 - SLOT_BITS)
              for m in MIXERS]
-    stored = used.select(F.explode(F.array(*slots)).alias("slot"), F.expr("shiftleft(1L, lang)").alias("bit")).groupBy(
-        "slot").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most one row per slot
-    table = np.zeros(1 << SLOT_BITS, np.uint64)
-    table[stored["slot"].to_numpy()] = stored["bits"].to_numpy().astype(np.uint64)
+    stored = used.select(
+        F.explode(F.array(*slots)).alias("slot"), F.expr(f"lang div {WORD_BITS}").alias("word"),
+        F.expr(f"shiftleft(1L, lang % {WORD_BITS})").alias("bit")).groupBy("slot", "word").agg(
+        F.bit_or("bit").alias("bits")).toArrow()  # at most one row per slot and word
+    table = np.zeros((-(-len(names) // WORD_BITS), 1 << SLOT_BITS), np.uint64)
+    table[stored["word"].to_numpy(), stored["slot"].to_numpy()] = stored["bits"].to_numpy().astype(np.uint64)
     return LanguageFilter(names, table, names.index(known[0]["lang"]))
 
 
 def predict(texts: pa.Array, model: LanguageFilter) -> tuple[np.ndarray, np.ndarray]:
     """Per text of a null-free column, the number of its language and the share of sequences it explains."""
     codes, bounds = grams(texts)
-    bits = np.full(len(codes), (1 << 63) - 1, np.uint64).astype(model.slots.dtype)
-    for slots in slots_of(codes):
-        bits &= model.slots[slots]
+    slots = slots_of(codes)
     size = np.maximum(np.diff(bounds), 1)
     wrong = model.false_positives()
-    shares = np.stack([(sums(bits >> i & 1, bounds) / size - wrong[i]) / max(1 - wrong[i], 1e-9)
-                       for i in range(len(model.languages))])
+    shares = np.empty((len(model.languages), len(texts)))
+    for i in range(len(model.languages)):
+        if i % WORD_BITS == 0:
+            bits = np.bitwise_and.reduce([model.slots[i // WORD_BITS][s] for s in slots])
+        explained = sums((bits >> i % WORD_BITS & 1).astype(np.uint8), bounds) / size
+        shares[i] = (explained - wrong[i]) / max(1 - wrong[i], 1e-9)
     best = np.where(shares.max(0) > 0, shares.argmax(0), model.usual)
     return best, np.clip(shares.max(0), 0, 1)
 

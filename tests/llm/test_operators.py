@@ -201,6 +201,18 @@ def test_languages_of_unseen_texts(spark):
     assert {r.language.lang for r in language_id.identify_languages(table, nothing).collect()} == {"und"}
 
 
+def test_many_languages_are_told_apart(spark):
+    """150 made-up languages, each with some words of its own."""
+    draw, rows = random.Random(2), []
+    for lang in range(150):
+        own = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(6)]
+        rows += [(4 * lang + i, " ".join(draw.choices(own, k=30)), f"l{lang:03}") for i in range(4)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    model = language_id.fit_languages(table.where("doc_id % 4 > 0"))
+    found = language_id.identify_languages(table.where("doc_id % 4 = 0"), model).collect()
+    assert len(found) == 150 and all(r.language.lang == r.lang for r in found)
+
+
 def test_byte_model_prefers_texts_like_its_training(docs):
     scored = language_model.score_texts(docs.withColumn("training", F.col("doc_id") != 7), "training")
     found = {r.doc_id: r for r in scored.collect()}

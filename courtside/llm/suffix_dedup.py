@@ -10,6 +10,8 @@ A repeated string of LENGTH bytes is found in three steps.
    their successor are sorted; all others are induced by scanning the buckets of first
    bytes.  Neighbours whose common prefix reaches LENGTH are equal windows, and the
    smallest key among their documents keeps the passage.
+   Around a frequent anchor many documents have text of their own.  Its fragments are
+   cut into single windows, dealt by a digest of all their bytes: equal ones still meet.
 3. The spans found go back to the documents.
 
 Documents are read in parts of bounded size.  A part sends each anchor and each
@@ -19,6 +21,7 @@ fragment once, however many of its documents hold it.
 from __future__ import annotations
 
 import math
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,11 @@ ANCHOR = 20
 SLICE_BYTES = 1 << 20
 PART_BYTES = 24 << 20
 BUCKET_BYTES = 4 << 20
+#: An anchor with more bytes of fragments than this share of a bucket is frequent.
+FREQUENT_SHARE = 0.25
+#: Buckets of single windows for each bucket of fragments; each byte of text may start a window.
+WINDOW_BUCKETS = 8
+DIGEST = 16
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -72,6 +80,28 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     return least[first], rows[first], inside[first], inside[last]
 
 
+def content_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes between each first and end, good enough to estimate how many differ."""
+    powers = np.full(len(data) + 1, MULTIPLIER, np.uint64)
+    powers[0] = 1
+    powers = np.cumprod(powers, dtype=np.uint64)
+    total = np.append(np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], dtype=np.uint64))
+    return mixed((total[end] - total[first]) * powers[len(data) - first])
+
+
+def merged_windows(digests: bytes, places: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Of each distinct digest: four of its bytes as a number, the digest, and its places as bytes."""
+    low, high = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+    order = np.lexsort((low, high))
+    low, high = low[order], high[order]
+    first = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1])))
+    column = lambda ends, values: pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(first), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(values)]).cast(pa.binary())
+    names = np.stack((low[first], high[first]), 1)
+    return (low[first] & np.uint64(0xFFFFFFFF), column(np.arange(len(first) + 1) * DIGEST, names.tobytes()),
+            column(np.append(first, len(order)) * 16, places[order].tobytes()))
+
+
 def suffix_order(data: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
     """The wanted positions, sorted by at least the first depth bytes from there (two-stage sorting)."""
     n = len(data)
@@ -207,29 +237,50 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
             yield data, keys[a:b], offsets, (anchor >> shift, *rest)
 
     def anchors(table: pa.Table) -> pa.Table:
-        found = [(r[0], keys[r[1]]) for _, keys, _, r in runs(table)]
-        anchor, owner = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(anchor)
-        anchor, owner = anchor[order], owner[order]
-        first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else order
+        found = [(r[0], keys[r[1]], content_hashes(data, r[2], r[3] + length), r[3] - r[2] + length)
+                 for data, keys, _, r in runs(table)]
+        anchor, owner, content, size = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((content, anchor))
+        anchor, owner, content, size = anchor[order], owner[order], content[order], size[order]
+        new = np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]
+        size[1:][~new[1:] & (content[1:] == content[:-1])] = 0  # equal fragments are sent once
+        first = np.flatnonzero(new)
         several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first) if len(first) else first > 0
         part = np.full(len(first), table["part"][0].as_py(), np.int32)
-        return pa.table({"anchor": anchor[first].view(np.int64), "part": part, "several": several})
+        return pa.table({"anchor": anchor[first].view(np.int64), "part": part, "several": several,
+                         "bytes": np.add.reduceat(size, first) if len(first) else first})
 
     def fragments(table: pa.Table, wanted: pa.Table) -> pa.Table:
-        known = np.sort(wanted["anchor"].to_numpy().view(np.uint64))
+        known = wanted["anchor"].to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        known, frequent = known[order], wanted["frequent"].to_numpy()[order]
         held: dict[tuple[int, bytes], list] = {}
+        digests, starts = [], [np.zeros((0, 2), np.int64)]
         for data, keys, offsets, (anchor, row, first, last) in runs(table) if len(known) else ():
             raw = data.tobytes()
-            keep = known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor
+            place = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
+            shared, alone = known[place] == anchor, frequent[place]
+            keep = shared & ~alone
             bucket = mixed(anchor) % np.uint64(buckets)
             for h, k, at, a, b in zip(*(x[keep].tolist() for x in (
                     bucket, keys[row], first - offsets[row], first, last))):
                 held.setdefault((h, raw[a:b + length]), []).append((k, at))
+            row, first, last = (x[shared & alone] for x in (row, first, last))
+            count = last - first + 1
+            row = np.repeat(row, count)
+            window = np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(row))
+            digests.append(b"".join([blake2b(raw[i:i + length], digest_size=DIGEST).digest() for i in window.tolist()]))
+            starts.append(np.stack((keys[row], window - offsets[row]), 1))
         places = [np.array(p, np.int64).tobytes() for p in held.values()]
-        return pa.table({
+        whole = pa.table({
             "bucket": pa.array([k[0] for k in held], pa.int32()), "fragment": pa.array([k[1] for k in held], pa.binary()),
             "places": pa.array(places, pa.binary())})
+        if not any(digests):
+            return whole
+        number, digest, places = merged_windows(b"".join(digests), np.concatenate(starts))
+        number = buckets + (number % np.uint64(WINDOW_BUCKETS * buckets)).astype(np.int32)
+        return pa.concat_tables([whole, pa.table(
+            {"bucket": pa.array(number, pa.int32()), "fragment": digest, "places": places})])
 
     def found_again(table: pa.Table) -> pa.Table:
         coded = table["fragment"].combine_chunks().dictionary_encode()
@@ -237,7 +288,10 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
         places = [np.frombuffer(p, np.int64).reshape(-1, 2) for p in table["places"].to_pylist()]
         first_keys = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
         np.minimum.at(first_keys, codes, np.array([p[:, 0].min() for p in places]))
-        holders, offsets = earliest_holders(coded.dictionary.to_pylist(), first_keys, length)
+        if table["bucket"][0].as_py() < buckets:
+            holders, offsets = earliest_holders(coded.dictionary.to_pylist(), first_keys, length)
+        else:  # digests of single windows
+            holders, offsets = first_keys, np.arange(len(first_keys) + 1)
         new = np.append(True, holders[1:] != holders[:-1])
         new[offsets[:-1]] = True
         cuts = np.flatnonzero(new)  # stretches of windows of one fragment with one earliest holder
@@ -274,10 +328,12 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
         return pa.table({"row": table["row"], "kept": pa.array(kept, pa.binary()), "spans": pa.array(gone, spans_type)})
 
     by_part = texts.groupBy("part")  # one exchange of the texts serves all three passes
-    seen = by_part.applyInArrow(anchors, "anchor bigint, part int, several boolean")
+    seen = by_part.applyInArrow(anchors, "anchor bigint, part int, several boolean, bytes bigint")
     here = Window.partitionBy("anchor")
     shared = seen.withColumn("shared", F.max("several").over(here) | (
-        F.min("part").over(here) != F.max("part").over(here))).where("shared").select("part", "anchor")
+        F.min("part").over(here) != F.max("part").over(here))).withColumn(
+        "frequent", F.sum("bytes").over(here) > FREQUENT_SHARE * BUCKET_BYTES).where("shared").select(
+        "part", "anchor", "frequent")
     pieces = by_part.cogroup(shared.groupBy("part")).applyInArrow(
         fragments, "bucket int, fragment binary, places binary")
     spans = pieces.groupBy("bucket").applyInArrow(found_again, "key bigint, start bigint, end bigint")

@@ -7,7 +7,7 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import GroupedData, functions as F
 
 from courtside.llm import (
     decontamination, language_id, language_model, license_scan, ngram_join, packing, quality_rules, sharding,
@@ -163,6 +163,37 @@ def test_cut_repeats_matches_plain_search(docs, texts):
     assert suffix_dedup.cut_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_common_line_does_not_fill_one_bucket(spark, monkeypatch):
+    """Made-up documents that share a line, each with text of its own around it."""
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(suffix_dedup, "PART_BYTES", 100_000)
+    draw, line, texts = random.Random(4), "the same line stands in every document of this small table", {}
+    for key in range(2500):
+        own = ["".join(draw.choices("abcdefgh", k=70)) for _ in range(2)]
+        texts[key] = f"{own[0]}{line}{own[1]}"
+    largest = []
+    apply = GroupedData.applyInArrow
+
+    def measured(self, func, schema):
+        if "fragment" in self._df.columns:
+            size = F.sum(F.octet_length("fragment"))
+            largest.append(self._df.groupBy("bucket").agg(size.alias("size")).agg(F.max("size")).first()[0])
+        return apply(self, func, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept).decode() for r in suffix_dedup.cut_repeats(docs).collect()}
+    first, expected = {}, {}
+    for key, text in texts.items():
+        gone = set()
+        for i in range(len(text) - 49):
+            if first.setdefault(text[i:i + 50], key) < key:
+                gone.update(range(i, i + 50))
+        expected[key] = "".join(c for i, c in enumerate(text) if i not in gone)
+    assert found == expected
+    assert 0 < max(largest) < 2 * 20_000
+
+
 def test_leaks_are_exact_phrases(spark, docs, texts):
     passage = texts[20].split(". ")[1].split("\n")[0].split()
     items = spark.createDataFrame([(1, " ".join(passage[:12])), (2, "One"), (3, None), (4, "nowhere to find")],

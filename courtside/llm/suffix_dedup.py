@@ -33,11 +33,10 @@ from courtside.llm.hashing import mixed
 ANCHOR = 20
 SLICE_BYTES = 1 << 20
 PART_BYTES = 24 << 20
-BUCKET_BYTES = 4 << 20
-#: An anchor with more bytes of fragments than this share of a bucket is frequent.
-FREQUENT_SHARE = 0.25
+#: An anchor with more bytes of fragments than this is frequent.
+BUCKET_BYTES = 1 << 20
 #: Buckets of single windows for each bucket of fragments; each byte of text may start a window.
-WINDOW_BUCKETS = 8
+WINDOW_BUCKETS = 2
 DIGEST = 16
 MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -332,7 +331,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     here = Window.partitionBy("anchor")
     shared = seen.withColumn("shared", F.max("several").over(here) | (
         F.min("part").over(here) != F.max("part").over(here))).withColumn(
-        "frequent", F.sum("bytes").over(here) > FREQUENT_SHARE * BUCKET_BYTES).where("shared").select(
+        "frequent", F.sum("bytes").over(here) > BUCKET_BYTES).where("shared").select(
         "part", "anchor", "frequent")
     pieces = by_part.cogroup(shared.groupBy("part")).applyInArrow(
         fragments, "bucket int, fragment binary, places binary")

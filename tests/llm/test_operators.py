@@ -191,7 +191,7 @@ def test_a_common_line_does_not_fill_one_bucket(spark, monkeypatch):
                 gone.update(range(i, i + 50))
         expected[key] = "".join(c for i, c in enumerate(text) if i not in gone)
     assert found == expected
-    assert 0 < max(largest) < 2 * 20_000
+    assert 0 < max(largest) < 3 * 20_000
 
 
 def test_leaks_are_exact_phrases(spark, docs, texts):

@@ -24,15 +24,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from courtside.llm.arrow_text import plain_text, slices, text_bytes
+from courtside.llm.arrow_text import plain_text, slices
 from courtside.llm.storage import stored
+from courtside.llm.tokenizing import worker_tokenizer
 
 SLICE_BYTES = 4 << 20
 POOL_DOCUMENTS = 4096
-#: Distinct text pieces whose ids a worker remembers before it starts anew.
-KEPT_PIECES = 400_000
-#: UTF-8 starts of the white space characters beyond ASCII.
-WIDE_SPACE = [b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80"]
 
 PIECES = ("start bigint, length bigint, tokens binary, doc_tokens bigint, sequence_id bigint, offset bigint,"
           " window int, number bigint")
@@ -40,77 +37,6 @@ PIECES = ("start bigint, length bigint, tokens binary, doc_tokens bigint, sequen
 PARTITION_BITS = 36
 
 
-class PieceTokenizer:
-    """Token ids of texts, by encoding each distinct piece of text once.
-
-    A byte-level BPE vocabulary splits a text before it merges.  Texts are cut
-    only where that split always cuts too: before a lone space or line feed
-    between visible characters, after such a line feed, and between an ASCII
-    letter or digit and ASCII punctuation.  The ids equal those of the whole text.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # a marker's name in a text is plain text
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a null-free text column, and the n + 1 offsets of its rows in them."""
-        data, offsets = text_bytes(texts)
-        starts = np.append(np.flatnonzero(piece_starts(data, offsets)), len(data))
-        pieces = pa.LargeBinaryArray.from_buffers(
-            pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
-        coded = pieces.dictionary_encode()
-        names = coded.dictionary.to_pylist()
-        if len(self.known) > KEPT_PIECES:
-            self.known = {}
-        known = self.known
-        new = [x for x in names if x not in known]
-        for x, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[x] = np.array(encoding.ids, "<u4").tobytes()
-        values = [known[x] for x in names]
-        sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
-        ids = np.frombuffer(b"".join(values), "<u4")
-        codes = coded.indices.to_numpy()
-        lengths = sizes[codes]
-        ends = np.cumsum(lengths)
-        shift = (np.cumsum(sizes) - sizes)[codes] - (ends - lengths)
-        all_ids = ids[np.repeat(shift, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        return all_ids, np.append(0, ends)[np.searchsorted(starts, offsets)]
-
-
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Marks the bytes before which a text may be cut without changing its tokens."""
-    n = len(data)
-    starts = np.zeros(n, bool)
-    if n == 0:
-        return starts
-    ascii_ = np.arange(256)
-    space = np.isin(ascii_, [*range(9, 14), *range(28, 33)])[data]
-    if (np.isin(ascii_, [x[0] for x in WIDE_SPACE])[data]).any():
-        raw = data.tobytes()
-        for wide in WIDE_SPACE:
-            at = raw.find(wide)
-            while at >= 0:
-                space[at:at + (2 if wide[0] == 0xC2 else 3)] = True
-                at = raw.find(wide, at + 1)
-    first = np.zeros(n + 1, bool)
-    first[offsets] = True
-    visible = ~space
-    lone = np.zeros(n, bool)  # white space between visible characters of one text
-    lone[1:-1] = space[1:-1] & visible[:-2] & visible[2:] & ~first[1:n - 1] & ~first[2:n]
-    feed = lone & (data == 10)
-    starts |= feed | (lone & (data == 32))
-    starts[1:] |= feed[:-1]
-    word = np.isin(ascii_, [*range(48, 58), *range(65, 91), *range(97, 123)])
-    mark = (ascii_ > 32) & (ascii_ < 127) & ~word
-    starts[1:] |= word[data[:-1]] & mark[data[1:]]
-    starts |= first[:n]
-    return starts
-
-
 class WindowPacker:
     """Packs documents into windows; pieces come out as rows of PIECES after the document's key."""
 
@@ -201,7 +127,7 @@ def step_groups(made: list[tuple[int, int, int]], step_tokens: int) -> list[tupl
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
                    end_id: int = 1, tiers: tuple[int, ...] = (256, 512, 1024, 2048),
-                   step_tokens: int = 1 << 19) -> DataFrame:
+                   step_tokens: int = 1 << 19, plain_markers: bool = True) -> DataFrame:
     """Packs all documents into windows of the tiers' sizes; one row per piece of a document.
 
     Columns: the key; start and length in the document's ids; tokens (the ids as
@@ -210,7 +136,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
     step_id (sequences of one size that together hold at most step_tokens; the groups
     of one size differ by at most one sequence).  Each id is in exactly one piece.  A NULL or empty text has its end id alone; equal
     rows are packed as often as they occur; other columns are left out.  An empty
-    table gives no rows.  tokenizer_file is read on the driver.
+    table gives no rows.  tokenizer_file is read on the driver.  With plain_markers, the
+    name of a special token in a text is plain text, otherwise it is that token.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -221,7 +148,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
                         ("window", pa.int32()), ("number", pa.int64())])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        tokenizer = worker_tokenizer(definition, plain_markers)
         packer = WindowPacker(list(tiers), TaskContext.get().partitionId() << PARTITION_BITS)
         key_type = None
         for batch in batches:
@@ -254,14 +181,3 @@ def _batch(rows: list[tuple], schema: pa.Schema, key_type: pa.DataType) -> Itera
         key, *rest = zip(*rows)
         columns = [pa.array(x, kind) for x, kind in zip(rest, schema.types)]
         yield pa.RecordBatch.from_arrays([pa.array(key, key_type), *columns], ["key", *schema.names])
-
-
-_loaded: dict[int, PieceTokenizer] = {}
-
-
-def _tokenizer(definition: str) -> PieceTokenizer:
-    """This worker's tokenizer, kept from task to task with the pieces it knows."""
-    if hash(definition) not in _loaded:
-        _loaded.clear()
-        _loaded[hash(definition)] = PieceTokenizer(definition)
-    return _loaded[hash(definition)]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtside.llm import (
     decontamination, language_id, language_model, license_scan, ngram_join, packing, quality_rules,
-    sharding, suffix_dedup, warc)
+    resampling, sharding, suffix_dedup, tight_packing, warc, whitening)
 from courtside.llm.storage import shared_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -37,7 +37,7 @@ def tokenizer_file() -> str:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, with a checksum of each piece."""
-    pieces = packing.pack_documents(_table(spark, root, "documents"), tokenizer_file())
+    pieces = packing.pack_documents(_table(spark, root, "documents"), tokenizer_file(), plain_markers=False)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "window", "step_id")
 
@@ -118,3 +118,37 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def page_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licence of each page: its own, or what most pages of the nearest part of the site state."""
     return license_scan.scan_licenses(_table(spark, root, "pages"), "page_id", "url", "html", licence_file=F.lit(True))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings, in steps of 1/64, whitened to 32 components; one row per vector and component.
+
+    deviation is the squared distance from the mean, times the squared number of vectors;
+    NULL where it exceeds a long.  identity_error says how far the covariance of all
+    whitened vectors is from the identity.
+    """
+    vector = F.col("embedding").cast("array<double>")
+    steps = F.when(whitening.usable(vector), F.transform(vector, lambda c: F.floor(64 * c) + 1_000_000))
+    rows = _table(spark, root, "embeddings").select("vec_id", steps.alias("x")).where("x is not null")
+    model = whitening.fit_whitening(rows, "x", components=32)
+    sums = F.lit([int(s) for s in model.total]).cast("array<bigint>")
+    square = lambda x, s: F.try_multiply(model.n * x - s, model.n * x - s)
+    deviation = F.aggregate(F.zip_with("x", sums, square), F.lit(0).cast("bigint"), F.try_add)
+    whole = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(
+        whitening.whitened(F.col("x"), model)).alias("at", "whitened"))
+    explained = F.lit([float(e) for e in model.explained]).cast("array<double>")
+    return whole.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(rows, model, "x")).alias("identity_error"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with their likeness to the benchmark, and the rank of the 5 % drawn by it."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def tight_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed whole into sequences of at most 1024 tokens, with a checksum of each piece."""
+    pieces = tight_packing.pack_tightly(_table(spark, root, "documents"), tokenizer_file(), plain_markers=False)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")

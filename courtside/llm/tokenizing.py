@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 
@@ -25,6 +27,8 @@ class PieceTokenizer:
     """
 
     def __init__(self, definition: str, plain_markers: bool = True):
+        # Spark runs a task on every core already; the library's own threads would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)

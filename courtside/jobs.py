@@ -202,6 +202,9 @@ def key_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def build_possessions(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).possessions
 
+def adjusted_player_impact(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).adjusted_player_impact
+
 def build_stints(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).stints
 

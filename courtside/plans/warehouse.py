@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import aggregates, conform, dims, facts, quality, sequences, shots
+from courtside.operators import aggregates, conform, dims, facts, impact, quality, sequences, shots
 from courtside.sources import ingest, landing, staging
 from courtside.plans.session import checkpoint_dir
 from courtside.sources.tables import FEEDS, read_feed
@@ -344,6 +344,10 @@ class Warehouse:
     def best_net_rating_lineups(self, k: int = 10, min_possessions: int = 0) -> DataFrame:
         return aggregates.best_net_rating_lineups(self.full_units, k, min_possessions)
 
+    @cached_property
+    def adjusted_player_impact(self) -> DataFrame:
+        return impact.adjusted_player_impact(self.possession_facts, self.stints)
+
     # ------------------------------------------------------------ quality
     @cached_property
     def key_quality_report(self) -> DataFrame:

@@ -8,18 +8,21 @@ they compose live in courtside.operators and courtside.sources.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import corrections, serving, standings
+from courtside.plans.build import PublishedWarehouse
 from courtside.plans.warehouse import Warehouse
 from courtside.sources import landing_files
 
 
-def _wh(spark: SparkSession, root: str | Warehouse) -> Warehouse:
-    """The warehouse over the feeds under root; an open Warehouse is used as it is, so several
-    queries can share its checkpointed inputs."""
-    return root if isinstance(root, Warehouse) else Warehouse.open(spark, root)
+def _wh(spark: SparkSession, root: str | Warehouse | PublishedWarehouse) -> Warehouse | PublishedWarehouse:
+    """The warehouse over the feeds under root; an open one is used as it is, so several queries can
+    share its checkpointed inputs or read its stored tables."""
+    return Warehouse.open(spark, root) if isinstance(root, str) else root
 
 
 def stage_competition(spark: SparkSession, root: str) -> DataFrame:
@@ -219,9 +222,10 @@ def best_net_rating_lineups(spark: SparkSession, root: str, k: int = 10, min_pos
 
 
 # Serving queries.  Given no ids they answer for every id present, which is
-# the many-entity form of the same query; pass a DataFrame of ids to narrow.
+# the many-entity form of the same query; pass a list or a DataFrame of ids to
+# narrow, and a PublishedWarehouse in place of the folder to read stored tables.
 
-def _ids(df: DataFrame, column: str, ids: DataFrame | None) -> DataFrame:
+def _ids(df: DataFrame, column: str, ids: serving.Ids | None) -> serving.Ids:
     return df.select(column).where(F.col(column).isNotNull()).distinct() if ids is None else ids
 
 
@@ -233,54 +237,54 @@ def list_teams(spark: SparkSession, root: str) -> DataFrame:
     return serving.list_teams(_wh(spark, root).dim_teams)
 
 
-def get_player(spark: SparkSession, root: str, player_ids: DataFrame | None = None) -> DataFrame:
+def get_player(spark: SparkSession, root: str, player_ids: serving.Ids | None = None) -> DataFrame:
     wh = _wh(spark, root)
     return serving.get_player(wh.dim_rosters, _ids(wh.dim_rosters, "player_id", player_ids))
 
 
-def get_player_totals(spark: SparkSession, root: str, player_ids: DataFrame | None = None) -> DataFrame:
+def get_player_totals(spark: SparkSession, root: str, player_ids: serving.Ids | None = None) -> DataFrame:
     wh = _wh(spark, root)
     return serving.get_player_totals(wh.player_totals, _ids(wh.dim_rosters, "player_id", player_ids))
 
 
-def get_player_games(spark: SparkSession, root: str, player_ids: DataFrame | None = None) -> DataFrame:
+def get_player_games(spark: SparkSession, root: str, player_ids: serving.Ids | None = None) -> DataFrame:
     wh = _wh(spark, root)
     return serving.get_player_games(wh.player_game_facts, wh.dim_matches,
                                     _ids(wh.dim_rosters, "player_id", player_ids))
 
 
-def get_player_game_highs(spark: SparkSession, root: str, player_ids: DataFrame | None = None) -> DataFrame:
+def get_player_game_highs(spark: SparkSession, root: str, player_ids: serving.Ids | None = None) -> DataFrame:
     wh = _wh(spark, root)
     return serving.get_player_game_highs(wh.player_game_facts, _ids(wh.dim_rosters, "player_id", player_ids))
 
 
-def get_player_shooting(spark: SparkSession, root: str, player_ids: DataFrame | None = None) -> DataFrame:
+def get_player_shooting(spark: SparkSession, root: str, player_ids: serving.Ids | None = None) -> DataFrame:
     wh = _wh(spark, root)
     return serving.get_player_shooting(wh.player_shooting_profile, _ids(wh.dim_rosters, "player_id", player_ids))
 
 
-def get_player_shooting_zones(spark: SparkSession, root: str, player_ids: DataFrame | None = None) -> DataFrame:
+def get_player_shooting_zones(spark: SparkSession, root: str, player_ids: serving.Ids | None = None) -> DataFrame:
     wh = _wh(spark, root)
     return serving.get_player_shooting_zones(wh.player_shooting_zones,
                                              _ids(wh.dim_rosters, "player_id", player_ids))
 
 
-def get_player_lineups(spark: SparkSession, root: str, player_ids: DataFrame | None = None) -> DataFrame:
+def get_player_lineups(spark: SparkSession, root: str, player_ids: serving.Ids | None = None) -> DataFrame:
     wh = _wh(spark, root)
     return serving.get_player_lineups(wh.full_units, _ids(wh.dim_rosters, "player_id", player_ids))
 
 
-def get_club(spark: SparkSession, root: str, club_ids: DataFrame | None = None) -> DataFrame:
+def get_club(spark: SparkSession, root: str, club_ids: serving.Ids | None = None) -> DataFrame:
     wh = _wh(spark, root)
     return serving.get_club(wh.dim_teams, _ids(wh.dim_teams, "club_id", club_ids))
 
 
-def get_team_totals(spark: SparkSession, root: str, team_ids: DataFrame | None = None) -> DataFrame:
+def get_team_totals(spark: SparkSession, root: str, team_ids: serving.Ids | None = None) -> DataFrame:
     wh = _wh(spark, root)
     return serving.get_team_totals(wh.team_totals, _ids(wh.dim_teams, "team_id", team_ids))
 
 
-def get_club_games(spark: SparkSession, root: str, club_ids: DataFrame | None = None) -> DataFrame:
+def get_club_games(spark: SparkSession, root: str, club_ids: serving.Ids | None = None) -> DataFrame:
     wh = _wh(spark, root)
     return serving.get_club_games(wh.team_game_facts, wh.dim_matches, _ids(wh.dim_teams, "club_id", club_ids))
 
@@ -308,6 +312,12 @@ def _run_folder(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{kind}/run={store.run_id()}"
 
 
+def _fetched_before(feeds: dict[str, DataFrame], cut: str) -> dict[str, DataFrame]:
+    """The feeds as they were at the cut; lookups without a load time are whole."""
+    return {name: f.where(F.col("fetched_at") < F.lit(cut).cast("timestamp")) if "fetched_at" in f.columns else f
+            for name, f in feeds.items()}
+
+
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Builds and publishes every table; one row per stored table with its row count and path."""
     from courtside.plans.build import build_report
@@ -315,8 +325,22 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_partitioned_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The nightly build's storage report: table, layer and rows held."""
-    return build_warehouse(spark, root).select("table_name", "layer", "rows")
+    """Replaces all stored tables in their lasting place; reports table, layer and rows held."""
+    from courtside.plans.build import build_report
+    return build_report(spark, root).select("table_name", "layer", "rows")
+
+
+def refresh_season_totals(spark: SparkSession, root: str,
+                          cuts: tuple[str, ...] = ("2024-01-01 00:00:00 UTC", "2025-01-01 00:00:00 UTC")) -> DataFrame:
+    """Keeps the stored season tables current over several nights, each seeing the rows fetched before
+    its cut and the last one all; reports what is stored for each season after each night."""
+    from courtside.plans import season_totals
+    feeds, target = _wh(spark, root).feeds, _run_folder(spark, "season-totals")
+    nights = []
+    for night, cut in enumerate([*cuts, None], 1):
+        season_totals.refresh(spark, _fetched_before(feeds, cut) if cut else feeds, target)
+        nights.append(season_totals.summary(spark, target).select(F.lit(night).alias("night"), "*"))
+    return reduce(DataFrame.unionAll, nights)
 
 
 def incremental_match_refresh(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
@@ -346,7 +370,5 @@ def publish_and_serve(spark: SparkSession, root: str, cut: str = "2025-01-01 00:
     """Publishes the feeds as they were at the cut, then as they are, to one place, and serves team totals after each."""
     from courtside.plans import build
     feeds, target = _wh(spark, root).feeds, _run_folder(spark, "published")
-    before = {name: f.where(F.col("fetched_at") < F.lit(cut).cast("timestamp")) if "fetched_at" in f.columns else f
-              for name, f in feeds.items()}
-    first = build.publish_and_serve(spark, before, target, 1)
+    first = build.publish_and_serve(spark, _fetched_before(feeds, cut), target, 1)
     return first.union(build.publish_and_serve(spark, feeds, target, 2))

@@ -51,7 +51,10 @@ TABLES = [
 
 
 def build_warehouse(spark: SparkSession, wh: Warehouse, target: str) -> list[tuple[str, str, int, str]]:
-    """Writes every table under target; returns (table, layer, rows, path) in build order."""
+    """Writes every table under target; returns (table, layer, rows, path) in build order.
+
+    Readers move to the new version of all tables at once, when the last one is written.
+    """
     version = store.run_id()
     out = []
     for name, layer, attr in TABLES:
@@ -61,8 +64,24 @@ def build_warehouse(spark: SparkSession, wh: Warehouse, target: str) -> list[tup
         wh.__dict__[attr] = stored
         if attr == "player_games_full":
             wh.__dict__["player_game_facts"] = stored.select(*PLAYER_GAME_COLUMNS)
-        out.append((name, layer, stored.count(), path))
-    return out
+        out.append((name, layer, stored.count(), path, df.schema.json()))
+    store.publish_catalogue(spark, target, version, out)
+    return [row[:4] for row in out]
+
+
+class PublishedWarehouse:
+    """The stored tables of one published version, under the names they have in a Warehouse.
+
+    Pass it to the serving queries in place of a Warehouse: they then read the tables they
+    answer from, and nothing is built.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        tables = store.current_tables(spark, target)
+        for name, _, attr in TABLES:
+            setattr(self, attr, tables[name])
+        self.player_game_facts = self.player_games_full.select(*PLAYER_GAME_COLUMNS)
+        self.full_units = self.lineup_combinations.where("player_count = 5")
 
 
 def default_target(spark: SparkSession) -> str:
@@ -76,12 +95,8 @@ def build_report(spark: SparkSession, root: str, target: str | None = None) -> D
 
 
 def publish_and_serve(spark: SparkSession, feeds: dict[str, DataFrame], target: str, version: int) -> DataFrame:
-    """Publishes the warehouse over the feeds to a lasting place, then reads the season team totals stored there.
-
-    Readers move to the new version table by table, each once it is complete.
-    """
-    wh = Warehouse(feeds)
-    build_warehouse(spark, wh, target)
-    totals = store.read_published(spark, target, "marts", "team_totals", wh.team_totals.schema)
-    return totals.select(F.lit(version).alias("version"), "edition_id", "competition_id", "competition_phase", "team_id",
-                         "games", "points", "opponent_points")
+    """Publishes the warehouse over the feeds to a lasting place, then reads the season team totals stored there."""
+    build_warehouse(spark, Warehouse(feeds), target)
+    return PublishedWarehouse(spark, target).team_totals.select(
+        F.lit(version).alias("version"), "edition_id", "competition_id", "competition_phase", "team_id", "games",
+        "points", "opponent_points")

@@ -6,6 +6,10 @@ its files, so a reader that picks the newest version holding `_SUCCESS`
 never sees a half-written table.  Replacing a table is writing a newer
 version; nothing is deleted in place.
 
+Tables that belong together are listed in a catalogue, itself a published
+table that is written last.  Readers who start from it see one version of all
+tables, also while the next one is being built or if that build stopped.
+
 A batch store keeps append-only tables as committed batches,
 `<base>/<table>/batch=<id>/attempt=<uuid>`, plus one commit record per batch
 written after all of the batch's tables.  A batch whose record is missing
@@ -15,6 +19,7 @@ read attempts named by a commit record, so a rerun never duplicates rows.
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
@@ -50,10 +55,13 @@ def clustered_write(df: DataFrame, path: str) -> None:
     """Writes df partitioned by edition_id (when present) with rows clustered by match_id.
 
     Range partitioning on (edition_id, match_id) gives each task a contiguous
-    slice of matches, so files stay few per edition and sorted by match.
+    slice of matches, so files stay few per edition and sorted by match.  Tables
+    without matches are sorted by player or else by team: a reader who looks for
+    one of them skips the other row groups by their statistics.
     """
     cols = df.columns
-    sort = [c for c in ("edition_id", "match_id") if c in cols]
+    order = next((c for c in ("match_id", "player_id", "team_id") if c in cols), None)
+    sort = [c for c in ("edition_id", order) if c in cols]
     out = df.repartitionByRange(*sort) if sort else df
     out = out.sortWithinPartitions(*sort) if sort else out
     writer = out.write.mode("errorifexists")
@@ -84,6 +92,22 @@ def read_published(spark: SparkSession, base: str, layer: str, name: str, schema
     return spark.read.schema(schema).parquet(path).select(*schema.names) if schema else spark.read.parquet(path)
 
 
+CATALOGUE = "table_name string, layer string, rows bigint, path string, columns string"
+
+
+def publish_catalogue(spark: SparkSession, base: str, version: str, tables: list[tuple]) -> None:
+    """Makes these versions of all tables the current ones, in one step; tables has CATALOGUE rows."""
+    publish(spark.createDataFrame(tables, CATALOGUE).coalesce(1), base, "catalogue", "tables", version)
+
+
+def current_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Every table of the current version, by name."""
+    listed = read_published(spark, base, "catalogue", "tables").collect()
+    schemas = {r.table_name: StructType.fromJson(json.loads(r.columns)) for r in listed}
+    return {r.table_name: spark.read.schema(schemas[r.table_name]).parquet(r.path).select(*schemas[r.table_name].names)
+            for r in listed}
+
+
 class BatchStore:
     """Append-only tables fed in numbered batches, safe to rerun after a stop."""
 

@@ -29,8 +29,8 @@ PER_MATCH_TABLES = [
     ("lineup_facts", "lineup_facts", "plays"),
 ]
 DETAIL_FEEDS = ("plays", "shots", "box_lines")
-SEEN_SCHEMA = "match_id bigint"
-ARRIVED_SCHEMA = "match_id bigint, fetched_at timestamp"
+#: The first delivery of every match that has arrived, and whether it is loaded.
+MATCHES_SCHEMA = "match_id bigint, fetched_at timestamp, loaded boolean"
 
 
 def batch_feeds(feeds: dict[str, DataFrame], low, high) -> dict[str, DataFrame]:
@@ -57,22 +57,20 @@ def refresh_batch(spark: SparkSession, feeds: dict[str, DataFrame], store: Batch
     if store.is_committed(batch):
         return False
     fb = batch_feeds(feeds, low, high)
-    tables = {}
+    states = {}
     known = fb["fixtures"].select("match_id").join(fb["match_headers"], "match_id", "left_semi").distinct()
-    stored = lambda name, schema: store.read(name, spark.createDataFrame([], schema).schema)
+    schema = spark.createDataFrame([], MATCHES_SCHEMA).schema
     for source in ("plays", "shots"):
-        arrived = stored(f"arrived_{source}", ARRIVED_SCHEMA)
+        past = store.state(f"matches_{source}", schema)
         new = (fb[source].groupBy("match_id").agg(F.min("fetched_at").alias("fetched_at"))
-               .join(arrived, "match_id", "left_anti"))
-        waiting = arrived.unionByName(new).join(stored(f"seen_{source}", SEEN_SCHEMA), "match_id", "left_anti")
-        ready = waiting.join(known, "match_id", "left_semi")
+               .join(past, "match_id", "left_anti").withColumn("loaded", F.lit(False)))
+        arrived = past.unionByName(new)
+        ready = arrived.where("not loaded").join(known, "match_id", "left_semi")
         fb[source] = feeds[source].join(ready, ["match_id", "fetched_at"], "left_semi")
-        tables[f"arrived_{source}"] = new
-        tables[f"seen_{source}"] = ready.select("match_id")
+        states[f"matches_{source}"] = arrived.join(known.withColumn("known", F.lit(True)), "match_id", "left").select(
+            "match_id", "fetched_at", (F.col("loaded") | F.col("known").isNotNull()).alias("loaded"))
     wh = Warehouse(fb)
-    for name, attr, _ in PER_MATCH_TABLES:
-        tables[name] = getattr(wh, attr)
-    store.commit(batch, tables)
+    store.commit(batch, {name: getattr(wh, attr) for name, attr, _ in PER_MATCH_TABLES}, states)
     return True
 
 

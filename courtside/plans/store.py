@@ -11,10 +11,12 @@ table that is written last.  Readers who start from it see one version of all
 tables, also while the next one is being built or if that build stopped.
 
 A batch store keeps append-only tables as committed batches,
-`<base>/<table>/batch=<id>/attempt=<uuid>`, plus one commit record per batch
-written after all of the batch's tables.  A batch whose record is missing
-(a stopped run) is simply written again under a new attempt; readers only
-read attempts named by a commit record, so a rerun never duplicates rows.
+`<base>/<table>/batch=<id>/attempt=<uuid>`, and small state tables, which each
+batch replaces as a whole.  After its tables, a batch writes the ledger anew: all
+committed batches with their attempts.  A batch that is missing there (a stopped
+run) is simply written again under a new attempt; readers only read attempts that
+the newest ledger names, so a rerun never duplicates rows.  What a batch reads of
+the past, the newest ledger and states, is a fixed number of files.
 """
 
 from __future__ import annotations
@@ -108,43 +110,60 @@ def current_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
             for r in listed}
 
 
+LEDGER = "number bigint, batch string, attempt string, tables array<string>"
+
+
 class BatchStore:
     """Append-only tables fed in numbered batches, safe to rerun after a stop."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
-
-    def _commit_dir(self, batch: str) -> str:
-        return f"{self.base}/_commits/batch={batch}"
+        self._read = ("", [])  # the newest ledger seen, and its rows
+
+    def _ledger(self) -> list:
+        """The committed batches, in the order they were committed."""
+        for name in reversed(list_dirs(self.spark, f"{self.base}/_ledger")):
+            if name == self._read[0]:
+                break
+            if is_complete(self.spark, f"{self.base}/_ledger/{name}"):
+                rows = self.spark.read.schema(LEDGER).json(f"{self.base}/_ledger/{name}").collect()
+                self._read = name, sorted(rows, key=lambda r: r.number)
+                break
+        return self._read[1]
 
     def committed(self) -> dict[str, str]:
         """batch id -> committed attempt id."""
-        out = {}
-        for d in list_dirs(self.spark, f"{self.base}/_commits"):
-            path = f"{self.base}/_commits/{d}"
-            if d.startswith("batch=") and is_complete(self.spark, path):
-                out[d[len("batch="):]] = self.spark.read.json(path).first()["attempt"]
-        return out
+        return {r.batch: r.attempt for r in self._ledger()}
 
     def is_committed(self, batch: str) -> bool:
-        return is_complete(self.spark, self._commit_dir(batch))
+        return batch in self.committed()
 
-    def commit(self, batch: str, tables: dict[str, DataFrame]) -> bool:
-        """Writes every table of the batch, then its commit record. False if already committed."""
+    def commit(self, batch: str, tables: dict[str, DataFrame], states: dict[str, DataFrame] | None = None) -> bool:
+        """Writes the batch's rows of every table and the new states, then the ledger. False if already committed."""
         if self.is_committed(batch):
             return False
         attempt = uuid.uuid4().hex
-        for name, df in tables.items():
+        written = {**tables, **(states or {})}
+        for name, df in written.items():
             clustered_write(df, f"{self.base}/{name}/batch={batch}/attempt={attempt}")
-        (self.spark.createDataFrame([(batch, attempt)], "batch string, attempt string")
-         .coalesce(1).write.mode("errorifexists").json(self._commit_dir(batch)))
+        past = self._ledger()
+        number = past[-1].number + 1 if past else 0
+        (self.spark.createDataFrame([*past, (number, batch, attempt, list(written))], LEDGER)
+         .coalesce(1).write.mode("errorifexists").json(f"{self.base}/_ledger/n={number:012d}"))
         return True
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        paths = [f"{self.base}/{name}/batch={b}/attempt={a}" for b, a in sorted(self.committed().items())]
-        paths = [p for p in paths if is_complete(self.spark, p)]
+    def _load(self, name: str, schema: StructType, batches: list) -> DataFrame:
+        paths = [f"{self.base}/{name}/batch={r.batch}/attempt={r.attempt}" for r in batches]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", f"{self.base}/{name}").parquet(*paths).select(
             *[F.col(f.name) for f in schema.fields])
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """An append-only table with the rows of all batches."""
+        return self._load(name, schema, [r for r in self._ledger() if name in r.tables])
+
+    def state(self, name: str, schema: StructType) -> DataFrame:
+        """A state table as the last batch that wrote it left it."""
+        return self._load(name, schema, [r for r in self._ledger() if name in r.tables][-1:])

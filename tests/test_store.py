@@ -32,3 +32,19 @@ def test_readers_never_see_a_half_written_version(spark):
     assert sorted(r.match_id for r in store.read_published(spark, base, "marts", "t").collect()) == [1, 2]
     listed = sorted(n for n in os.listdir(first) if not n.startswith("."))
     assert listed == ["_SUCCESS", "edition_id=90", "edition_id=91"]
+
+
+def test_a_batch_reads_no_more_of_the_past_than_the_first_ones(spark, tmp_path):
+    context, jobs = spark.sparkContext, []
+    row = spark.createDataFrame([(1, 2)], "match_id bigint, n bigint")
+    for batch in range(12):
+        bs = BatchStore(spark, str(tmp_path))  # as a new run would start
+        context.setJobGroup(f"batch {batch}", "one batch")
+        total = bs.state("total", row.schema)
+        assert len(total.inputFiles()) <= 1
+        bs.commit(f"{batch:06d}", {"t": row}, {"total": total.union(row).groupBy("match_id").sum("n").toDF("match_id", "n").coalesce(1)})
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"batch {batch}")))
+    context.setJobGroup("tests", "tests")
+    assert jobs[2] == jobs[-1]
+    assert bs.state("total", row.schema).collect() == [(1, 24)]
+    assert bs.read("t", row.schema).count() == 12

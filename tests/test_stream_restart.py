@@ -55,3 +55,23 @@ def test_restart_resumes_without_duplicates(spark):
     only_stream, only_batch = diff(got, want)
     assert 0 < first < len(want)
     assert not only_stream and not only_batch
+
+
+def test_a_header_that_comes_last_releases_its_match(spark, tmp_path):
+    root = sf_dir("sf0.001")
+    tables = {t: spark.read.parquet(os.path.join(root, f"{t}.parquet")) for t in ("plays", "fixtures", "match_headers")}
+    late = tables["plays"].select("match_id").join(tables["match_headers"], "match_id").agg(F.max("match_id")).first()[0]
+    schema = spark.createDataFrame([], POSSESSION_SCHEMA).schema
+
+    def run_stream():
+        context = lambda: (tables["fixtures"], spark.read.parquet(f"{tmp_path}/headers/*"))
+        start_possession_stream(spark, f"{tmp_path}/landing/*", tables["plays"].schema, context, f"{tmp_path}/output",
+                                f"{tmp_path}/checkpoint", context_landing=[f"{tmp_path}/headers/*"]).awaitTermination()
+        return {r.match_id for r in streamed_possessions(spark, f"{tmp_path}/output", schema).select("match_id").collect()}
+
+    tables["plays"].coalesce(1).write.parquet(f"{tmp_path}/landing/part=0")
+    tables["match_headers"].where(F.col("match_id") != late).coalesce(1).write.parquet(f"{tmp_path}/headers/part=0")
+    before = run_stream()
+    tables["match_headers"].where(F.col("match_id") == late).coalesce(1).write.parquet(f"{tmp_path}/headers/part=1")
+    assert before and late not in before
+    assert run_stream() == before | {late}

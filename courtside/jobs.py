@@ -17,6 +17,7 @@ from courtside.operators import corrections, serving, standings
 from courtside.plans.build import PublishedWarehouse
 from courtside.plans.warehouse import Warehouse
 from courtside.sources import landing_files
+from courtside.sources.tables import read_feed
 
 
 def _wh(spark: SparkSession, root: str | Warehouse | PublishedWarehouse) -> Warehouse | PublishedWarehouse:
@@ -303,6 +304,11 @@ def landed_boxscore_lines(spark: SparkSession, root: str) -> DataFrame:
     return landing_files.boxscore_lines(landing_files.read_files(spark.read.parquet(f"{root}/landing_files.parquet")))
 
 
+def landed_match_headers(spark: SparkSession, root: str) -> DataFrame:
+    """The typed lines of all raw match-header files."""
+    return landing_files.header_lines(landing_files.read_files(spark.read.parquet(f"{root}/landing_files.parquet")))
+
+
 # Whole-warehouse jobs.  They write under the session's checkpoint folder
 # (the shared folder the cluster names), in a new run folder each time.
 
@@ -366,6 +372,22 @@ def load_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return landing_files.load_files(spark.read.parquet(f"{root}/landing_files.parquet"), _run_folder(spark, "landing"))
 
 
+TEAM_GAME_LINES = [
+    "edition_id", "competition_id", "match_id", "team_id", "club_id", "opponent_team_id", "is_home", "points",
+    "opponent_points", "seconds", "field_goals_made", "field_goals_attempted", "free_throws_made",
+    "free_throws_attempted", "assists", "total_rebounds", "turnovers", "offensive_possessions", "defensive_possessions",
+    "effective_field_goals_pct", "true_shooting_pct", "offensive_rating", "defensive_rating", "net_rating",
+]
+
+
+def team_games_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Team game lines with possessions and ratings, built from the raw match files alone."""
+    files = spark.read.parquet(f"{root}/landing_files.parquet")
+    feeds = landing_files.match_feeds(landing_files.parse_files(files, _run_folder(spark, "landing")))
+    lookups = {name: read_feed(spark, root, name) for name in ("seasons", "court_zones", "play_types")}
+    return Warehouse({**lookups, **feeds}).team_game_facts.select(*TEAM_GAME_LINES)
+
+
 def publish_and_serve(spark: SparkSession, root: str, cut: str = "2025-01-01 00:00:00 UTC") -> DataFrame:
     """Publishes the feeds as they were at the cut, then as they are, to one place, and serves team totals after each."""
     from courtside.plans import build

@@ -7,7 +7,7 @@ does not fit its column becomes NULL and never drops its row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Where each dataset keeps its rows; a match header is one row as a whole.
 ROW_LISTS = {
@@ -57,12 +57,14 @@ def read_files(files: DataFrame) -> DataFrame:
 
     A file is accepted if its dataset is known and its content is exactly one JSON object.
     """
-    # Inside a larger object, content that is cut off or goes on after its end shows.
+    # Inside a larger object, content that is cut off or goes on after its end shows:
+    # the object does not parse, or has other keys than these two.
     whole = F.try_parse_json(F.concat(F.lit('{"file":'), "content", F.lit(',"complete":true}')))
     ids = r"ed_([0-9]+)_m_([0-9]+)"
     found = F.col("file_path").rlike(ids)
     named = lambda group: F.when(found, F.regexp_extract("file_path", ids, group).try_cast("bigint"))
-    is_object = F.col("content").rlike(r"^[ \t\r\n]*\{") & F.try_variant_get("whole", "$.complete", "boolean")
+    keys = F.map_keys(F.try_variant_get("whole", "$", "map<string,variant>"))
+    is_object = F.col("content").rlike(r"^[ \t\r\n]*\{") & (F.array_sort(keys) == F.array(F.lit("complete"), F.lit("file")))
     dataset = F.substring_index("file_path", "/", 1)
     return files.withColumns({"whole": whole, "dataset": dataset}).select(
         "file_path", "fetched_at", "content", "dataset", named(1).alias("edition_id"), named(2).alias("match_id"),
@@ -72,7 +74,7 @@ def read_files(files: DataFrame) -> DataFrame:
 def file_rows(read: DataFrame, dataset: str) -> DataFrame:
     """One row per row of the accepted files of a dataset, as row (JSON), with the values above it as above_1, ..."""
     rows = read.where((F.col("dataset") == dataset) & F.col("json").isNotNull()).select(
-        "file_path", "edition_id", "match_id", F.col("json").alias("row"))
+        "file_path", "fetched_at", "edition_id", "match_id", F.col("json").alias("row"))
     for depth, path in enumerate(ROW_LISTS[dataset]):
         rows = rows.withColumnRenamed("row", f"above_{depth}").withColumn("row", F.explode(_elements(F.col(f"above_{depth}"), path)))
     return rows
@@ -106,18 +108,31 @@ def boxscore_lines(read: DataFrame) -> DataFrame:
         *[_number("row", _camel(name), "int").alias(name) for name in BOX_COUNTS])
 
 
+#: Attributes of a side in a header file, and their columns after home_team_ or away_team_.
+SIDE_TEXTS = {
+    "fullName": "full_name", "shortName": "short_name", "abbreviatedName": "abbr", "primaryColorHex": "primary_color",
+    "textColorHex": "text_color", "logo": "logo", "logoAlt": "logo_alt", "secondaryLogo": "secondary_logo",
+    "shirtColor": "shirt_color", "shirtTextColor": "shirt_text_color",
+}
+
+
 def header_lines(read: DataFrame) -> DataFrame:
-    """One typed line per match-header file."""
+    """One typed line per match-header file, with all attributes of both sides.
+
+    The start is local time as written; an offset behind it is dropped.
+    """
     sides = [column for side in ("home", "away") for column in (
         _number("row", f"teams.{side}.id", "bigint").alias(f"{side}_team_id"),
-        _number("row", f"teams.{side}.clubId", "bigint").alias(f"{side}_club_id"),
-        _text("row", f"teams.{side}.fullName").alias(f"{side}_full_name"),
-        _number("row", f"current{side.capitalize()}Score", "int").alias(f"{side}_score"))]
+        _number("row", f"teams.{side}.clubId", "bigint").alias(f"{side}_team_club_id"),
+        *[_text("row", f"teams.{side}.{name}").alias(f"{side}_team_{column}") for name, column in SIDE_TEXTS.items()])]
     return file_rows(read, "match_header").select(
         "edition_id", "match_id", _number("row", "competitionId", "bigint").alias("competition_id"),
-        _text("row", "start").try_cast("timestamp").alias("start_time"), _text("row", "matchStatus").alias("match_status"),
-        _number("row", "currentQuarter", "int").alias("current_quarter"),
-        _flag("row", "availableContent.playbyplay").alias("has_play_by_play"), *sides)
+        _text("row", "start").try_cast("timestamp_ntz").alias("match_start_time"),
+        _text("row", "matchStatus").alias("match_status"), _flag("row", "isOnHalfTime").alias("is_on_half_time"),
+        _text("row", "timeLeft").alias("time_left"), _number("row", "currentQuarter", "int").alias("current_quarter"),
+        *[_number("row", f"current{side}{what}", "int").alias(f"current_{side.lower()}_{what.lower()}")
+          for what in ("Score", "Bonus") for side in ("Home", "Away")],
+        _text("row", "highLightsVideoURL").alias("highlights_video_url"), *sides)
 
 
 def _moment() -> list[Column]:
@@ -139,11 +154,82 @@ def shot_lines(read: DataFrame) -> DataFrame:
         _text("row", "posX").try_cast("double").alias("pos_x"), _text("row", "posY").try_cast("double").alias("pos_y"))
 
 
+def parse_files(files: DataFrame, target: str) -> DataFrame:
+    """Parses each file once and keeps the result under target, in a folder per dataset; see read_files."""
+    kind = F.when(F.col("json").isNull(), "rejected").otherwise(F.col("dataset"))
+    read = read_files(files).withColumn("kind", kind)
+    read.write.partitionBy("kind").parquet(f"{target}/files")
+    return files.sparkSession.read.schema(read.schema).parquet(f"{target}/files")
+
+
 def load_files(files: DataFrame, target: str) -> DataFrame:
     """Writes the typed lines of each dataset and the rejected files with their text under target; returns the report."""
-    read = read_files(files)
+    read = parse_files(files, target)
     tables = {"match_header": header_lines, "boxscore": boxscore_lines, "play_by_play": play_lines, "match_shots": shot_lines}
     for name, lines in tables.items():
-        lines(read).write.parquet(f"{target}/{name}")
-    read.where("json is null").select("file_path", "fetched_at", "content").write.parquet(f"{target}/rejected")
+        lines(read.where(F.col("kind") == name)).write.parquet(f"{target}/{name}")
+    read.where("kind = 'rejected'").select("file_path", "fetched_at", "content").write.parquet(f"{target}/rejected")
     return load_report(read)
+
+
+def match_feeds(read: DataFrame) -> dict[str, DataFrame]:
+    """The match feeds of a Warehouse, from the files that name their edition and match.
+
+    Of several header files of a match, the one loaded last counts; of other files the one
+    loaded first, as deliveries of details are never replaced.  A header also stands for the
+    match's fixture.  What the files do not tell is NULL.
+    """
+    named = read.where("json is not null and edition_id is not null and match_id is not null")
+    loaded = F.unix_micros("fetched_at")
+    order = F.when(F.col("dataset") == "match_header", -loaded).otherwise(loaded)
+    best = Window.partitionBy("dataset", "match_id").orderBy(order, "file_path")
+    chosen = named.select("dataset", "match_id", "file_path", F.row_number().over(best).alias("place")).where("place = 1")
+    read = named.join(chosen.select("file_path"), "file_path", "left_semi")
+
+    def info(side: str) -> Column:
+        text = lambda name: _text("row", f"teams.{side}.{name}")
+        return F.struct(
+            text("fullName").alias("full_name"), text("shortName").alias("short_name"),
+            text("abbreviatedName").alias("abbreviated_name"), text("primaryColorHex").alias("primary_color"),
+            text("textColorHex").alias("text_color"), text("logo").alias("logo_url"),
+            *_unknown("head_coach string, assistant_coaches array<string>")).alias(f"{side}_info")
+
+    keys = ["match_id", "edition_id", "fetched_at"]
+    number = lambda path, kind, name: _number("row", path, kind).alias(name)
+    headers = file_rows(read, "match_header").select(
+        *keys, number("competitionId", "bigint", "competition_id"), _text("row", "start").try_cast("timestamp_ntz").alias("start_time"),
+        _text("row", "matchStatus").alias("match_status"), _flag("row", "isOnHalfTime").alias("is_half_time"),
+        _text("row", "timeLeft").alias("time_left"), number("currentQuarter", "int", "current_quarter"),
+        _flag("row", "availableContent.playbyplay").alias("has_play_by_play"), info("home"), info("away"),
+        *[column for side in ("home", "away") for column in (
+            number(f"teams.{side}.id", "bigint", f"{side}_team_id"), number(f"teams.{side}.clubId", "bigint", f"{side}_club_id"),
+            number(f"current{side.capitalize()}Score", "int", f"{side}_score"),
+            number(f"current{side.capitalize()}Bonus", "int", f"{side}_bonus"))],
+        *_unknown("arena string, attendance int, referees array<string>"))
+    fixtures = headers.select(
+        *keys, "competition_id", "match_status", "home_team_id", "away_team_id", "home_club_id", "away_club_id",
+        *_unknown("round_id bigint, round_number int, round_type string, group_id bigint, subphase_id bigint,"
+                  " subphase_number int, week_id bigint, home_wins int, home_losses int, away_wins int, away_losses int,"
+                  " serie_data string"))
+    box_lines = file_rows(read, "boxscore").select(
+        *keys, _number("above_1", "team.id", "bigint").alias("team_id"), _number("above_1", "team.clubId", "bigint").alias("club_id"),
+        _number("above_2", "quarter", "int").alias("quarter"), number("player.id", "bigint", "player_id"),
+        *[_text("row", f"player.{_camel(c)}").alias(c) for c in ("nickname", "first_name", "last_name", "shirt_number", "game_role")],
+        _flag("row", "player.isLicenseActive").alias("is_license_active"), _flag("row", "isStarted").alias("is_starter"),
+        _flag("row", "onCourt").alias("on_court"), _text("row", "playTime").alias("play_time"),
+        *[number(_camel(c), "int", c) for c in BOX_COUNTS])
+    plays = file_rows(read, "play_by_play").select(
+        *keys, number("order", "bigint", "event_order"), *_moment(), *_unknown("play_tag string, license_type string"))
+    shots = file_rows(read, "match_shots").select(
+        *keys, _text("row", "id").alias("shot_id"), _number("above_0", "competitionId", "bigint").alias("competition_id"),
+        *_moment(), _text("row", "posX").try_cast("double").alias("pos_x"), _text("row", "posY").try_cast("double").alias("pos_y"))
+    return {
+        "fixtures": fixtures, "match_headers": headers, "box_lines": box_lines.where("player_id is not null"),
+        "plays": plays.withColumnRenamed("play_type_id", "play_type").where("event_order is not null"),
+        "shots": shots.withColumn("play_type", F.col("play_type_id").cast("string")).drop("play_type_id"),
+    }
+
+
+def _unknown(columns: str) -> list[Column]:
+    """NULL columns, given as in a table definition."""
+    return [F.lit(None).cast(kind).alias(name) for name, kind in (c.strip().split(" ", 1) for c in columns.split(","))]

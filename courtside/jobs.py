@@ -206,6 +206,18 @@ def key_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def build_possessions(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).possessions
 
+def reconcile_scores(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).reconcile_scores
+
+def win_chances(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).win_chances
+
+def game_flow(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).game_flow
+
+def assist_network(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).assist_network
+
 def adjusted_player_impact(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).adjusted_player_impact
 

@@ -71,17 +71,21 @@ def assign_shot_zones(shots_staged: DataFrame, court_zones: DataFrame) -> DataFr
         "match_id", "shot_id", "zone_id")
 
 
+def with_value(shots: DataFrame) -> DataFrame:
+    """Adds whether each staged shot was made and what it is worth."""
+    return shots.withColumns({
+        "is_made": F.coalesce(F.col("play_type_id").isin(*codes.MADE_SHOT_CODES), F.lit(False)),
+        "shot_value": F.when(F.col("play_type_id").isin(*codes.THREE_POINT_CODES), 3)
+                       .when(F.col("play_type_id").isin(*codes.FREE_THROWS), 1).otherwise(2)})
+
+
 def _classified(shots: DataFrame, context: DataFrame) -> DataFrame:
     ctx = context.select("match_id", "competition_phase", "home_team_id", "away_team_id",
                          "home_club_id", "away_club_id")
     return (
-        shots.join(ctx, "match_id", "left")
+        with_value(shots).join(ctx, "match_id", "left")
         .withColumn("team_id", side_value("is_local", "home_team_id", "away_team_id"))
         .withColumn("club_id", side_value("is_local", "home_club_id", "away_club_id"))
-        .withColumn("is_made", F.coalesce(F.col("play_type_id").isin(*codes.MADE_SHOT_CODES), F.lit(False)))
-        .withColumn("shot_value",
-                    F.when(F.col("play_type_id").isin(*codes.THREE_POINT_CODES), 3)
-                    .when(F.col("play_type_id").isin(*codes.FREE_THROWS), 1).otherwise(2))
         .withColumn("seconds_remaining", seconds_remaining())
         .withColumn("id", F.concat_ws("_", F.col("match_id").cast("string"), F.col("shot_id")))
     )

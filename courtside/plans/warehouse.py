@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import aggregates, conform, dims, facts, impact, quality, sequences, shots
+from courtside.operators import aggregates, conform, dims, facts, impact, match_stories, quality, sequences, shots
 from courtside.sources import ingest, landing, staging
 from courtside.plans.session import checkpoint_dir
 from courtside.sources.tables import FEEDS, read_feed
@@ -348,6 +348,24 @@ class Warehouse:
     def adjusted_player_impact(self) -> DataFrame:
         return impact.adjusted_player_impact(self.possession_facts, self.stints)
 
+    # ------------------------------------------------------------ match stories
+    @cached_property
+    def reconcile_scores(self) -> DataFrame:
+        return match_stories.reconcile_scores(
+            self.stage_match_header, self.stage_boxscore, self.stage_play_by_play, self.stage_match_shots)
+
+    @cached_property
+    def win_chances(self) -> DataFrame:
+        return match_stories.win_chances(self.stage_match_header, self.stage_play_by_play)
+
+    @cached_property
+    def game_flow(self) -> DataFrame:
+        return match_stories.game_flow(self.stage_play_by_play)
+
+    @cached_property
+    def assist_network(self) -> DataFrame:
+        return match_stories.assist_network(self.resolve_events)
+
     # ------------------------------------------------------------ quality
     @cached_property
     def key_quality_report(self) -> DataFrame:

@@ -30,45 +30,51 @@ def _camel(name: str) -> str:
     return first + "".join(part.capitalize() for part in rest)
 
 
-def _text(value: str, path: str) -> Column:
+def text(value: str, path: str) -> Column:
     return F.try_variant_get(F.col(value), f"$.{path}", "string")
 
 
-def _number(value: str, path: str, kind: str) -> Column:
+def number(value: str, path: str, kind: str) -> Column:
     """A whole number, plain or quoted, with white space around it; anything else is NULL."""
-    plain = F.regexp_replace(_text(value, path), r"^\s+|\s+$", "")
+    plain = F.regexp_replace(text(value, path), r"^\s+|\s+$", "")
     # As text, the JSON number 5.0 would read 5, so its type counts too.
     is_whole = F.schema_of_variant(F.try_variant_get(F.col(value), f"$.{path}", "variant")).isin("BIGINT", "STRING")
     return F.when(is_whole & plain.rlike(r"^[+-]?[0-9]+$"), plain.try_cast(kind))
 
 
-def _flag(value: str, path: str) -> Column:
-    plain = _text(value, path)
+def flag(value: str, path: str) -> Column:
+    plain = text(value, path)
     return F.when(plain.isin("true", "false"), plain == "true")
 
 
-def _elements(value: Column, path: str) -> Column:
+def elements(value: Column, path: str) -> Column:
     """The elements of a list in a JSON value; no elements if it is anything else."""
     return F.coalesce(F.try_variant_get(value, f"$.{path}", "array<variant>"), F.array().cast("array<variant>"))
 
 
+def parse_object(files: DataFrame) -> DataFrame:
+    """Adds json: the content, if it is exactly one complete JSON object, else NULL."""
+    # Inside a larger object, content that is cut off or goes on after its end shows:
+    # the object does not parse, or has other keys than these two.
+    whole = F.try_parse_json(F.concat(F.lit('{"file":'), "content", F.lit(',"complete":true}')))
+    keys = F.map_keys(F.try_variant_get("whole", "$", "map<string,variant>"))
+    is_object = F.col("content").rlike(r"^[ \t\r\n]*\{") & (F.array_sort(keys) == F.array(F.lit("complete"), F.lit("file")))
+    return files.withColumn("whole", whole).withColumn(
+        "json", F.when(is_object, F.try_variant_get("whole", "$.file", "variant"))).drop("whole")
+
+
 def read_files(files: DataFrame) -> DataFrame:
     """Each file with dataset, edition_id, match_id and json, which is NULL if the file is rejected.
 
     A file is accepted if its dataset is known and its content is exactly one JSON object.
     """
-    # Inside a larger object, content that is cut off or goes on after its end shows:
-    # the object does not parse, or has other keys than these two.
-    whole = F.try_parse_json(F.concat(F.lit('{"file":'), "content", F.lit(',"complete":true}')))
     ids = r"ed_([0-9]+)_m_([0-9]+)"
     found = F.col("file_path").rlike(ids)
     named = lambda group: F.when(found, F.regexp_extract("file_path", ids, group).try_cast("bigint"))
-    keys = F.map_keys(F.try_variant_get("whole", "$", "map<string,variant>"))
-    is_object = F.col("content").rlike(r"^[ \t\r\n]*\{") & (F.array_sort(keys) == F.array(F.lit("complete"), F.lit("file")))
     dataset = F.substring_index("file_path", "/", 1)
-    return files.withColumns({"whole": whole, "dataset": dataset}).select(
-        "file_path", "fetched_at", "content", "dataset", named(1).alias("edition_id"), named(2).alias("match_id"),
-        F.when(is_object & F.col("dataset").isin(*ROW_LISTS), F.try_variant_get("whole", "$.file", "variant")).alias("json"))
+    return parse_object(files).select(
+        "file_path", "fetched_at", "content", dataset.alias("dataset"), named(1).alias("edition_id"),
+        named(2).alias("match_id"), F.when(dataset.isin(*ROW_LISTS), F.col("json")).alias("json"))
 
 
 def file_rows(read: DataFrame, dataset: str) -> DataFrame:
@@ -76,7 +82,7 @@ def file_rows(read: DataFrame, dataset: str) -> DataFrame:
     rows = read.where((F.col("dataset") == dataset) & F.col("json").isNotNull()).select(
         "file_path", "fetched_at", "edition_id", "match_id", F.col("json").alias("row"))
     for depth, path in enumerate(ROW_LISTS[dataset]):
-        rows = rows.withColumnRenamed("row", f"above_{depth}").withColumn("row", F.explode(_elements(F.col(f"above_{depth}"), path)))
+        rows = rows.withColumnRenamed("row", f"above_{depth}").withColumn("row", F.explode(elements(F.col(f"above_{depth}"), path)))
     return rows
 
 
@@ -84,8 +90,8 @@ def load_report(read: DataFrame) -> DataFrame:
     """One row per file: dataset, ids, whether it was loaded or rejected, and how many rows it gives."""
     def count(value: Column, paths: list[str]) -> Column:
         if len(paths) == 1:
-            return F.size(_elements(value, paths[0])).cast("bigint")
-        return F.aggregate(_elements(value, paths[0]), F.lit(0).cast("bigint"), lambda n, v: n + count(v, paths[1:]))
+            return F.size(elements(value, paths[0])).cast("bigint")
+        return F.aggregate(elements(value, paths[0]), F.lit(0).cast("bigint"), lambda n, v: n + count(v, paths[1:]))
 
     rows = F.lit(1).cast("bigint")
     for dataset, paths in ROW_LISTS.items():
@@ -100,12 +106,12 @@ def load_report(read: DataFrame) -> DataFrame:
 def boxscore_lines(read: DataFrame) -> DataFrame:
     """One typed line per match, team, period and player of the box-score files."""
     return file_rows(read, "boxscore").select(
-        "edition_id", "match_id", _number("above_1", "team.id", "bigint").alias("team_id"),
-        _number("above_1", "team.clubId", "bigint").alias("club_id"), _number("above_2", "quarter", "int").alias("quarter"),
-        _number("row", "player.id", "bigint").alias("player_id"), _text("row", "player.nickname").alias("nickname"),
-        _text("row", "player.shirtNumber").alias("shirt_number"), _text("row", "player.gameRole").alias("game_role"),
-        _flag("row", "isStarted").alias("is_starter"), _text("row", "playTime").alias("play_time"),
-        *[_number("row", _camel(name), "int").alias(name) for name in BOX_COUNTS])
+        "edition_id", "match_id", number("above_1", "team.id", "bigint").alias("team_id"),
+        number("above_1", "team.clubId", "bigint").alias("club_id"), number("above_2", "quarter", "int").alias("quarter"),
+        number("row", "player.id", "bigint").alias("player_id"), text("row", "player.nickname").alias("nickname"),
+        text("row", "player.shirtNumber").alias("shirt_number"), text("row", "player.gameRole").alias("game_role"),
+        flag("row", "isStarted").alias("is_starter"), text("row", "playTime").alias("play_time"),
+        *[number("row", _camel(name), "int").alias(name) for name in BOX_COUNTS])
 
 
 #: Attributes of a side in a header file, and their columns after home_team_ or away_team_.
@@ -122,36 +128,36 @@ def header_lines(read: DataFrame) -> DataFrame:
     The start is local time as written; an offset behind it is dropped.
     """
     sides = [column for side in ("home", "away") for column in (
-        _number("row", f"teams.{side}.id", "bigint").alias(f"{side}_team_id"),
-        _number("row", f"teams.{side}.clubId", "bigint").alias(f"{side}_team_club_id"),
-        *[_text("row", f"teams.{side}.{name}").alias(f"{side}_team_{column}") for name, column in SIDE_TEXTS.items()])]
+        number("row", f"teams.{side}.id", "bigint").alias(f"{side}_team_id"),
+        number("row", f"teams.{side}.clubId", "bigint").alias(f"{side}_team_club_id"),
+        *[text("row", f"teams.{side}.{name}").alias(f"{side}_team_{column}") for name, column in SIDE_TEXTS.items()])]
     return file_rows(read, "match_header").select(
-        "edition_id", "match_id", _number("row", "competitionId", "bigint").alias("competition_id"),
-        _text("row", "start").try_cast("timestamp_ntz").alias("match_start_time"),
-        _text("row", "matchStatus").alias("match_status"), _flag("row", "isOnHalfTime").alias("is_on_half_time"),
-        _text("row", "timeLeft").alias("time_left"), _number("row", "currentQuarter", "int").alias("current_quarter"),
-        *[_number("row", f"current{side}{what}", "int").alias(f"current_{side.lower()}_{what.lower()}")
+        "edition_id", "match_id", number("row", "competitionId", "bigint").alias("competition_id"),
+        text("row", "start").try_cast("timestamp_ntz").alias("match_start_time"),
+        text("row", "matchStatus").alias("match_status"), flag("row", "isOnHalfTime").alias("is_on_half_time"),
+        text("row", "timeLeft").alias("time_left"), number("row", "currentQuarter", "int").alias("current_quarter"),
+        *[number("row", f"current{side}{what}", "int").alias(f"current_{side.lower()}_{what.lower()}")
           for what in ("Score", "Bonus") for side in ("Home", "Away")],
-        _text("row", "highLightsVideoURL").alias("highlights_video_url"), *sides)
+        text("row", "highLightsVideoURL").alias("highlights_video_url"), *sides)
 
 
 def _moment() -> list[Column]:
-    counts = [_number("row", _camel(c), "int").alias(c) for c in ("quarter", "minute", "second", "score_home", "score_away")]
-    return [_number("row", "playType", "int").alias("play_type_id"), _number("row", "playerLicenseId", "bigint").alias("player_id"),
-            _flag("row", "local").alias("is_home"), *counts]
+    counts = [number("row", _camel(c), "int").alias(c) for c in ("quarter", "minute", "second", "score_home", "score_away")]
+    return [number("row", "playType", "int").alias("play_type_id"), number("row", "playerLicenseId", "bigint").alias("player_id"),
+            flag("row", "local").alias("is_home"), *counts]
 
 
 def play_lines(read: DataFrame) -> DataFrame:
     """One typed line per event of the play-by-play files."""
     return file_rows(read, "play_by_play").select(
-        "edition_id", "match_id", _number("row", "order", "bigint").alias("event_order"), *_moment())
+        "edition_id", "match_id", number("row", "order", "bigint").alias("event_order"), *_moment())
 
 
 def shot_lines(read: DataFrame) -> DataFrame:
     """One typed line per shot of the shot-chart files."""
     return file_rows(read, "match_shots").select(
-        "edition_id", "match_id", _number("row", "id", "bigint").alias("shot_id"), *_moment(),
-        _text("row", "posX").try_cast("double").alias("pos_x"), _text("row", "posY").try_cast("double").alias("pos_y"))
+        "edition_id", "match_id", number("row", "id", "bigint").alias("shot_id"), *_moment(),
+        text("row", "posX").try_cast("double").alias("pos_x"), text("row", "posY").try_cast("double").alias("pos_y"))
 
 
 def parse_files(files: DataFrame, target: str) -> DataFrame:
@@ -183,28 +189,28 @@ def match_feeds(read: DataFrame) -> dict[str, DataFrame]:
     loaded = F.unix_micros("fetched_at")
     order = F.when(F.col("dataset") == "match_header", -loaded).otherwise(loaded)
     best = Window.partitionBy("dataset", "match_id").orderBy(order, "file_path")
-    chosen = named.select("dataset", "match_id", "file_path", F.row_number().over(best).alias("place")).where("place = 1")
+    chosen = named.select("dataset", "match_id", "file_path", F.rownumber().over(best).alias("place")).where("place = 1")
     read = named.join(chosen.select("file_path"), "file_path", "left_semi")
 
     def info(side: str) -> Column:
-        text = lambda name: _text("row", f"teams.{side}.{name}")
+        own = lambda name: text("row", f"teams.{side}.{name}")
         return F.struct(
-            text("fullName").alias("full_name"), text("shortName").alias("short_name"),
-            text("abbreviatedName").alias("abbreviated_name"), text("primaryColorHex").alias("primary_color"),
-            text("textColorHex").alias("text_color"), text("logo").alias("logo_url"),
+            own("fullName").alias("full_name"), own("shortName").alias("short_name"),
+            own("abbreviatedName").alias("abbreviated_name"), own("primaryColorHex").alias("primary_color"),
+            own("textColorHex").alias("text_color"), own("logo").alias("logo_url"),
             *_unknown("head_coach string, assistant_coaches array<string>")).alias(f"{side}_info")
 
     keys = ["match_id", "edition_id", "fetched_at"]
-    number = lambda path, kind, name: _number("row", path, kind).alias(name)
+    read_as = lambda path, kind, name: number("row", path, kind).alias(name)
     headers = file_rows(read, "match_header").select(
-        *keys, number("competitionId", "bigint", "competition_id"), _text("row", "start").try_cast("timestamp_ntz").alias("start_time"),
-        _text("row", "matchStatus").alias("match_status"), _flag("row", "isOnHalfTime").alias("is_half_time"),
-        _text("row", "timeLeft").alias("time_left"), number("currentQuarter", "int", "current_quarter"),
-        _flag("row", "availableContent.playbyplay").alias("has_play_by_play"), info("home"), info("away"),
+        *keys, read_as("competitionId", "bigint", "competition_id"), text("row", "start").try_cast("timestamp_ntz").alias("start_time"),
+        text("row", "matchStatus").alias("match_status"), flag("row", "isOnHalfTime").alias("is_half_time"),
+        text("row", "timeLeft").alias("time_left"), read_as("currentQuarter", "int", "current_quarter"),
+        flag("row", "availableContent.playbyplay").alias("has_play_by_play"), info("home"), info("away"),
         *[column for side in ("home", "away") for column in (
-            number(f"teams.{side}.id", "bigint", f"{side}_team_id"), number(f"teams.{side}.clubId", "bigint", f"{side}_club_id"),
-            number(f"current{side.capitalize()}Score", "int", f"{side}_score"),
-            number(f"current{side.capitalize()}Bonus", "int", f"{side}_bonus"))],
+            read_as(f"teams.{side}.id", "bigint", f"{side}_team_id"), read_as(f"teams.{side}.clubId", "bigint", f"{side}_club_id"),
+            read_as(f"current{side.capitalize()}Score", "int", f"{side}_score"),
+            read_as(f"current{side.capitalize()}Bonus", "int", f"{side}_bonus"))],
         *_unknown("arena string, attendance int, referees array<string>"))
     fixtures = headers.select(
         *keys, "competition_id", "match_status", "home_team_id", "away_team_id", "home_club_id", "away_club_id",
@@ -212,17 +218,17 @@ def match_feeds(read: DataFrame) -> dict[str, DataFrame]:
                   " subphase_number int, week_id bigint, home_wins int, home_losses int, away_wins int, away_losses int,"
                   " serie_data string"))
     box_lines = file_rows(read, "boxscore").select(
-        *keys, _number("above_1", "team.id", "bigint").alias("team_id"), _number("above_1", "team.clubId", "bigint").alias("club_id"),
-        _number("above_2", "quarter", "int").alias("quarter"), number("player.id", "bigint", "player_id"),
-        *[_text("row", f"player.{_camel(c)}").alias(c) for c in ("nickname", "first_name", "last_name", "shirt_number", "game_role")],
-        _flag("row", "player.isLicenseActive").alias("is_license_active"), _flag("row", "isStarted").alias("is_starter"),
-        _flag("row", "onCourt").alias("on_court"), _text("row", "playTime").alias("play_time"),
-        *[number(_camel(c), "int", c) for c in BOX_COUNTS])
+        *keys, number("above_1", "team.id", "bigint").alias("team_id"), number("above_1", "team.clubId", "bigint").alias("club_id"),
+        number("above_2", "quarter", "int").alias("quarter"), read_as("player.id", "bigint", "player_id"),
+        *[text("row", f"player.{_camel(c)}").alias(c) for c in ("nickname", "first_name", "last_name", "shirt_number", "game_role")],
+        flag("row", "player.isLicenseActive").alias("is_license_active"), flag("row", "isStarted").alias("is_starter"),
+        flag("row", "onCourt").alias("on_court"), text("row", "playTime").alias("play_time"),
+        *[read_as(_camel(c), "int", c) for c in BOX_COUNTS])
     plays = file_rows(read, "play_by_play").select(
-        *keys, number("order", "bigint", "event_order"), *_moment(), *_unknown("play_tag string, license_type string"))
+        *keys, read_as("order", "bigint", "event_order"), *_moment(), *_unknown("play_tag string, license_type string"))
     shots = file_rows(read, "match_shots").select(
-        *keys, _text("row", "id").alias("shot_id"), _number("above_0", "competitionId", "bigint").alias("competition_id"),
-        *_moment(), _text("row", "posX").try_cast("double").alias("pos_x"), _text("row", "posY").try_cast("double").alias("pos_y"))
+        *keys, text("row", "id").alias("shot_id"), number("above_0", "competitionId", "bigint").alias("competition_id"),
+        *_moment(), text("row", "posX").try_cast("double").alias("pos_x"), text("row", "posY").try_cast("double").alias("pos_y"))
     return {
         "fixtures": fixtures, "match_headers": headers, "box_lines": box_lines.where("player_id is not null"),
         "plays": plays.withColumnRenamed("play_type_id", "play_type").where("event_order is not null"),

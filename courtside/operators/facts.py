@@ -21,16 +21,18 @@ from courtside.operators.shots import SHOT_FACT_CTES
 from courtside.sources.staging import with_ctes
 
 
-def possession_lineups(possessions: DataFrame, stints: DataFrame) -> DataFrame:
-    """The holder's stint in which each possession starts (end < start <= stint start)."""
+def with_lineup(possessions: DataFrame, stints: DataFrame) -> DataFrame:
+    """Possessions with the holder's stint in which they start (end < start <= stint start)."""
     p = possessions.alias("p")
     s = stints.alias("s")
     cond = ((F.col("p.match_id") == F.col("s.match_id")) & (F.col("p.quarter") == F.col("s.quarter"))
             & (F.col("p.team_id") == F.col("s.team_id"))
             & (F.col("s.end_time") < F.col("p.start_time")) & (F.col("p.start_time") <= F.col("s.start_time")))
-    return p.join(s, cond, "left").select(
-        F.col("p.match_id").alias("match_id"), F.col("p.possession_id").alias("possession_id"),
-        F.col("s.stint_id").alias("stint_id"), F.col("s.player_ids").alias("player_ids"))
+    return p.join(s, cond, "left").select("p.*", "s.stint_id", "s.player_ids")
+
+
+def possession_lineups(possessions: DataFrame, stints: DataFrame) -> DataFrame:
+    return with_lineup(possessions, stints).select("match_id", "possession_id", "stint_id", "player_ids")
 
 
 def home_teams(context: DataFrame) -> DataFrame:
@@ -88,13 +90,12 @@ def _holder_attributes(df: DataFrame) -> DataFrame:
     })
 
 
-def possession_facts(possessions: DataFrame, lineups: DataFrame, context: DataFrame,
+def possession_facts(possessions: DataFrame, stints: DataFrame, context: DataFrame,
                      play_types: DataFrame) -> DataFrame:
     names = play_types.select(
         F.col("play_type_id").alias("end_reason"), F.col("play_name").alias("end_reason_desc"))
     p = (
-        possessions.where(F.col("start_time") > F.col("end_time"))
-        .join(lineups, ["match_id", "possession_id"], "left")
+        with_lineup(possessions.where(F.col("start_time") > F.col("end_time")), stints)
         .join(_team_side("team_id", context), "match_id", "left")
     )
     p = _side_scores(_holder_attributes(p))

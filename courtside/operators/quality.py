@@ -5,6 +5,8 @@ Each check returns the offending keys, so an empty result means it passed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,17 @@ def check_not_null(df: DataFrame, key: str, table: str) -> DataFrame:
                     F.lit(None).cast("string").alias("key_value"), F.col("occurrences").cast("long")))
 
 
+def check_key(df: DataFrame, key: str, table: str) -> DataFrame:
+    """Both checks in one pass: NULL keys form a group of their own."""
+    missing, n = F.col(key).isNull(), F.count(F.lit(1)).cast("long").alias("occurrences")
+    return df.groupBy(key).agg(n).where(missing | (F.col("occurrences") > 1)).select(
+        F.lit(table).alias("table_name"), F.when(missing, "not_null").otherwise("unique").alias("check"),
+        F.col(key).cast("string").alias("key_value"), "occurrences")
+
+
 def key_quality_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Both checks on each (table, id column); one row per offending key."""
-    out = None
-    for name, (df, key) in tables.items():
-        part = check_unique(df, key, name).unionByName(check_not_null(df, key, name))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, (check_key(df, key, name) for name, (df, key) in tables.items()))
 
 
 # ---------------------------------------------------------------- reference SQL

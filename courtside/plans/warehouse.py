@@ -225,7 +225,7 @@ class Warehouse:
 
     @cached_property
     def possession_facts(self) -> DataFrame:
-        return facts.possession_facts(self.possessions, self.possession_lineups, self.context, self.play_types)
+        return facts.possession_facts(self.possessions, self.stints, self.context, self.play_types)
 
     @cached_property
     def lineup_facts(self) -> DataFrame:

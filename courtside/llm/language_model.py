@@ -7,8 +7,10 @@ each has coded the training texts, so no depth has to be chosen.
 
 Texts are read in parts of bounded size.  A part sends each distinct byte sequence
 and word once with its training count, and gets back only the values that its own
-texts need, so neither the model nor the vocabulary has to fit into one task.  A tree
-has at most as many nodes as the corpus has distinct contexts of DEPTH bytes.
+texts need, so neither the model nor the vocabulary has to fit into one task.  The
+trees are cut below the NEAR bytes next to the decision: tasks weigh the subtrees of
+some of these near contexts each, and only a row per subtree goes on to the few nodes
+above them.
 """
 
 from __future__ import annotations
@@ -24,11 +26,17 @@ from pyspark.sql import DataFrame, functions as F
 from courtside.llm.arrow_text import plain_text, slices, sums, text_bytes, words
 from courtside.llm.hashing import mixed
 
-DEPTH = 4
+DEPTH = 5
+#: Bytes of context above which the trees are cut.
+NEAR = 3
 #: Follows each text; no UTF-8 text holds this byte.
 END = 255
-SLICE_BYTES = 1 << 20
-PART_BYTES = 24 << 20
+SLICE_BYTES = 1 << 19
+PART_BYTES = 20 << 20
+#: Counts of so many slices wait until they are merged.
+MERGED_SLICES = 4
+#: Tasks that weigh subtrees, for each part of the texts.
+TREE_TASKS = 4
 
 
 def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,46 +56,76 @@ def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return code[kept], offsets + np.arange(len(offsets))
 
 
+#: Logarithms of the gamma function at n + 1/2 and n + 1, for counts below the tables' length.
+_COUNTS = np.arange(1, 1 << 16)
+HALVES = np.append(0, np.cumsum(np.log(_COUNTS - 0.5))) + 0.5 * math.log(math.pi)
+WHOLES = np.append(0, np.cumsum(np.log(_COUNTS)))
+
+
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+    total = zeros + ones
+    return (_log_gamma(zeros, 0.5, HALVES) + _log_gamma(ones, 0.5, HALVES) - _log_gamma(total, 1.0, WHOLES)
+            - math.log(math.pi))
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    shift = np.zeros_like(x)
-    for i in range(8):  # Stirling's series is exact enough beyond 8
-        shift += np.log(x + i)
-    x = x + 8
-    return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - shift
+def _log_gamma(count: np.ndarray, more: float, table: np.ndarray) -> np.ndarray:
+    value = table[np.minimum(count, len(table) - 1)]
+    large = np.flatnonzero(count >= len(table))
+    x = count[large] + more
+    value[large] = (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x)  # Stirling's series
+    return value
 
 
-def weigh(contexts: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Probability of a one after each context, mixed over all depths of its tree.
+def weigh(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, steps: int):
+    """Weighs the nodes of trees from given ones up; keys ascend and lose a byte with each of the steps.
 
-    contexts are distinct, ascending, with the byte next to the decision on top.
+    below has the log probabilities of the given nodes' subtrees, or None if they are leaves.
+    Returns the keys, counts and log probabilities of the topmost nodes, and for each given
+    node a base and a share: the probability of a one is base + share * that of the subtree.
     """
-    levels = []
-    below = None
-    for depth in range(DEPTH, -1, -1):
-        node = contexts >> np.uint64(8 * (DEPTH - depth)) if depth else np.zeros_like(contexts)
-        first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
-        a, b = np.add.reduceat(zeros, first), np.add.reduceat(ones, first)
-        own = log_estimate(a, b)
-        if below is None:
-            total, stop = own, np.ones(len(first))
-        else:
-            starts, child_total = below
-            deeper = np.add.reduceat(child_total, np.searchsorted(starts, first))
-            total = np.logaddexp(own, deeper) - math.log(2)
-            stop = np.exp(own - math.log(2) - total)
-        levels.append((first, stop, (b + 0.5) / (a + b + 1.0)))
-        below = first, total
-    chance = np.zeros(len(contexts))
+    levels, first = [], np.arange(len(keys))
+    total = below
+    for step in range(steps + 1):
+        if step:
+            node = keys >> np.uint64(8)
+            new = np.flatnonzero(np.append(True, node[1:] != node[:-1]))[:len(node)]
+            keys, first = node[new], first[new]
+            zeros, ones, total = (np.add.reduceat(x, new) if len(new) else x for x in (zeros, ones, total))
+        elif below is not None:
+            continue
+        own = log_estimate(zeros, ones)
+        stop = np.ones(len(own))
+        if total is not None:
+            mixed_ = np.logaddexp(own, total) - math.log(2)
+            stop, own = np.exp(own - math.log(2) - mixed_), mixed_
+        total = own
+        levels.append((first, stop, (ones + 0.5) / (zeros + ones + 1.0)))
+    size = len(below) if below is not None else len(levels[0][0])
+    base, share = np.zeros(size), np.ones(size)
     for first, stop, one in levels:  # from the deepest context up
-        size = np.diff(first, append=len(contexts))
-        stop = np.repeat(stop, size)
-        chance = stop * np.repeat(one, size) + (1 - stop) * chance
-    return chance
+        stop, one = (np.repeat(x, np.diff(first, append=size)) for x in (stop, one))
+        base, share = stop * one + (1 - stop) * base, (1 - stop) * share
+    return keys, zeros, ones, total, base, share
+
+
+def decisions(code: np.ndarray, n: np.ndarray):
+    """For each bit of the sequences' last bytes: their order, their bits, nodes, and the nodes' keys and counts.
+
+    A node's key holds the tree, which follows from the bits before, and then the context
+    with the byte next to the decision on top.
+    """
+    byte, before = code & np.uint64(255), (code >> np.uint64(8)).byteswap() >> np.uint64(64 - 8 * DEPTH)
+    by_context = np.argsort(before)
+    for i in range(8):
+        tree = ((byte >> np.uint64(8 - i)) + np.uint64(1 << i)).astype(np.uint8)
+        order = by_context[np.argsort(tree[by_context], kind="stable")]
+        keys = tree[order].astype(np.uint64) << np.uint64(8 * DEPTH) | before[order]
+        bit = (byte[order] >> np.uint64(7 - i)).astype(np.int64) & 1
+        new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+        first = np.flatnonzero(new)
+        ones = np.add.reduceat(n[order] * bit, first)
+        yield order, bit, np.cumsum(new) - 1, keys[first], np.add.reduceat(n[order], first) - ones, ones
 
 
 def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -102,6 +140,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     """
     size = docs.agg(F.sum(F.octet_length(text).cast("bigint"))).first()[0] or 0
     parts = math.ceil(size / PART_BYTES) or 1
+    tasks = TREE_TASKS * parts
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part"), F.col(key).alias("key"),
                         F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
@@ -126,20 +165,56 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
                 distinct = _counted(code[used], np.ones(np.count_nonzero(used), np.int64))
                 other = _counted(code[~used], np.zeros(np.count_nonzero(~used), np.int64))
                 found[is_word].append(_counted(*(np.concatenate(x) for x in zip(distinct, other))))
+                if len(found[is_word]) > MERGED_SLICES:
+                    found[is_word] = [_counted(*(np.concatenate(x) for x in zip(*found[is_word])))]
         out = []
         for is_word, pieces in found.items():
             code, n = _counted(*(np.concatenate(x) for x in zip(*pieces)))
-            out.append(pa.table({"part": np.full(len(code), table["part"][0].as_py(), np.int32),
-                                 "is_word": np.full(len(code), is_word), "code": code.view(np.int64), "n": n}))
+            near = code if is_word else (code >> np.uint64(8)) & np.uint64((1 << 8 * NEAR) - 1)
+            near = mixed(near) % np.uint64(tasks)
+            out.append(pa.table({"part": np.full(len(code), table["part"][0].as_py(), np.int32), "is_word": np.full(len(code), is_word),
+                                 "task": near.astype(np.int32), "code": code.view(np.int64), "n": n}))
         return pa.concat_tables(out)
 
-    def tree(table: pa.Table) -> pa.Table:
-        context = table["context"].to_numpy().astype(np.uint64)
-        order = np.argsort(context)
-        zeros, ones = (table[c].to_numpy()[order].astype(float) for c in ("zeros", "ones"))
-        one = weigh(context[order], zeros, ones)
-        return pa.table({"decision": table["decision"], "context": context[order].view(np.int64),
-                         "zero": np.log10(1 - one), "one": np.log10(one)})
+    def totals(table: pa.Table, words_: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The task's distinct words or sequences with their counts over all parts."""
+        chosen = table["is_word"].to_numpy() == words_
+        return _counted(table["code"].to_numpy()[chosen].view(np.uint64), table["n"].to_numpy()[chosen])
+
+    def vocabulary(table: pa.Table) -> pa.Table:
+        n = totals(table, True)[1]
+        return pa.table({"words": [int(n.sum())], "distinct": [int(np.count_nonzero(n))]})
+
+    def subtrees(table: pa.Table) -> pa.Table:
+        """A row for each tree and near context: counts and log probability of all below."""
+        found = [weigh(keys, zeros, ones, None, DEPTH - NEAR)[:4] for *_, keys, zeros, ones in decisions(*totals(table, False))]
+        key_, zeros, ones, total = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"tree": (key_ >> np.uint64(8 * NEAR)).astype(np.int32), "near": key_.view(np.int64),
+                         "task": np.full(len(key_), table["task"][0].as_py(), np.int32),
+                         "zeros": zeros, "ones": ones, "total": total})
+
+    def tops(table: pa.Table) -> pa.Table:
+        """How the nodes above change the probabilities of each subtree of one tree."""
+        table = table.sort_by("near")
+        *_, base, share = weigh(table["near"].to_numpy().view(np.uint64), *(table[c].to_numpy() for c in ("zeros", "ones", "total")), NEAR)
+        return pa.table({"task": table["task"], "near": table["near"], "base": base, "share": share})
+
+    def chances(table: pa.Table, above: pa.Table) -> pa.Table:
+        """For every part: the count of each of its words, the log probability of each sequence's last byte."""
+        above = above.sort_by("near")
+        near, base, share = above["near"].to_numpy().view(np.uint64), above["base"].to_numpy(), above["share"].to_numpy()
+        code, n = totals(table, False)
+        value = np.zeros(len(code))
+        for order, bit, node, keys, zeros, ones in decisions(code, n):
+            one = weigh(keys, zeros, ones, None, DEPTH - NEAR)[4]
+            top = np.searchsorted(near, keys >> np.uint64(8 * (DEPTH - NEAR)))
+            one = (base[top] + share[top] * one)[node]
+            value[order] += np.log10(np.where(bit == 1, one, 1 - one))
+        is_word, wanted = table["is_word"].to_numpy(), table["code"].to_numpy().view(np.uint64)
+        found = np.empty(len(wanted))
+        found[~is_word] = _at(code, value, wanted[~is_word])
+        found[is_word] = _at(*totals(table, True), wanted[is_word])
+        return pa.table({"part": table["part"], "is_word": table["is_word"], "code": table["code"], "value": found})
 
     def score(table: pa.Table, values: pa.Table) -> pa.Table:
         is_word = values["is_word"].to_numpy()
@@ -150,43 +225,28 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
             known[which] = code.view(np.uint64)[order], value[order]
         columns = []
         for _, sequence, at, word, word_at in codes(table):
-            value = known[False][1][np.searchsorted(known[False][0], sequence)]
-            seen = known[True][1][np.searchsorted(known[True][0], word)] if len(word) else np.zeros(0)
+            value, seen = _at(*known[False], sequence), _at(*known[True], word)
             columns.append((_float_sums(value, at), _float_sums(np.log10(seen + 0.5), word_at),
                             np.diff(word_at), sums(seen > 0, word_at), np.diff(at)))
         total, base, n, n_known, n_bytes = (np.concatenate(c) for c in zip(*columns))
         return pa.table({"key": table["key"], "training": table["training"], "n": n, "n_known": n_known.astype(np.int64),
                          "base": base, "score": total, "n_bytes": n_bytes})
 
-    by_part = texts.groupBy("part")  # one exchange of the texts serves both passes
-    counts = by_part.applyInArrow(count, "part int, is_word boolean, code bigint, n bigint")
-    totals = counts.groupBy("is_word", "code").agg(F.sum("n").alias("n"))
-
-    # A sequence's last byte is eight decisions; the bits decided before tell which tree each belongs to.
-    byte, before = F.col("code").bitwiseAND(255), F.shiftrightunsigned("code", 8)
-    reversed_ = sum((F.shiftleft(F.shiftrightunsigned(before, 8 * i).bitwiseAND(255), 8 * (DEPTH - 1 - i))
-                     for i in range(DEPTH)), F.lit(0).cast("bigint"))
-    steps = F.array(*[F.struct((F.shiftrightunsigned(byte, 8 - i) + (1 << i)).cast("int").alias("decision"),
-                               F.shiftrightunsigned(byte, 7 - i).bitwiseAND(1).alias("bit")) for i in range(8)])
-    bits = totals.where("not is_word").select("code", "n", reversed_.alias("context"), F.explode(steps).alias("step")).select(
-        "code", "n", "context", "step.*")
-    nodes = bits.groupBy("decision", "context").agg(
-        F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
-    chances = nodes.groupBy("decision").applyInArrow(tree, "decision int, context bigint, zero double, one double")
-    by_code = bits.join(chances, ["decision", "context"]).groupBy("code").agg(
-        F.sum(F.when(F.col("bit") == 0, F.col("zero")).otherwise(F.col("one"))).alias("value"))
-    values = by_code.select(F.lit(False).alias("is_word"), "code", "value").union(
-        totals.where("is_word").select("is_word", "code", F.col("n").cast("double")))
-    needed = counts.select("part", "is_word", "code").join(values, ["is_word", "code"])
+    # No use of the counts filters them: so one exchange of the texts and one of the counts serve all passes.
+    by_part = texts.groupBy("part")
+    by_task = by_part.applyInArrow(count, "part int, is_word boolean, task int, code bigint, n bigint").groupBy("task")
+    roots = by_task.applyInArrow(subtrees, "tree int, near bigint, task int, zeros bigint, ones bigint, total double")
+    above = roots.groupBy("tree").applyInArrow(tops, "task int, near bigint, base double, share double")
+    needed = by_task.cogroup(above.groupBy("task")).applyInArrow(chances, "part int, is_word boolean, code bigint, value double")
     scored = by_part.cogroup(needed.groupBy("part")).applyInArrow(
         score, f"key {kind}, training boolean, n bigint, n_known bigint, base double, score double, n_bytes bigint")
 
     ends = docs.where(F.col(training)).count()  # each training text ends once
-    vocabulary = totals.where("is_word and n > 0").agg(F.sum("n").alias("words"), F.count("*").alias("distinct"))
+    known = by_task.applyInArrow(vocabulary, "words bigint, distinct bigint").agg(
+        F.sum("words").alias("words"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct"))
     tokens = F.coalesce("words", F.lit(0)) + ends
     smoothed = F.log10(tokens + 0.5 * (F.col("distinct") + (2 if ends else 1)))
-    return scored.join(F.broadcast(vocabulary)).select(  # one row
+    return scored.join(F.broadcast(known)).select(  # one row
         F.col("key").alias(key), F.col("training").alias(training), (F.col("n") + 1).alias("n_tokens"),
         (F.col("n_known") + (1 if ends else 0)).alias("n_known"), tokens.alias("train_tokens"),
         (F.col("base") + math.log10(ends + 0.5) - (F.col("n") + 1) * smoothed).alias("base_score"), "score",
@@ -205,6 +265,14 @@ def _counted(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return code[first], np.add.reduceat(n, first) if len(first) else n
 
 
+def _at(codes: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of wanted codes; codes ascend and hold all of them."""
+    order = np.argsort(wanted)  # searches in ascending order stay in the cache
+    found = np.empty(len(wanted))
+    found[order] = values[np.searchsorted(codes, wanted[order])]
+    return found
+
+
 def _float_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.concatenate(([0.0], np.cumsum(values)))
     return total[offsets[1:]] - total[offsets[:-1]]

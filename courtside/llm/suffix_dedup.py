@@ -21,7 +21,6 @@ fragment once, however many of its documents hold it.
 from __future__ import annotations
 
 import math
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +87,18 @@ def content_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.n
     return mixed((total[end] - total[first]) * powers[len(data) - first])
 
 
+def window_digests(data: np.ndarray, at: np.ndarray, length: int) -> bytes:
+    """A digest of DIGEST bytes for each window of length bytes that starts at the given places."""
+    value = _words_at(data)
+    halves = np.empty((len(at), 2), np.uint64)
+    for half in range(2):
+        state = np.full(len(at), half + 1, np.uint64)
+        for step in [*range(0, length - 7, 8), length - 8]:
+            state = mixed(state * np.uint64(MULTIPLIER) + value[at + step])
+        halves[:, half] = state
+    return halves.tobytes()
+
+
 def merged_windows(digests: bytes, places: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array]:
     """Of each distinct digest: four of its bytes as a number, the digest, and its places as bytes."""
     low, high = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
@@ -254,7 +265,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
         order = np.argsort(known)
         known, frequent = known[order], wanted["frequent"].to_numpy()[order]
         held: dict[tuple[int, bytes], list] = {}
-        digests, starts = [], [np.zeros((0, 2), np.int64)]
+        single = []
         for data, keys, offsets, (anchor, row, first, last) in runs(table) if len(known) else ():
             raw = data.tobytes()
             place = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
@@ -268,18 +279,16 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
             count = last - first + 1
             row = np.repeat(row, count)
             window = np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(row))
-            digests.append(b"".join([blake2b(raw[i:i + length], digest_size=DIGEST).digest() for i in window.tolist()]))
-            starts.append(np.stack((keys[row], window - offsets[row]), 1))
+            if len(window):
+                number, digest, places = merged_windows(
+                    window_digests(data, window, length), np.stack((keys[row], window - offsets[row]), 1))
+                number = buckets + (number % np.uint64(WINDOW_BUCKETS * buckets)).astype(np.int32)
+                single.append(pa.table({"bucket": pa.array(number, pa.int32()), "fragment": digest, "places": places}))
         places = [np.array(p, np.int64).tobytes() for p in held.values()]
         whole = pa.table({
             "bucket": pa.array([k[0] for k in held], pa.int32()), "fragment": pa.array([k[1] for k in held], pa.binary()),
             "places": pa.array(places, pa.binary())})
-        if not any(digests):
-            return whole
-        number, digest, places = merged_windows(b"".join(digests), np.concatenate(starts))
-        number = buckets + (number % np.uint64(WINDOW_BUCKETS * buckets)).astype(np.int32)
-        return pa.concat_tables([whole, pa.table(
-            {"bucket": pa.array(number, pa.int32()), "fragment": digest, "places": places})])
+        return pa.concat_tables([whole, *single])
 
     def found_again(table: pa.Table) -> pa.Table:
         coded = table["fragment"].combine_chunks().dictionary_encode()

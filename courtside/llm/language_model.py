@@ -181,13 +181,14 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
         chosen = table["is_word"].to_numpy() == words_
         return _counted(table["code"].to_numpy()[chosen].view(np.uint64), table["n"].to_numpy()[chosen])
 
-    def vocabulary(table: pa.Table) -> pa.Table:
-        n = totals(table, True)[1]
-        return pa.table({"words": [int(n.sum())], "distinct": [int(np.count_nonzero(n))]})
-
     def subtrees(table: pa.Table) -> pa.Table:
-        """A row for each tree and near context: counts and log probability of all below."""
+        """A row for each tree and near context: counts and log probability of all below.
+
+        One more row, with tree 0, has the number of words and of distinct words.
+        """
         found = [weigh(keys, zeros, ones, None, DEPTH - NEAR)[:4] for *_, keys, zeros, ones in decisions(*totals(table, False))]
+        n = totals(table, True)[1]
+        found.append((np.zeros(1, np.uint64), *(np.array([x]) for x in (n.sum(), np.count_nonzero(n), 0.0))))
         key_, zeros, ones, total = (np.concatenate(x) for x in zip(*found))
         return pa.table({"tree": (key_ >> np.uint64(8 * NEAR)).astype(np.int32), "near": key_.view(np.int64),
                          "task": np.full(len(key_), table["task"][0].as_py(), np.int32),
@@ -195,10 +196,14 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
 
     def tops(table: pa.Table) -> pa.Table:
         """How the nodes above change the probabilities of each subtree of one tree."""
-        table = table.sort_by("near")
+        table = (table if table["tree"][0].as_py() else table.slice(0, 0)).sort_by("near")
         *_, base, share = weigh(table["near"].to_numpy().view(np.uint64), *(table[c].to_numpy() for c in ("zeros", "ones", "total")), NEAR)
         return pa.table({"task": table["task"], "near": table["near"], "base": base, "share": share})
 
+    def vocabulary(table: pa.Table) -> pa.Table:
+        is_words = table["tree"][0].as_py() == 0
+        return pa.table({"words": [pc.sum(table["zeros"]).as_py() * is_words], "distinct": [pc.sum(table["ones"]).as_py() * is_words]})
+
     def chances(table: pa.Table, above: pa.Table) -> pa.Table:
         """For every part: the count of each of its words, the log probability of each sequence's last byte."""
         above = above.sort_by("near")
@@ -236,13 +241,14 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     by_part = texts.groupBy("part")
     by_task = by_part.applyInArrow(count, "part int, is_word boolean, task int, code bigint, n bigint").groupBy("task")
     roots = by_task.applyInArrow(subtrees, "tree int, near bigint, task int, zeros bigint, ones bigint, total double")
-    above = roots.groupBy("tree").applyInArrow(tops, "task int, near bigint, base double, share double")
+    by_tree = roots.groupBy("tree")
+    above = by_tree.applyInArrow(tops, "task int, near bigint, base double, share double")
     needed = by_task.cogroup(above.groupBy("task")).applyInArrow(chances, "part int, is_word boolean, code bigint, value double")
     scored = by_part.cogroup(needed.groupBy("part")).applyInArrow(
         score, f"key {kind}, training boolean, n bigint, n_known bigint, base double, score double, n_bytes bigint")
 
     ends = docs.where(F.col(training)).count()  # each training text ends once
-    known = by_task.applyInArrow(vocabulary, "words bigint, distinct bigint").agg(
+    known = by_tree.applyInArrow(vocabulary, "words bigint, distinct bigint").agg(
         F.sum("words").alias("words"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct"))
     tokens = F.coalesce("words", F.lit(0)) + ends
     smoothed = F.log10(tokens + 0.5 * (F.col("distinct") + (2 if ends else 1)))

@@ -76,7 +76,9 @@ def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, int, np.nd
     """Size bands of a set, each with the signatures needed for a match and the set's signatures.
 
     Any two sets with a Jaccard similarity of percent or more have a band in common in
-    which they share at least as many signatures as either of them needs.
+    which they share at least as many signatures as either of them needs.  A negative need
+    stands for a set with many empty parts, which sends signatures of these too: so many are
+    shared with others of its kind, while for any other set that one's own need holds.
     """
     size = len(shingles)
     if size == 0:
@@ -101,10 +103,11 @@ def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, int, np.nd
         filled = counts > 0
         # One group more than these is untouched, so empty ones say nothing unless there are more.
         empty = int((~filled).any(1).sum())
+        need = 1 + spare - empty
         if empty > spare:
-            filled[:], empty = True, 0
+            filled[:], need = True, -(1 + spare)
         number = np.arange(groups * parts, dtype=np.uint64).reshape(groups, parts)
-        found.append((band, 1 + spare - empty, mixed(sums + mixed(number * np.uint64(1024) + np.uint64(band)))[filled]))
+        found.append((band, need, mixed(sums + mixed(number * np.uint64(1024) + np.uint64(band)))[filled]))
     return found
 
 
@@ -147,7 +150,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     frequent = F.sum((F.col("size") > FREQUENT).cast("int")).over(Window.partitionBy("node", "band"))
     groups = stored(shared.withColumn("frequent", frequent))
     pairs = stored(_candidates(groups.where(F.col("size") <= FREQUENT)))
-    groups = stored(_sized(groups.where((F.col("size") > FREQUENT) & (F.col("frequent") >= F.col("need"))).select("node", "group")))
+    groups = stored(_sized(groups.where((F.col("size") > FREQUENT) & (F.col("frequent") >= F.greatest("need", F.lit(1)))).select("node", "group")))
     compared = groups.select("node").union(pairs.select("node")).union(pairs.select("centre")).distinct()
     sets = stored(texts.join(compared.withColumnRenamed("node", "key"), "key", "left_semi").select(
         F.col("key").alias("node"), shingles("text").alias("set")))
@@ -183,8 +186,10 @@ def _candidates(groups: DataFrame) -> DataFrame:
     them alone, any frequent group they share brings them together elsewhere.
     """
     other = groups.select("group", F.col("node").alias("centre"), F.col("need").alias("need_"), F.col("frequent").alias("frequent_"))
-    elsewhere = (F.col("frequent") >= F.col("need")) & (F.col("frequent_") >= F.col("need_"))
-    needed = F.greatest("need", "need_") - F.when(elsewhere, 0).otherwise(F.least("frequent", "frequent_"))
+    one = F.lit(1)
+    elsewhere = (F.col("frequent") >= F.greatest("need", one)) & (F.col("frequent_") >= F.greatest("need_", one))
+    # Two negative needs are equal in a band; of one negative and one positive, the positive holds.
+    needed = F.abs(F.greatest("need", "need_")) - F.when(elsewhere, 0).otherwise(F.least("frequent", "frequent_"))
     return groups.join(other, "group").where("centre < node").groupBy(
         "centre", "node", "band", needed.alias("needed")).count().where("count >= needed").select("centre", "node").distinct()
 

@@ -19,8 +19,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """The same rows, written once to the shared folder and read back: a lost executor loses nothing."""
+    """The same rows, written once to the shared folder and read back: a lost executor loses nothing.
+
+    Spark deletes the shuffle files of a finished step once its driver has collected the
+    step's plan as garbage, which could take long by itself.
+    """
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
     frame.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(frame.schema).parquet(path)

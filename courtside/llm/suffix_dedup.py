@@ -25,6 +25,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import StructType
 
 from courtside.llm.arrow_text import plain_text, slices, text_bytes
 from courtside.llm.hashing import mixed
@@ -33,7 +34,7 @@ ANCHOR = 20
 SLICE_BYTES = 1 << 20
 PART_BYTES = 24 << 20
 #: An anchor with more bytes of fragments than this is frequent.
-BUCKET_BYTES = 1 << 20
+BUCKET_BYTES = 2 << 20
 #: Buckets of single windows for each bucket of fragments; each byte of text may start a window.
 WINDOW_BUCKETS = 2
 DIGEST = 16
@@ -346,9 +347,9 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
         fragments, "bucket int, fragment binary, places binary")
     spans = pieces.groupBy("bucket").applyInArrow(found_again, "key bigint, start bigint, end bigint")
     spans = spans.withColumn("part", part_of(F.col("key")))
-    row = texts.schema["row"].dataType.simpleString()
-    done = by_part.cogroup(spans.groupBy("part")).applyInArrow(
-        cut, f"row {row}, kept binary, spans array<struct<start:bigint,end:bigint>>")
+    # The row's own type says which columns are never NULL; a type in words would not.
+    out = StructType([texts.schema["row"], *StructType.fromDDL("kept binary, spans array<struct<start:bigint,end:bigint>>")])
+    done = by_part.cogroup(spans.groupBy("part")).applyInArrow(cut, out)
     return done.select("row.*", "kept", "spans")
 
 

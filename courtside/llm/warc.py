@@ -2,15 +2,17 @@
 
     register(spark)
     records.write.format("warc").mode("append").save("hdfs:///archives/june")
-    spark.read.format("warc").load("hdfs:///archives/june").where("record_type = 'response'")
+    spark.read.format("warc").option("record_type", "response").load("hdfs:///archives/june")
 
 A folder, or a single file, of any .warc and .warc.gz archives can be read.  Every record
 written here is a gzip member of its own that states its compressed length, so a
 reader that has seen the headers can jump over a payload without unpacking it.  Other
 archives are read from front to back.
-Equality filters on record_type, record_id, target_uri, refers_to and payload_digest
-are applied to the headers.  The option payload=false leaves all
-payloads packed.
+The options record_type, record_id, target_uri, refers_to and payload_digest choose
+records by their headers; those that differ stay packed.  They are options because
+Spark keeps filters that it passes to a Python source with the loaded table, so a
+second use of the table without them would lose rows.  where() works as on any table,
+after reading.  The option payload=false leaves all payloads packed.
 
 payload is the body of a response as it was stored, and the whole block of records other
 than responses and revisits.
@@ -36,7 +38,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import (
-    DataSource, DataSourceReader, DataSourceWriter, EqualTo, Filter, InputPartition, WriterCommitMessage)
+    DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage)
 
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string,"
           " payload_bytes bigint, payload binary")
@@ -50,8 +52,7 @@ HTTP_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MUL
 
 
 def register(spark: SparkSession) -> None:
-    """Makes the format known to a session and lets Spark pass filters to it."""
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    """Makes the format known to a session."""
     spark.dataSource.register(WarcSource)
 
 
@@ -80,7 +81,8 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return WarcReader(self.options["path"], self.options.get("payload", "true").lower() != "false")
+        wanted = {name: self.options[name] for name in FILTERED if name in self.options}
+        return WarcReader(self.options["path"], self.options.get("payload", "true").lower() != "false", wanted)
 
     def writer(self, schema, overwrite: bool) -> DataSourceWriter:
         if overwrite:
@@ -91,15 +93,8 @@ class WarcSource(DataSource):
 class WarcReader(DataSourceReader):
     """Plans one partition for each archive of a folder."""
 
-    def __init__(self, path: str, payload: bool):
-        self.path, self.payload, self.wanted = path.rstrip("/"), payload, {}
-
-    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
-        for one in filters:
-            if isinstance(one, EqualTo) and len(one.attribute) == 1 and one.attribute[0] in FILTERED:
-                self.wanted[one.attribute[0]] = one.value
-            else:
-                yield one
+    def __init__(self, path: str, payload: bool, wanted: dict[str, str]):
+        self.path, self.payload, self.wanted = path.rstrip("/"), payload, wanted
 
     def partitions(self) -> list[WarcFile]:
         files, folder = _open(self.path)

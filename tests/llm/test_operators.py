@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import GroupedData, functions as F
 
@@ -266,6 +267,33 @@ def test_archives_give_back_their_pages(spark):
     assert [r.record_id for r in records.where("record_type = 'revisit'").collect()] == ["urn:page:1"]
 
 
+def test_archives_are_filtered_for_one_table_alone(spark, tmp_path):
+    warc.register(spark)
+    page = "x" * 1200
+    pages = spark.createDataFrame([(1, "http://a", page), (2, "http://b", page), (3, "http://c", "y")], "page_id int, url string, html string")
+    warc.archive_records(pages).write.format("warc").mode("append").save(str(tmp_path))
+    records = spark.read.format("warc").load(str(tmp_path))
+    both = records.where("record_type = 'revisit'").union(records.where("record_type = 'response'"))
+    assert sorted(r.record_type for r in both.collect()) == ["response", "response", "revisit"]
+    assert records.count() == 3
+    chosen = spark.read.format("warc").option("record_type", "revisit").load(str(tmp_path))
+    assert [r.record_id[-1] for r in chosen.collect()] == ["1"]
+
+
+def test_small_sets_with_skewed_hashes_are_linked(spark):
+    """Words are picked so that the six common ones of each pair lie in a sixteenth of the hash range."""
+    draw = random.Random(9)
+    names = ["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(9000)]
+    hashes = [int(s[0]) for s in ngram_join.shingle_sets(pa.array(names, pa.large_string()), 1)]
+    low = [w for w, h in zip(names, hashes) if h < 1 << 60]
+    rows = []
+    for pair in range(60):
+        common = low[6 * pair:6 * pair + 6]
+        rows += [(2 * pair, " ".join(common)), (2 * pair + 1, " ".join([*common, names[-1 - pair]]))]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"), shingle=1, percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(120)}
+
+
 def test_archives_of_other_programs_are_read(spark, tmp_path):
     """Records made up for this test, laid out as crawlers write them: one gzip member each, one in all, or plain."""
     warc.register(spark)

@@ -17,6 +17,15 @@ from courtside.llm.queries import tokenizer_file
 from courtside.llm.storage import stored
 
 
+#: A document's own number: its doc_id, or one below all of these if it has none.
+ID = "document_number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**62) + F.monotonically_increasing_id())
+    return docs.withColumn(ID, number)
+
+
 def drop_repetitive(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that are too short or mostly repeat themselves."""
     rated = quality_rules.rate_repetition(docs, into="_repetition")
@@ -24,22 +33,27 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = ngram_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keeps one document of each group of near duplicates: that with the smallest id."""
+    docs = _numbered(docs)
+    groups = ngram_join.near_duplicates(docs, ID)
+    return docs.join(groups.where(f"{ID} != component_id").select(ID), ID, "left_anti").drop(ID)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cuts passages of 50 bytes or more that an earlier document holds; drops documents left empty."""
-    cut = suffix_dedup.cut_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
-    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).where(
-        F.regexp_like("text", F.lit(r"\S"))).select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"])  # safe from columns that the operator adds
+    cut = suffix_dedup.cut_repeats(_numbered(docs).select(ID, "text", others.alias("others")), ID, whole_characters=True)
+    text = F.col("kept").cast("string")
+    changed = {"text": text, "n_chars": F.char_length(text)}
+    return cut.where(F.regexp_like(text, F.lit(r"\S"))).select(*[
+        (changed[f.name] if f.name in changed else F.col("others")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold ten consecutive words of a benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.where(F.size("matches") > 0).select("doc_id"), "doc_id", "left_anti")
+    docs = _numbered(docs)
+    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"), ID)
+    return docs.join(leaks.where(F.size("matches") > 0).select(ID), ID, "left_anti").drop(ID)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,10 +7,13 @@ untouched; each class sends a signature per group, and similar classes share sev
 How many is known from the sizes, so classes that share fewer are not compared.
 
 The classes of a frequent signature are not paired with each other.  Each is compared
-with one of them, which connects most groups.  The classes of the others are dealt into
-slices, and each two slices meet in one task, which counts the common shingles of all
-its classes with matrix products.  It returns one link per class that is connected to
-another, so no group is expanded into rows of pairs and no connection is lost.
+with one of them, the centre, which connects some groups.  Near copies share most of their
+signatures, so the other groups overlap: those with one centre are merged into its
+neighbourhood, and a class goes there once, not once per signature.  The classes of a
+neighbourhood are dealt into slices, and each two slices meet in one task, which counts
+the common shingles of all its classes with matrix products.  It returns one link per
+class that is connected to another, so no group is expanded into rows of pairs and no
+connection is lost.
 """
 
 from __future__ import annotations
@@ -154,8 +157,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     compared = groups.select("node").union(pairs.select("node")).union(pairs.select("centre")).distinct()
     sets = stored(texts.join(compared.withColumnRenamed("node", "key"), "key", "left_semi").select(
         F.col("key").alias("node"), shingles("text").alias("set")))
-    links = stored(_similar_pairs(pairs.union(_with_centres(groups)).distinct(), sets, percent))
-    links = stored(links.union(_connected_in_groups(_unconnected(groups, links), sets, percent)))
+    links = stored(_similar_pairs(pairs.union(_centred(groups).where("centre != node")).distinct(), sets, percent))
+    links = stored(links.union(_connected_in_groups(_neighbourhoods(_unconnected(groups, links)), sets, percent)))
     joined = components(links).withColumnRenamed("component", "smallest")
     by_class = classes.select("digest", "node").join(joined, "node", "left").select(
         "digest", F.coalesce("smallest", "node").alias("component"))
@@ -202,11 +205,16 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         F.col("centre").alias("a"), F.col("node").alias("b"))
 
 
-def _with_centres(groups: DataFrame) -> DataFrame:
-    """Pairs (centre, node): each node of a group with the one that shares most signatures."""
+def _centred(groups: DataFrame) -> DataFrame:
+    """Pairs (centre, node): each node of a group with the one that shares most signatures, itself included."""
     degree = groups.groupBy("node").agg(F.sum("size").alias("degree"))
     centred = groups.join(degree, "node").groupBy("group").agg(F.max(F.struct("degree", "node"))["node"].alias("centre"))
-    return groups.join(centred, "group").where("node != centre").select("centre", "node").distinct()
+    return groups.join(centred, "group").select("centre", "node").distinct()
+
+
+def _neighbourhoods(groups: DataFrame) -> DataFrame:
+    """The groups with one centre as one group each; nodes that shared a group still do."""
+    return _sized(_centred(groups).select(F.col("centre").alias("group"), "node"))
 
 
 def _unconnected(groups: DataFrame, links: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -120,54 +121,72 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     Documents are linked if 100 * intersection >= percent * union of their shingle
     sets.  component_id is the smallest key reachable by links.  A NULL text or one
-    without words has no shingles and no links.  Rows with equal keys count as one
-    document each.  Other columns are left out; an empty table gives no rows.
+    without words has no shingles and no links.  Rows with equal keys, or without one,
+    count as one document each; component_id is NULL where no key is reachable.  Other
+    columns are left out; an empty table gives no rows.
     """
-    @F.arrow_udf("struct<n:bigint,digest:binary>")
+    @F.arrow_udf("struct<n:bigint,node:bigint>")
     def describe(column: pa.Array) -> pa.Array:
         sets = shingle_sets(plain_text(column), shingle)
         return pa.StructArray.from_arrays(
-            [pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([hashlib.md5(s.tobytes()).digest() for s in sets], pa.binary())], ["n", "digest"])
-
-    @F.arrow_udf("array<struct<band:int,need:int,groups:array<bigint>>>")
-    def sign(column: pa.Array) -> pa.Array:
-        found = [signatures(s, percent) for s in shingle_sets(plain_text(column), shingle)]
-        band, need, groups = zip(*[b for bands in found for b in bands]) if any(found) else ((), (), ())
-        bands = pa.StructArray.from_arrays(
-            [pa.array(band, pa.int32()), pa.array(need, pa.int32()), _lists(list(groups))], ["band", "need", "groups"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), bands)
-
-    @F.arrow_udf("array<bigint>")
+            [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_number, sets), pa.int64())], ["n", "node"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed: set[int] = set()  # copies of one task send their signatures once
+        for batch in batches:
+            column = plain_text(batch["text"])
+            for a, b in slices(column, SLICE_BYTES):
+                found = []
+                for one in shingle_sets(column[a:b], shingle):
+                    node = _number(one)
+                    if node not in signed:
+                        signed.add(node)
+                        found += [(node, *of_band) for of_band in signatures(one, percent)]
+                if found:
+                    node, band, need, groups = zip(*found)
+                    times = [len(g) for g in groups]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(np.array(node, np.int64), times)), pa.array(np.repeat(np.array(band, np.int32), times)),
+                         pa.array(np.repeat(np.array(need, np.int32), times)), pa.array(np.concatenate(groups).view(np.int64))],
+                        ["node", "band", "need", "group"])
+
+    @F.arrow_udf("struct<node:bigint,set:array<bigint>>")
     def shingles(column: pa.Array) -> pa.Array:
-        return _lists(shingle_sets(plain_text(column), shingle))
-
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    described = stored(rows.select("key", describe("text").alias("set")).select("key", "set.*"))
-    classes = stored(described.where("n > 0").groupBy("digest").agg(F.min("key").alias("node"), F.max("n").alias("n")))
-    nodes = classes.select(F.col("node").alias("key"))
-    texts = rows.dropDuplicates(["key"]) if _repeats(described) else rows
-    signed = texts.join(nodes, "key", "left_semi").select(F.col("key").alias("node"), F.explode(sign("text")).alias("signed"))
-    signed = signed.select("node", "signed.band", "signed.need", F.explode("signed.groups").alias("group"))
-    shared = _sized(signed)
+        sets = shingle_sets(plain_text(column), shingle)
+        return pa.StructArray.from_arrays([pa.array(map(_number, sets), pa.int64()), _lists(sets)], ["node", "set"])
+
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    described = stored(texts.select("key", describe("text").alias("set")).select("key", "set.*"))
+    classes = stored(described.where("n > 0").groupBy("node").agg(F.min("key").alias("key")))
+    signed = texts.select("text").mapInArrow(sign, "node bigint, band int, need int, group bigint")
+    shared = _sized(_sized(signed).distinct())  # copies of several tasks meet here
     frequent = F.sum((F.col("size") > FREQUENT).cast("int")).over(Window.partitionBy("node", "band"))
     groups = stored(shared.withColumn("frequent", frequent))
     pairs = stored(_candidates(groups.where(F.col("size") <= FREQUENT)))
     groups = stored(_sized(groups.where((F.col("size") > FREQUENT) & (F.col("frequent") >= F.greatest("need", F.lit(1)))).select("node", "group")))
     compared = groups.select("node").union(pairs.select("node")).union(pairs.select("centre")).distinct()
-    sets = stored(texts.join(compared.withColumnRenamed("node", "key"), "key", "left_semi").select(
-        F.col("key").alias("node"), shingles("text").alias("set")))
+    # One document of each class gives its set.  Hashing the few keys saves sorting all texts.
+    givers = classes.join(compared, "node", "left_semi").select(F.col("key").alias("giver")).distinct().hint("shuffle_hash")
+    sets = texts.join(givers, F.col("key").eqNullSafe(F.col("giver")), "left_semi").select(shingles("text").alias("set")).select("set.*")
+    sets = stored(sets.dropDuplicates(["node"]) if _repeats(described) else sets)
     links = stored(_similar_pairs(pairs.union(_centred(groups).where("centre != node")).distinct(), sets, percent))
     links = stored(links.union(_connected_in_groups(_neighbourhoods(_unconnected(groups, links)), sets, percent)))
-    joined = components(links).withColumnRenamed("component", "smallest")
-    by_class = classes.select("digest", "node").join(joined, "node", "left").select(
-        "digest", F.coalesce("smallest", "node").alias("component"))
-    return described.join(by_class, "digest", "left").select(
+    linked = stored(components(links).join(classes, "node"))
+    smallest = linked.groupBy("component").agg(F.min("key").alias("smallest"))
+    by_class = classes.join(linked.join(smallest, "component").select("node", "smallest"), "node", "left").select(
+        "node", F.coalesce("smallest", "key").alias("component"))
+    return described.join(by_class, "node", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
         F.coalesce("component", "key").alias("component_id"))
 
 
+def _number(shingles: np.ndarray) -> int | None:
+    """The number of the class of texts with these shingles."""
+    return int.from_bytes(hashlib.md5(shingles.tobytes()).digest()[:8], "little", signed=True) if len(shingles) else None
+
+
 def _repeats(described: DataFrame) -> bool:
+    """Whether some keys, or missing ones, stand in several rows."""
     return described.groupBy("key").count().where("count > 1").limit(1).count() > 0
 
 

@@ -136,6 +136,16 @@ def test_many_near_copies_connect_as_all_pairs_do(spark):
     assert 20 < len(set(group.values())) < 280
 
 
+def test_near_duplicates_with_repeated_and_missing_keys(spark):
+    """Made-up near copies of two texts, some under one key and some under none."""
+    first, second = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(None, first, "x"), (7, f"{first} end", "x"), (7, second, "y"), (9, f"start {second}", "y"), (None, f"{second} end", "y"),
+            (None, "quite alone", None), (4, None, None)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string, node string").repartition(3))
+    assert sorted((r.n_shingles, r.doc_id or 0, r.component_id or 0) for r in found.collect()) == [
+        (0, 4, 4), (1, 0, 0), (56, 0, 7), (56, 7, 7), (57, 0, 7), (57, 7, 7), (57, 9, 7)]
+
+
 def test_longest_repeats_match_plain_search(docs, texts):
     rated = {r.doc_id: r.repetition for r in quality_rules.rate_repetition(docs).collect()}
     for key, text in texts.items():

@@ -5,8 +5,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from courtside.operators import corrections
+from courtside.plans import session as settings
 from courtside.plans import store
 from courtside.plans.session import PARTITION_SIZE, limit_partitions
+from courtside.plans.warehouse import Warehouse
 from courtside.sources import staging
 
 from tests.conftest import make_feeds
@@ -70,3 +72,16 @@ def test_partitions_stay_small_unless_the_session_says_otherwise(spark):
     session.conf.unset(key)
     limit_partitions(session)
     assert session.conf.get(key) == size
+
+
+def test_larger_feeds_are_shuffled_in_more_partitions(spark, feeds, tmp_path, monkeypatch):
+    for name, feed in feeds.items():
+        feed.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    session, counts = spark.newSession(), []
+    for share in (1 << 20, 200, 1 << 20):
+        monkeypatch.setattr(settings, "FEED_SHARE", share)
+        shots = Warehouse.open(session, str(tmp_path)).stage_match_shots
+        counts.append(int(plan(shots).split("Exchange hashpartitioning(match_id#")[1].split(", ")[1].split(")")[0]))
+        assert shots.count() == 3
+    assert counts[0] == int(session.conf.get("spark.sql.shuffle.partitions"))
+    assert counts[1] == counts[2] > 2 * counts[0]

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from courtside import jobs
 from courtside.plans.incremental import PER_MATCH_TABLES, loaded_rows, refresh
 from courtside.plans.store import BatchStore
 from courtside.plans.warehouse import Warehouse
@@ -29,3 +30,17 @@ def test_late_headers_and_a_second_night_lose_no_match(spark):
     expected = {(name, r["match_id"], r["count"]) for name, table in tables.items()
                 for r in table.groupBy("match_id").count().collect()}
     assert {tuple(r) for r in held.collect()} == expected
+
+
+def test_matches_are_built_in_their_batches_alone(spark, monkeypatch):
+    stored, shared = [], Warehouse._shared
+
+    def noted(warehouse, table):
+        if warehouse.materialize:
+            stored.append(table)
+        return shared(warehouse, table)
+
+    monkeypatch.setattr(Warehouse, "_shared", noted)
+    report = jobs.incremental_match_refresh(spark, sf_dir("sf0.001"), batches=2)
+    assert len(stored) == 2 * len(["event frame", "possessions", "stints"])
+    assert {r.table_name for r in report.select("table_name").distinct().collect()} == {name for name, _, _ in PER_MATCH_TABLES}

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from courtside.operators import conform, sequences
+from courtside.plans.session import limit_partitions, spread_input
 from courtside.plans.store import BatchStore
 from courtside.sources import staging
 
@@ -47,6 +48,8 @@ def start_possession_stream(spark: SparkSession, landing: str, plays_schema: Str
     file there starts a micro-batch of its own.  Without it, held matches wait for plays.
     A stream keeps its folders when it is restarted from its checkpoint.
     """
+    limit_partitions(spark)
+    spread_input(spark, landing)
     store = BatchStore(spark, output)
     seen_schema = spark.createDataFrame([], SEEN_SCHEMA).schema
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtside.compare import diff
 from courtside.operators.sequences import POSSESSION_COLUMNS
+from courtside.plans import session as settings
 from courtside.plans.warehouse import Warehouse
 from courtside.streaming.possessions import start_possession_stream, streamed_possessions
 from tests.conftest import sf_dir
@@ -75,3 +76,15 @@ def test_a_header_that_comes_last_releases_its_match(spark, tmp_path):
     tables["match_headers"].where(F.col("match_id") == late).coalesce(1).write.parquet(f"{tmp_path}/headers/part=1")
     assert before and late not in before
     assert run_stream() == before | {late}
+
+
+def test_a_stream_shuffles_by_the_size_of_what_has_landed(spark, tmp_path, monkeypatch):
+    session, root = spark.newSession(), sf_dir("sf0.001")
+    plays, fixtures, headers = (session.read.parquet(f"{root}/{t}.parquet") for t in ("plays", "fixtures", "match_headers"))
+    plays.coalesce(1).write.parquet(f"{tmp_path}/landing/part=0")
+    monkeypatch.setattr(settings, "FEED_SHARE", 4000)
+    start_possession_stream(session, f"{tmp_path}/landing/*", plays.schema, lambda: (fixtures, headers), f"{tmp_path}/output",
+                            f"{tmp_path}/checkpoint").awaitTermination()
+    planned = session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    assert int(planned) > int(session.conf.get("spark.sql.shuffle.partitions"))
+    assert os.listdir(tmp_path / "output" / "possessions")

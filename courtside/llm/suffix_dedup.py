@@ -15,7 +15,8 @@ A repeated string of LENGTH bytes is found in three steps.
 3. The spans found go back to the documents.
 
 Documents are read in parts of bounded size.  A part sends each anchor and each
-fragment once, however many of its documents hold it.
+fragment once, however many of its documents hold it.  Its anchors travel packed, in
+one row for each share of all anchors: as rows of their own they would take twice the room.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
 from courtside.llm.arrow_text import plain_text, slices, text_bytes
@@ -106,11 +107,55 @@ def merged_windows(digests: bytes, places: np.ndarray) -> tuple[np.ndarray, pa.A
     order = np.lexsort((low, high))
     low, high = low[order], high[order]
     first = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1])))
-    column = lambda ends, values: pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(first), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(values)]).cast(pa.binary())
     names = np.stack((low[first], high[first]), 1)
-    return (low[first] & np.uint64(0xFFFFFFFF), column(np.arange(len(first) + 1) * DIGEST, names.tobytes()),
-            column(np.append(first, len(order)) * 16, places[order].tobytes()))
+    return (low[first] & np.uint64(0xFFFFFFFF), _binaries(np.arange(len(first) + 1) * DIGEST, names),
+            _binaries(np.append(first, len(order)) * 16, places[order]))
+
+
+def _binaries(ends: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The bytes of values, cut at the given ends."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [
+        None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(values.tobytes())]).cast(pa.binary())
+
+
+def packed_anchors(anchor: np.ndarray, part: np.ndarray, mark: np.ndarray) -> pa.Table:
+    """One row for each run of anchors of one share and part: share, part, anchors, marks.
+
+    The upper half of an anchor is its share, the lower half its name there; a mark is one byte.
+    """
+    share = (anchor >> np.uint64(32)).astype(np.int32)
+    new = np.append(True, (share[1:] != share[:-1]) | (part[1:] != part[:-1]))[:len(anchor)]
+    first = np.flatnonzero(new)
+    ends = np.append(first, len(anchor))
+    return pa.table({"share": share[first], "part": part[first].astype(np.int32),
+                     "anchors": _binaries(ends * 4, anchor.astype(np.uint32)), "marks": _binaries(ends, mark.astype(np.uint8))})
+
+
+def unpacked_anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors, parts and marks of packed rows."""
+    names, marks = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("anchors", np.uint32), ("marks", np.uint8)))
+    times = [len(m) for m in table["marks"].to_pylist()]
+    share, part = (np.repeat(table[c].to_numpy(), times) for c in ("share", "part"))
+    return share.astype(np.uint64) << np.uint64(32) | names, part, marks
+
+
+def met_anchors(table: pa.Table, most: int) -> pa.Table:
+    """Of one share of the anchors, those of several documents, for each part that has them.
+
+    Frequent ones, with more than most bytes of fragments, are marked.  A part sends an anchor
+    once.  Its mark holds the bytes of its fragments, as four times their binary logarithm,
+    and in the highest bit whether several documents of the part have it.
+    """
+    anchor, part, mark = unpacked_anchors(table)
+    order = np.argsort(anchor, kind="stable")
+    anchor, part, mark = anchor[order], part[order], mark[order]
+    first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    times = np.diff(first, append=len(anchor))
+    shared = np.repeat((times > 1) | (np.maximum.reduceat(mark, first) > 127), times)
+    frequent = np.repeat(np.add.reduceat(np.exp2((mark & 127).astype(np.float64) / 4), first) > most, times)
+    anchor, part, frequent = anchor[shared], part[shared], frequent[shared]
+    order = np.argsort(part, kind="stable")
+    return packed_anchors(anchor[order], part[order], frequent[order])
 
 
 def suffix_order(data: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
@@ -233,8 +278,6 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "kept", "spans")]
     size = docs.agg(F.sum(F.octet_length(text).cast("bigint"))).first()[0] or 0
     parts, buckets = math.ceil(size / PART_BYTES) or 1, math.ceil(size / BUCKET_BYTES) or 1
-    # Hashes keep as many bits as make chance matches rare in a corpus of this size.
-    shift = np.uint64(max(0, 64 - 12 - size.bit_length()))
     part_of = lambda column: F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
     texts = docs.select(part_of(F.col(key).cast("bigint")).alias("part"), F.col(key).cast("bigint").alias("key"),
                         F.col(text).alias("text"), F.struct(*others).alias("row"))
@@ -245,7 +288,8 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
         for a, b in slices(column, SLICE_BYTES):
             data, offsets = text_bytes(column[a:b])
             anchor, *rest = anchor_runs(data, offsets, length)
-            yield data, keys[a:b], offsets, (anchor >> shift, *rest)
+            # There are as many shares as parts, so chance matches of the names stay as rare in a larger corpus.
+            yield data, keys[a:b], offsets, (anchor % np.uint64(parts) << np.uint64(32) | anchor >> np.uint64(32), *rest)
 
     def anchors(table: pa.Table) -> pa.Table:
         found = [(r[0], keys[r[1]], content_hashes(data, r[2], r[3] + length), r[3] - r[2] + length)
@@ -256,15 +300,16 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
         new = np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]
         size[1:][~new[1:] & (content[1:] == content[:-1])] = 0  # equal fragments are sent once
         first = np.flatnonzero(new)
-        several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first) if len(first) else first > 0
-        part = np.full(len(first), table["part"][0].as_py(), np.int32)
-        return pa.table({"anchor": anchor[first].view(np.int64), "part": part, "several": several,
-                         "bytes": np.add.reduceat(size, first) if len(first) else first})
+        if len(first) == 0:
+            return packed_anchors(anchor, anchor, anchor)
+        several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
+        mark = np.minimum(np.rint(4 * np.log2(np.add.reduceat(size, first))), 127) + 128 * several
+        return packed_anchors(anchor[first], np.full(len(first), table["part"][0].as_py()), mark)
 
     def fragments(table: pa.Table, wanted: pa.Table) -> pa.Table:
-        known = wanted["anchor"].to_numpy().view(np.uint64)
+        known, _, frequent = unpacked_anchors(wanted)
         order = np.argsort(known)
-        known, frequent = known[order], wanted["frequent"].to_numpy()[order]
+        known, frequent = known[order], frequent[order] > 0
         held: dict[tuple[int, bytes], list] = {}
         single = []
         for data, keys, offsets, (anchor, row, first, last) in runs(table) if len(known) else ():
@@ -337,12 +382,8 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
         return pa.table({"row": table["row"], "kept": pa.array(kept, pa.binary()), "spans": pa.array(gone, spans_type)})
 
     by_part = texts.groupBy("part")  # one exchange of the texts serves all three passes
-    seen = by_part.applyInArrow(anchors, "anchor bigint, part int, several boolean, bytes bigint")
-    here = Window.partitionBy("anchor")
-    shared = seen.withColumn("shared", F.max("several").over(here) | (
-        F.min("part").over(here) != F.max("part").over(here))).withColumn(
-        "frequent", F.sum("bytes").over(here) > BUCKET_BYTES).where("shared").select(
-        "part", "anchor", "frequent")
+    packed, most = "share int, part int, anchors binary, marks binary", BUCKET_BYTES
+    shared = by_part.applyInArrow(anchors, packed).groupBy("share").applyInArrow(lambda table: met_anchors(table, most), packed)
     pieces = by_part.cogroup(shared.groupBy("part")).applyInArrow(
         fragments, "bucket int, fragment binary, places binary")
     spans = pieces.groupBy("bucket").applyInArrow(found_again, "key bigint, start bigint, end bigint")

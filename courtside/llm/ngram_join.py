@@ -165,9 +165,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     pairs = stored(_candidates(groups.where(F.col("size") <= FREQUENT)))
     groups = stored(_sized(groups.where((F.col("size") > FREQUENT) & (F.col("frequent") >= F.greatest("need", F.lit(1)))).select("node", "group")))
     compared = groups.select("node").union(pairs.select("node")).union(pairs.select("centre")).distinct()
-    # One document of each class gives its set.  Hashing the few keys saves sorting all texts.
-    givers = classes.join(compared, "node", "left_semi").select(F.col("key").alias("giver")).distinct().hint("shuffle_hash")
-    sets = texts.join(givers, F.col("key").eqNullSafe(F.col("giver")), "left_semi").select(shingles("text").alias("set")).select("set.*")
+    # One document of each class gives its set.  Hashing the few keys saves sorting the texts.
+    givers = stored(classes.join(compared, "node", "left_semi").select(F.col("key").alias("giver")).distinct())
+    sets = _likely(texts, "key", givers, "giver").join(givers.hint("shuffle_hash"), F.col("key").eqNullSafe(F.col("giver")), "left_semi").select(shingles("text").alias("set")).select("set.*")
     sets = stored(sets.dropDuplicates(["node"]) if _repeats(described) else sets)
     links = stored(_similar_pairs(pairs.union(_centred(groups).where("centre != node")).distinct(), sets, percent))
     links = stored(links.union(_connected_in_groups(_neighbourhoods(_unconnected(groups, links)), sets, percent)))
@@ -180,6 +180,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         F.coalesce("component", "key").alias("component_id"))
 
 
+def _likely(rows: DataFrame, key: str, wanted: DataFrame, name: str) -> DataFrame:
+    """The rows whose key is among the wanted ones, and about an eighth of the others.
+
+    A small table of bits, eight for each wanted key, tells them apart where they are
+    read, so that the others need not be shuffled.
+    """
+    words = wanted.count() // 8 + 1
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(64 * words))
+    bits = wanted.select(place(name).alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
+    found = (F.expr("place div 64") == F.col("word")) & F.expr("getbit(bits, cast(place % 64 as int)) = 1")
+    return rows.withColumn("place", place(key)).join(F.broadcast(bits), found, "left_semi").drop("place")
+
+
 def _number(shingles: np.ndarray) -> int | None:
     """The number of the class of texts with these shingles."""
     return int.from_bytes(hashlib.md5(shingles.tobytes()).digest()[:8], "little", signed=True) if len(shingles) else None

@@ -1,5 +1,7 @@
 """One version of all stored tables for every reader, and serving queries that read nothing else."""
 
+import threading
+
 import pytest
 
 from courtside import jobs
@@ -56,3 +58,15 @@ def test_a_stopped_build_leaves_readers_the_old_version(spark, feeds, target, mo
         build.build_warehouse(spark, Warehouse(feeds), target)
     assert store.latest_version(spark, target, "staging", "stage_matchlist") not in str(before["stage_matchlist"])
     assert {name: table.inputFiles() for name, table in store.current_tables(spark, target).items()} == before
+
+
+def test_tables_that_do_not_read_each_other_are_written_together(spark, feeds, tmp_path, monkeypatch):
+    two = threading.Barrier(2, timeout=60)
+
+    def meets(df, base, layer, name, version):
+        two.wait()  # until another table is being written too
+        raise OSError("made up for this test: the build stops here")
+
+    monkeypatch.setattr(store, "publish", meets)
+    with pytest.raises(OSError):
+        build.build_warehouse(spark, Warehouse(feeds), str(tmp_path))

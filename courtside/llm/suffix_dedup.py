@@ -112,6 +112,26 @@ def merged_windows(digests: bytes, places: np.ndarray) -> tuple[np.ndarray, pa.A
             _binaries(np.append(first, len(order)) * 16, places[order]))
 
 
+def cut_out(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The bytes between each first and end, which may overlap."""
+    ends = np.append(0, np.cumsum(end - first))
+    return _binaries(ends, data[np.repeat(first - ends[:-1], end - first) + np.arange(ends[-1])])
+
+
+def merged_fragments(found: pa.Table) -> pa.Table:
+    """One row for each distinct fragment: its bucket, its bytes, and its places (key and start) as bytes.
+
+    The work is done on columns: objects for each fragment would take many times the room of the text.
+    """
+    coded = found["fragment"].dictionary_encode()
+    code = np.concatenate([c.indices.to_numpy() for c in coded.chunks])
+    order = np.argsort(code, kind="stable")
+    first = np.flatnonzero(np.diff(code[order], prepend=-1))
+    places = np.stack((found["key"].to_numpy()[order], found["start"].to_numpy()[order]), 1)
+    return pa.table({"bucket": found["bucket"].to_numpy()[order[first]], "fragment": coded.chunks[-1].dictionary,
+                     "places": _binaries(np.append(first, len(order)) * 16, places)})
+
+
 def _binaries(ends: np.ndarray, values: np.ndarray) -> pa.Array:
     """The bytes of values, cut at the given ends."""
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [
@@ -310,17 +330,14 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
         known, _, frequent = unpacked_anchors(wanted)
         order = np.argsort(known)
         known, frequent = known[order], frequent[order] > 0
-        held: dict[tuple[int, bytes], list] = {}
-        single = []
+        whole, single = [], []
         for data, keys, offsets, (anchor, row, first, last) in runs(table) if len(known) else ():
-            raw = data.tobytes()
             place = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
             shared, alone = known[place] == anchor, frequent[place]
             keep = shared & ~alone
-            bucket = mixed(anchor) % np.uint64(buckets)
-            for h, k, at, a, b in zip(*(x[keep].tolist() for x in (
-                    bucket, keys[row], first - offsets[row], first, last))):
-                held.setdefault((h, raw[a:b + length]), []).append((k, at))
+            whole.append(pa.table({
+                "bucket": (mixed(anchor[keep]) % np.uint64(buckets)).astype(np.int32), "key": keys[row[keep]],
+                "start": (first - offsets[row])[keep], "fragment": cut_out(data, first[keep], last[keep] + length)}))
             row, first, last = (x[shared & alone] for x in (row, first, last))
             count = last - first + 1
             row = np.repeat(row, count)
@@ -330,11 +347,8 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
                     window_digests(data, window, length), np.stack((keys[row], window - offsets[row]), 1))
                 number = buckets + (number % np.uint64(WINDOW_BUCKETS * buckets)).astype(np.int32)
                 single.append(pa.table({"bucket": pa.array(number, pa.int32()), "fragment": digest, "places": places}))
-        places = [np.array(p, np.int64).tobytes() for p in held.values()]
-        whole = pa.table({
-            "bucket": pa.array([k[0] for k in held], pa.int32()), "fragment": pa.array([k[1] for k in held], pa.binary()),
-            "places": pa.array(places, pa.binary())})
-        return pa.concat_tables([whole, *single])
+        empty = pa.schema([("bucket", pa.int32()), ("fragment", pa.binary()), ("places", pa.binary())]).empty_table()
+        return pa.concat_tables([merged_fragments(pa.concat_tables(whole)) if whole else empty, *single])
 
     def found_again(table: pa.Table) -> pa.Table:
         coded = table["fragment"].combine_chunks().dictionary_encode()

Match refresh: look up a batch's matches without shuffling the feed (incremental_match_refresh)

Symptom: Each batch shuffled all plays and shots ever delivered, to keep only those of its own new matches.
Evidence: On 6.9 MB of feeds, three batches wrote 149 MB of shuffle data and read 17.5 million rows; the lookups in plays and shots took about 100 MB of that.
Fix: The list of waiting matches is stored once per batch, so Spark knows its true size and only shuffles the feed if the list is long. Plays and shots are read from the oldest waiting delivery on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3963 -> 2519 s, shuffle 16.18 -> 8.46 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 4.56 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 738 -> 338 MB; at 6 GB of input CPU 16825 -> 12263 s, shuffle 100.19 -> 53.29 GB, spill 1.80 -> 1.77 GB, read 31.12 -> 27.30 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 906 -> 841 MB; with hot keys, at 1 GB of input CPU 3382 -> 3432 s, shuffle 16.25 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 4.54 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 738 -> 338 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators.facts import FACT_CTES
 from courtside.plans.store import BatchStore
-from courtside.plans.warehouse import Warehouse
+from courtside.plans.warehouse import Warehouse, stored
 from courtside.sources.staging import with_ctes
 
 # Per-match tables: (name, Warehouse attribute, feed whose rows bring a match in).
@@ -64,11 +64,16 @@ def refresh_batch(spark: SparkSession, feeds: dict[str, DataFrame], store: Batch
         past = store.state(f"matches_{source}", schema)
         new = (fb[source].groupBy("match_id").agg(F.min("fetched_at").alias("fetched_at"))
                .join(past, "match_id", "left_anti").withColumn("loaded", F.lit(False)))
-        arrived = past.unionByName(new)
-        ready = arrived.where("not loaded").join(known, "match_id", "left_semi")
-        fb[source] = feeds[source].join(ready, ["match_id", "fetched_at"], "left_semi")
-        states[f"matches_{source}"] = arrived.join(known.withColumn("known", F.lit(True)), "match_id", "left").select(
-            "match_id", "fetched_at", (F.col("loaded") | F.col("known").isNotNull()).alias("loaded"))
+        # Stored, as every table of the batch asks which matches are ready.  Spark then knows how few they are,
+        # and only shuffles the feed to look them up if they are many.
+        waiting = stored(past.where("not loaded").unionByName(new).drop("loaded")
+                         .join(known.withColumn("known", F.lit(True)), "match_id", "left"))
+        ready = waiting.where("known").select("match_id", "fetched_at")
+        oldest = ready.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+        arrived = F.col("fetched_at").between(F.timestamp_micros(F.lit(oldest).cast("long")), F.timestamp_micros(F.lit(high)))
+        fb[source] = feeds[source].where(arrived).join(ready, ["match_id", "fetched_at"], "left_semi")
+        states[f"matches_{source}"] = past.where("loaded").unionByName(
+            waiting.select("match_id", "fetched_at", F.col("known").isNotNull().alias("loaded")))
     wh = Warehouse(fb)
     store.commit(batch, {name: getattr(wh, attr) for name, attr, _ in PER_MATCH_TABLES}, states)
     return True

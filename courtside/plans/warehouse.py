@@ -19,6 +19,14 @@ from courtside.plans.store import run_id
 from courtside.sources.tables import FEEDS, read_feed, table_path
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """df as Parquet in the checkpoint folder: computed once, and later plans know how large it really is."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/shared/run={run_id()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """All tables of the model over one set of raw feeds.
 
@@ -47,12 +55,7 @@ class Warehouse:
 
     def _shared(self, df: DataFrame) -> DataFrame:
         """Stores a shared input, computing it once; readers then load only the columns and rows they use."""
-        if not self.materialize:
-            return df
-        spark = df.sparkSession
-        path = f"{checkpoint_dir(spark).rstrip('/')}/shared/run={run_id()}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        return stored(df) if self.materialize else df
 
     # ------------------------------------------------------------ raw and lookups
     @cached_property

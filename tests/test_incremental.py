@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from courtside import jobs
+from courtside.plans import incremental
 from courtside.plans.incremental import PER_MATCH_TABLES, loaded_rows, refresh
 from courtside.plans.store import BatchStore
 from courtside.plans.warehouse import Warehouse
@@ -44,3 +45,20 @@ def test_matches_are_built_in_their_batches_alone(spark, monkeypatch):
     report = jobs.incremental_match_refresh(spark, sf_dir("sf0.001"), batches=2)
     assert len(stored) == 2 * len(["event frame", "possessions", "stints"])
     assert {r.table_name for r in report.select("table_name").distinct().collect()} == {name for name, _, _ in PER_MATCH_TABLES}
+
+
+def test_a_batch_finds_its_matches_without_a_shuffle_of_the_feed(spark, tmp_path, monkeypatch):
+    feeds, seen = dict(Warehouse.open(spark, sf_dir("sf0.001")).feeds), []
+    # Made up for this test: plays without a match or without a time of arrival.
+    odd = feeds["plays"].limit(20).withColumns({
+        "match_id": F.expr("if(event_order % 2 = 0, null, match_id)"), "fetched_at": F.expr("if(event_order % 2 = 0, fetched_at, null)")})
+    feeds["plays"] = feeds["plays"].unionByName(odd)
+    end = feeds["plays"].agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    monkeypatch.setattr(incremental, "Warehouse", lambda batch: seen.append(batch) or Warehouse(batch))
+    store = BatchStore(spark, str(tmp_path))
+    refresh(spark, feeds, store, [end])
+    [batch] = seen
+    assert "Exchange hashpartitioning" not in batch["plays"]._jdf.queryExecution().executedPlan().toString()
+    whole = Warehouse(feeds).possessions
+    held = store.read("possessions", whole.schema)
+    assert sorted(map(tuple, held.collect())) == sorted(map(tuple, whole.collect()))

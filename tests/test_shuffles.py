@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from courtside.operators import corrections
+from courtside.operators import corrections, sequences
 from courtside.plans import session as settings
 from courtside.plans import store
 from courtside.plans.session import PARTITION_SIZE, limit_partitions
@@ -51,6 +51,28 @@ def test_first_deliveries_are_shuffled_once_by_match(feeds, no_small_tables):
     assert sorted(map(tuple, per_match.collect())) == [(1, 1), (2, 2)]
 
 
+def test_events_are_sorted_before_their_rows_grow_wide(spark):
+    events = spark.createDataFrame([], ", ".join(f"{c} bigint" for c in sequences.SEQUENCE_COLUMNS))
+    sorts = [line for line in plan(sequences.quarter_frame(events)).split("\n") if " Sort [" in line]
+    assert len(sorts) == 2
+
+
+def test_quarter_facts_of_odd_events(spark):
+    """Made up for this test: events without a quarter, team or place in the order."""
+    rows = [(1, 1, 1, 600, 178, 7, 10, 0, 0), (1, 1, 2, 590, 93, 8, 20, 0, 2), (1, 1, None, 580, 93, 8, 30, 9, 9),
+            (1, None, 3, 570, 112, 9, None, 0, 2), (1, 2, 4, 600, 112, 9, None, None, None)]
+    events = spark.createDataFrame(rows, ", ".join(f"{c} bigint" for c in sequences.SEQUENCE_COLUMNS))
+    frame = sequences.quarter_frame(events).select(
+        "event_order", "_teams", "_processed", "_first.sr", "_last_eo", "_last.a", "_opener", "_next_pt", "_block", "_match_next1")
+    assert sorted(map(tuple, frame.collect()), key=lambda r: r[0] or 0) == [
+        (None, [10, 20, 30], False, 600, 2, 2, 10, 178, None, 178),
+        (1, [10, 20, 30], False, 600, 2, 2, 10, 93, None, 93),
+        (2, [10, 20, 30], False, 600, 2, 2, 10, None, None, 112),
+        (3, [], False, 570, 3, 2, None, None, 3, 112),
+        (4, [], False, 600, 4, None, None, None, 4, None),
+    ]
+
+
 def test_tables_that_lie_by_match_are_written_as_they_lie(spark, tmp_path):
     rows = spark.range(1000).selectExpr("id % 50 as match_id", "id % 3 as edition_id", "id").repartition("match_id")
     context, jobs = spark.sparkContext, {}

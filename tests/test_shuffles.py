@@ -73,6 +73,21 @@ def test_quarter_facts_of_odd_events(spark):
     ]
 
 
+def test_lineup_subsets_are_summed_per_match_where_they_are_made(spark, feeds):
+    """Made up for this test: lineups of two players, some without a phase, and one without players."""
+    warehouse = Warehouse(feeds, materialize=False)
+    sums = ["duration_seconds", "team_points", "opp_points", "plus_minus", "offensive_possessions", "defensive_possessions"]
+    warehouse.lineup_facts = spark.createDataFrame(
+        [(1, 10, None, [7, 8], *[5] * 6), (1, 10, None, [7, 8], *[5] * 6), (2, 10, None, [7, 8], *[5] * 6), (2, 20, "RS", [], *[1] * 6)],
+        "match_id bigint, team_id bigint, competition_phase string, player_ids array<bigint>, " + ", ".join(f"{c} bigint" for c in sums)
+    ).selectExpr("*", "90L as edition_id", "1L as competition_id", "team_id as club_id")
+    found = warehouse.lineup_combinations
+    assert plan(found).split("Generate inline")[0].count("Exchange") == 1
+    rows = found.select("team_id", "competition_phase", "player_count", "player_ids", "games", "stints", "seconds").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[::2]) == [
+        (10, None, 2, [7, 8], 2, 3, 15), (10, None, 5, [7, 8], 2, 3, 15), (20, "RS", 5, [], 1, 1, 1)]
+
+
 def test_tables_that_lie_by_match_are_written_as_they_lie(spark, tmp_path):
     rows = spark.range(1000).selectExpr("id % 50 as match_id", "id % 3 as edition_id", "id").repartition("match_id")
     context, jobs = spark.sparkContext, {}

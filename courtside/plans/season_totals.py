@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.plans import store
-from courtside.plans.warehouse import Warehouse
+from courtside.plans.warehouse import Warehouse, stored
 
 #: The stored tables and the column that holds a row's points.
 TABLES = {"player_totals": "points", "team_totals": "points", "lineup_combinations": "team_points"}
 INPUTS = ("fixtures", "match_headers", "box_lines", "plays")
+#: What the tables are summed from, each after those it is made of.  More than one table needs it, so it is built once.
+SHARED = ("context", "conform_matches", "game_boxscore", "lineup_facts")
 
 SEASONS = "season bigint, rows bigint, checksum bigint, version string"
 
@@ -48,6 +50,8 @@ def refresh(spark: SparkSession, feeds: dict[str, DataFrame], base: str) -> list
         return []
     version = store.run_id()
     wh = Warehouse({name: f.where(F.col("edition_id").isin(changed)) if name in INPUTS else f for name, f in feeds.items()})
+    for name in SHARED:
+        setattr(wh, name, stored(getattr(wh, name)))
     for name in TABLES:
         store.clustered_write(getattr(wh, name), f"{base}/{name}/v={version}")
     entries = [(season, *inputs, version if season in changed else held[season][2]) for season, inputs in now.items()]

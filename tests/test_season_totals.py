@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from courtside.plans import season_totals
+from courtside.plans import season_totals, store
 from courtside.plans.warehouse import Warehouse
 from tests.conftest import sf_dir
 
@@ -31,6 +31,23 @@ def test_only_seasons_with_news_are_built_again(spark, tmp_path):
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, built.collect())), name
 
 
+def test_tables_are_summed_without_reading_the_feeds_again(spark, tmp_path, monkeypatch):
+    feeds, read, write = Warehouse.open(spark, sf_dir("sf0.001")).feeds, [], store.clustered_write
+    # Made up for this test: box-score lines without a team.
+    feeds["box_lines"] = feeds["box_lines"].withColumn("team_id", F.expr("if(player_id % 7 = 0, null, team_id)"))
+
+    def noted(table, path):
+        read.extend(table.inputFiles())
+        write(table, path)
+
+    monkeypatch.setattr(store, "clustered_write", noted)
+    season_totals.refresh(spark, feeds, str(tmp_path))
+    assert read and not [f for f in read if any(f"/{name}.parquet" in f for name in season_totals.INPUTS)]
+    for name in ("player_totals", "team_totals"):
+        held, built = season_totals.read(spark, str(tmp_path), name), getattr(Warehouse(feeds), name)
+        assert sorted(map(repr, held.collect())) == sorted(map(repr, built.collect())), name
+
+
 def test_nothing_to_store(spark, feed_schemas, tmp_path):
     feeds = {name: spark.createDataFrame([], schema) for name, schema in feed_schemas.items()}
     assert season_totals.refresh(spark, feeds, str(tmp_path)) == []
